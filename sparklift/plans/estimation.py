@@ -87,3 +87,38 @@ def did_diagnostics_job(spark, tables_dir, split=DEFAULT_SPLIT, channel=DEFAULT_
     coefs = did.coefficient_table(did.cell_moments(flagged, ["campaign_id"]), ["campaign_id"])
     prints = group_fingerprint(events.select(*MODEL_INPUT_COLUMNS), MODEL_INPUT_COLUMNS, ["campaign_id"])
     return coefs.join(prints.select("campaign_id", F.col("fingerprint").alias("input_hash")), "campaign_id")
+
+
+# Reference SQL (DuckDB, over tables registered under their names) stating what the jobs above
+# return, for testing them.
+SPLIT_SQL_LITERAL = "TIMESTAMPTZ '2025-11-01 00:00:00+00'"
+
+DID_CELLS_SQL = f"""
+SELECT campaign_id, is_treatment, is_post,
+       count(*)::BIGINT AS event_count,
+       sum(y)::DOUBLE AS outcome_sum,
+       count(DISTINCT user_anonymous_id)::BIGINT AS unique_users,
+       sum(y) / count(*) AS rate,
+       var_pop(y) * count(*) AS ss
+FROM (
+  SELECT campaign_id, user_anonymous_id,
+         coalesce(marketing_channel = 'paid_search', false) AS is_treatment,
+         timestamp >= {SPLIT_SQL_LITERAL} AS is_post,
+         CASE WHEN event_type = 'conversion' THEN 1.0 ELSE 0.0 END AS y
+  FROM event_log WHERE campaign_id IS NOT NULL
+)
+GROUP BY campaign_id, is_treatment, is_post
+"""
+
+MEDIAN_SPLIT_SQL = """
+WITH ranked AS (
+  SELECT campaign_id, epoch_us(timestamp) AS v,
+         row_number() OVER (PARTITION BY campaign_id ORDER BY epoch_us(timestamp)) - 1 AS rn,
+         count(*) OVER (PARTITION BY campaign_id) AS n
+  FROM event_log WHERE campaign_id IS NOT NULL
+)
+SELECT campaign_id, n::BIGINT AS n_events,
+       to_timestamp(0) + to_microseconds(((min(v) + max(v) + 1) // 2)::BIGINT) AS split
+FROM ranked WHERE rn IN ((n - 1) // 2, n // 2)
+GROUP BY campaign_id, n
+"""
