@@ -68,8 +68,9 @@ def float_text_to_double(text: str | Column) -> Column:
 
 
 def has_text(c: str | Column) -> Column:
-    """True when the value holds at least one non-white-space character; NULL stays NULL."""
-    return F.regexp(col_(c), F.lit(r"\S"))
+    """True when the value holds at least one non-white-space character (Unicode white space
+    included); NULL stays NULL."""
+    return F.regexp(col_(c), F.lit(r"(?U)\S"))
 
 
 def is_present(c: str | Column) -> Column:
@@ -118,3 +119,16 @@ def iso_utc_micros_text(ts: str | Column, zone_suffix: str = "+00:00") -> Column
     return F.when(
         c.isNotNull(), F.concat(base, F.lit("."), F.lpad(frac.cast("string"), 6, "0"), F.lit(zone_suffix))
     )
+
+
+def filter_computed(df, condition: Column):
+    """Filter on columns computed by earlier projections without re-deriving them in the scan.
+
+    Catalyst pushes a filter below the projections that compute its columns, substituting their
+    definitions; for long parse-and-validate chains that puts the whole chain into the filter and
+    evaluates it twice. Filters never move below a projection holding a non-deterministic column,
+    so a partition-id column (tested by an always-true condition) keeps the filter above the
+    projections and each row is parsed once.
+    """
+    fenced = df.withColumn("_partition", F.spark_partition_id())
+    return fenced.where(condition & (F.col("_partition") >= F.lit(0))).drop("_partition")

@@ -102,8 +102,18 @@ CSV_UPLOAD_SCHEMA = T.StructType(
     ]
 )
 
+WEB_SESSION_SCHEMA = T.StructType(
+    [
+        T.StructField("session_id", T.StringType()),
+        T.StructField("user_id", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("channel", T.StringType()),
+    ]
+)
+
 SCHEMAS = {
     "event_log": CANONICAL_SCHEMA,
+    "web_sessions": WEB_SESSION_SCHEMA,
     "message_stream": MESSAGE_SCHEMA,
     "job_requests": JOB_REQUEST_SCHEMA,
     "job_updates": JOB_UPDATE_SCHEMA,
@@ -119,10 +129,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table of a folder of ``<name>.parquet`` tables."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def read_table_stream(spark: SparkSession, path: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of a known table as a stream, with its explicit schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(path)
