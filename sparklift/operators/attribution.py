@@ -1,0 +1,200 @@
+"""Multi-touch attribution of conversions to marketing channels.
+
+A conversion's touches are the same user's events on one of the marketing channels within the
+lookback window before it (both ends inclusive; the conversion itself is a touch when its channel
+qualifies). Touches are ordered by time, then channel, then event id.
+
+Every rule here needs only a few aggregates of a conversion's touches: how many per channel, the
+first and last touch, and decay-weighted sums per channel. Spark computes them with range-frame
+window functions, so no (conversion, touch) pair is ever materialised. The frames are partitioned
+by user and by lookback-sized time bucket, not by user alone: each touch is copied into its own
+bucket and the next, so a bucket holds every touch its conversions can see, and one very active
+user is spread over many tasks instead of one. Credits are then summed per channel.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ..functions.columns import revenue_value
+
+# The marketing channels that count as touches, matched exactly.
+TOUCH_CHANNELS = ["paid_search", "social", "email", "display", "affiliate", "referral"]
+DAY_MICROS = 86_400_000_000
+RESULT_COLUMNS = ["marketing_channel", "conversions", "revenue"]
+
+
+def conversion_windows(
+    events: DataFrame,
+    window_days: int = 30,
+    half_life_days: float = 7.0,
+    conversion_event: str = "conversion",
+    channels: list[str] = TOUCH_CHANNELS,
+    with_paths: bool = False,
+) -> DataFrame:
+    """One row per conversion with the aggregates of its touches.
+
+    Columns: ``user``, ``revenue``, ``k`` (touches), ``n_<channel>`` (touches per channel),
+    ``first`` and ``last`` (structs of time, channel, event id in touch order), ``recent`` (the
+    touch with the greatest time, then smallest channel and event id), ``w_<channel>``
+    (time-decay weights per channel, halving every ``half_life_days``) and, when asked, ``path``
+    (the channels of the touches in order).
+    """
+    span = window_days * DAY_MICROS
+    half_life = half_life_days * DAY_MICROS
+    base = events.where(F.col("user_anonymous_id").isNotNull()).select(
+        F.col("user_anonymous_id").alias("user"),
+        F.unix_micros("timestamp").alias("t"),
+        "event_id",
+        "marketing_channel",
+        "event_type",
+        "revenue_usd",
+    ).withColumn("home", F.floor(F.col("t") / F.lit(span)))
+    touches = base.where(F.col("marketing_channel").isin(*channels)).select(
+        "user",
+        "t",
+        "event_id",
+        F.col("marketing_channel").alias("channel"),
+        F.explode(F.array(F.col("home"), F.col("home") + 1)).alias("bucket"),
+        F.lit(True).alias("is_touch"),
+        F.lit(False).alias("is_conv"),
+        F.lit(0.0).alias("revenue"),
+    )
+    conversions = base.where(F.col("event_type") == F.lit(conversion_event)).select(
+        "user",
+        "t",
+        "event_id",
+        F.lit(None).cast("string").alias("channel"),
+        F.col("home").alias("bucket"),
+        F.lit(False).alias("is_touch"),
+        F.lit(True).alias("is_conv"),
+        revenue_value("revenue_usd").alias("revenue"),
+    )
+    rows = touches.unionByName(conversions)
+    anchor = F.col("bucket") * F.lit(span)
+    frame = Window.partitionBy("user", "bucket").orderBy("t").rangeBetween(-span, 0)
+    touch = F.col("is_touch")
+    order_key = F.struct(F.col("t"), F.col("channel"), F.col("event_id"))
+    recent_key = F.struct((-F.col("t")).alias("t"), F.col("channel"), F.col("event_id"))
+    decay = F.pow(F.lit(2.0), (F.col("t") - anchor) / F.lit(half_life))
+    aggs = {
+        "k": F.sum(touch.cast("long")).over(frame),
+        "first": F.min(F.when(touch, order_key)).over(frame),
+        "last": F.max(F.when(touch, order_key)).over(frame),
+        "recent": F.min(F.when(touch, recent_key)).over(frame),
+    }
+    for ch in channels:
+        is_ch = touch & (F.col("channel") == F.lit(ch))
+        aggs[f"n_{ch}"] = F.sum(is_ch.cast("long")).over(frame)
+        aggs[f"w_{ch}"] = F.sum(F.when(is_ch, decay).otherwise(F.lit(0.0))).over(frame)
+    if with_paths:
+        aggs["_touches"] = F.collect_list(F.when(touch, order_key)).over(frame)
+    framed = rows.withColumns(aggs).where(F.col("is_conv"))
+    rescale = F.pow(F.lit(2.0), (anchor - F.col("t")) / F.lit(half_life))
+    out = framed.select(
+        "user",
+        "t",
+        "revenue",
+        "k",
+        "first",
+        "last",
+        "recent",
+        *[F.col(f"n_{ch}") for ch in channels],
+        *[(F.col(f"w_{ch}") * rescale).alias(f"w_{ch}") for ch in channels],
+        *([F.col("_touches")] if with_paths else []),
+    )
+    if with_paths:
+        ordered = F.transform(F.array_sort("_touches"), lambda x: x["channel"])
+        merged = F.filter(ordered, lambda x, i: (i == 0) | (x != F.element_at(ordered, i)))
+        out = out.withColumn("path", merged).drop("_touches")
+    return out
+
+
+def _credits_by_channel(credited: DataFrame) -> DataFrame:
+    """Sum (channel, credit) pairs of every conversion per channel."""
+    nonzero = F.filter("credits", lambda c: c["credit"] != F.lit(0.0))
+    return (
+        credited.select("revenue", F.explode(nonzero).alias("c"))
+        .groupBy(F.col("c.channel").alias("marketing_channel"))
+        .agg(
+            F.sum("c.credit").alias("conversions"),
+            F.sum(F.col("c.credit") * F.col("revenue")).alias("revenue"),
+        )
+    )
+
+
+def _credit(channel: Column, credit: Column) -> Column:
+    return F.struct(channel.cast("string").alias("channel"), credit.cast("double").alias("credit"))
+
+
+def _no_touch() -> Column:
+    return F.array(_credit(F.lit(None), F.lit(1.0)))
+
+
+def first_touch_credit(windows: DataFrame) -> DataFrame:
+    credits = F.when(F.col("k") > 0, F.array(_credit(F.col("first.channel"), F.lit(1.0)))).otherwise(_no_touch())
+    return _credits_by_channel(windows.withColumn("credits", credits))
+
+
+def last_touch_credit(windows: DataFrame) -> DataFrame:
+    credits = F.when(F.col("k") > 0, F.array(_credit(F.col("recent.channel"), F.lit(1.0)))).otherwise(_no_touch())
+    return _credits_by_channel(windows.withColumn("credits", credits))
+
+
+def linear_credit(windows: DataFrame, channels: list[str] = TOUCH_CHANNELS) -> DataFrame:
+    shares = F.array(*[_credit(F.lit(ch), F.col(f"n_{ch}") / F.col("k")) for ch in channels])
+    credits = F.when(F.col("k") > 0, shares).otherwise(_no_touch())
+    return _credits_by_channel(windows.withColumn("credits", credits))
+
+
+def position_credit(
+    windows: DataFrame, channels: list[str] = TOUCH_CHANNELS, ends: float = 0.4
+) -> DataFrame:
+    """One touch gets 1; two get half each; otherwise the first and last get ``ends`` each and
+    the middle touches share the rest equally."""
+    k = F.col("k")
+    first_ch = F.col("first.channel")
+    last_ch = F.col("last.channel")
+    middle_share = F.lit(1.0 - 2 * ends)
+    many = F.array(
+        _credit(first_ch, F.lit(ends)),
+        _credit(last_ch, F.lit(ends)),
+        *[
+            _credit(
+                F.lit(ch),
+                middle_share
+                * (
+                    F.col(f"n_{ch}")
+                    - (first_ch == F.lit(ch)).cast("long")
+                    - (last_ch == F.lit(ch)).cast("long")
+                )
+                / (k - F.lit(2)),
+            )
+            for ch in channels
+        ],
+    )
+    credits = (
+        F.when(k == 1, F.array(_credit(first_ch, F.lit(1.0))))
+        .when(k == 2, F.array(_credit(first_ch, F.lit(0.5)), _credit(last_ch, F.lit(0.5))))
+        .when(k > 2, many)
+        .otherwise(_no_touch())
+    )
+    return _credits_by_channel(windows.withColumn("credits", credits))
+
+
+def time_decay_credit(windows: DataFrame, channels: list[str] = TOUCH_CHANNELS) -> DataFrame:
+    total = sum((F.col(f"w_{ch}") for ch in channels), F.lit(0.0))
+    shares = F.array(*[_credit(F.lit(ch), F.col(f"w_{ch}") / total) for ch in channels])
+    credits = F.when(F.col("k") > 0, shares).otherwise(_no_touch())
+    return _credits_by_channel(windows.withColumn("credits", credits))
+
+
+def conversion_paths(windows: DataFrame) -> DataFrame:
+    """Per distinct ordered channel path (runs merged): conversions, their revenue and the
+    distinct converting users."""
+    return windows.groupBy("path").agg(
+        F.count(F.lit(1)).alias("conversions"),
+        F.sum("revenue").alias("revenue"),
+        F.count_distinct("user").alias("users"),
+    )

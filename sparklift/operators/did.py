@@ -361,3 +361,31 @@ def did_guard_requested(requested: DataFrame, estimates: DataFrame, by: Sequence
         }
     )
 
+
+
+def read_prepared(spark, table_path: str | None, fallback_csv: str | None = None) -> DataFrame | None:
+    """The prepared DiD table (campaign_id, conversions, is_treatment, is_post); when it is
+    missing or empty, the CSV of the same columns. None when neither yields rows."""
+    from pyspark.sql.utils import AnalysisException
+
+    schema = "campaign_id string, conversions double, is_treatment int, is_post int"
+    frames = []
+    if table_path:
+        try:
+            frames.append(spark.read.parquet(table_path).select("campaign_id", "conversions", "is_treatment", "is_post"))
+        except AnalysisException:
+            pass
+    if fallback_csv:
+        frames.append(spark.read.schema(schema).option("header", True).csv(fallback_csv))
+    for frame in frames:
+        if not frame.isEmpty():
+            return frame
+    return None
+
+
+def prepared_analysis(spark, table_path: str | None, fallback_csv: str | None = None) -> DataFrame:
+    """The legacy lift endpoint: interaction lift per campaign, or one ``no data`` row."""
+    prepared = read_prepared(spark, table_path, fallback_csv)
+    if prepared is None:
+        return spark.createDataFrame([(None, None, NO_DATA)], "campaign_id string, lift double, error string")
+    return did_prepared(prepared)

@@ -74,3 +74,64 @@ def list_runs(state: DataFrame, client_id: str, status: str | None = None, limit
         "analysis_id",
         *[iso_utc_micros_text(c).alias(c) for c in ("created_at", "started_at", "completed_at", "failed_at")],
     )
+
+
+def recent_lifts(results: DataFrame, limit: int = 50) -> DataFrame:
+    """The newest stored results across all clients, with the reader's column names; ties broken
+    by analysis id. A top-k: each partition keeps its best ``limit`` rows, merged once."""
+    return (
+        results.orderBy(F.desc("analysis_timestamp"), F.asc("analysis_id"))
+        .limit(limit)
+        .select(
+            "analysis_id",
+            "model_name",
+            "campaign_id",
+            F.col("effect_size").alias("lift_estimate"),
+            F.col("confidence_interval_lower").alias("confidence_interval_low"),
+            F.col("confidence_interval_upper").alias("confidence_interval_high"),
+            "analysis_timestamp",
+        )
+    )
+
+
+def top_k_per_group(df: DataFrame, group: str, order: list, k: int, salt_buckets: int = 64, salt_col: str | None = None) -> DataFrame:
+    """The first ``k`` rows of every group in ``order``, with their rank.
+
+    A group holding a large share of the rows is first cut into ``salt_buckets`` slices (by a hash
+    of ``salt_col``); each slice keeps only its own top ``k`` and the final ranking sorts at most
+    ``k * salt_buckets`` rows per group, so no task sorts a whole hot group.
+    """
+    from pyspark.sql import Window
+
+    salt = F.abs(F.xxhash64(F.col(salt_col or df.columns[0]))) % F.lit(salt_buckets)
+    sliced = Window.partitionBy(group, "_slice").orderBy(*order)
+    pre = df.withColumn("_slice", salt).withColumn("_r", F.row_number().over(sliced)).where(F.col("_r") <= k)
+    final = Window.partitionBy(group).orderBy(*order)
+    return pre.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k).drop("_slice", "_r")
+
+
+def top_lifts_per_client(results: DataFrame, k: int = 3) -> DataFrame:
+    """For every client, the ``k`` completed analyses with the largest estimated lift (ties by
+    campaign, then job id)."""
+    rows = results.where(
+        F.col("client_id").isNotNull() & F.col("job_id").isNotNull() & F.col("effect_size").isNotNull()
+    )
+    ranked = top_k_per_group(
+        rows, "client_id", [F.desc("effect_size"), F.asc("campaign_id"), F.asc("job_id")], k, salt_col="job_id"
+    )
+    return ranked.select("client_id", F.col("rank").cast("int").alias("rank"), "job_id", "campaign_id", "effect_size")
+
+
+def registry_records(runs: DataFrame) -> DataFrame:
+    """Lineage rows of completed runs: a fresh registry id, the job, model and campaign, a hash of
+    the key-sorted parameter JSON, and the run's creation time."""
+    from .requests import sorted_params_json
+
+    return runs.select(
+        F.expr("uuid()").alias("registry_id"),
+        "job_id",
+        F.lit("did").alias("model_name"),
+        "campaign_id",
+        F.sha2(sorted_params_json(F.col("params")), 256).alias("params_hash"),
+        F.col("created_at"),
+    )

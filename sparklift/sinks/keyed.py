@@ -16,7 +16,7 @@ arrival order or batch boundaries.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +46,7 @@ class KeyedEventTable:
     key: str
     order: list[str]
     keep: str = "first"
-    columns: list[str] = field(default_factory=list)
+    partition_col: str = DATE_COL
 
     def _stored(self, spark: SparkSession) -> DataFrame | None:
         try:
@@ -62,10 +62,11 @@ class KeyedEventTable:
         best = _best(keyed, self.key, self.order, self.keep)
         stored = self._stored(spark)
         if stored is not None:
-            dates = [r[0] for r in best.select(DATE_COL).distinct().collect()]
+            part = self.partition_col
+            dates = [r[0] for r in best.select(part).distinct().collect()]
             ranked = F.struct(*[F.col(c) for c in self.order])
             existing = (
-                stored.where(F.col(DATE_COL).isin(dates) & (F.col(BATCH_COL) != F.lit(batch_id)))
+                stored.where(F.col(part).isin(dates) & (F.col(BATCH_COL) != F.lit(batch_id)))
                 .select(self.key, ranked.alias("_stored_rank"))
                 .groupBy(self.key)
                 .agg((F.min if self.keep == "first" else F.max)("_stored_rank").alias("_stored_rank"))
@@ -79,13 +80,22 @@ class KeyedEventTable:
             )
         out = best.unionByName(keyless).withColumn(BATCH_COL, F.lit(batch_id))
         (
-            out.repartition(DATE_COL)
+            out.repartition(self.partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(DATE_COL, BATCH_COL)
+            .partitionBy(self.partition_col, BATCH_COL)
             .parquet(self.path)
         )
 
+    def stored_keys(self, spark: SparkSession, exclude_batch: int | None = None) -> DataFrame | None:
+        """The distinct keys stored so far, optionally leaving out one batch's rows."""
+        stored = self._stored(spark)
+        if stored is None:
+            return None
+        if exclude_batch is not None:
+            stored = stored.where(F.col(BATCH_COL) != F.lit(exclude_batch))
+        return stored.select(self.key).where(F.col(self.key).isNotNull()).distinct()
+
     def read(self, spark: SparkSession) -> DataFrame | None:
         """The stored rows, exactly one per key (the best) plus every keyless row."""
         stored = self._stored(spark)

@@ -53,3 +53,27 @@ def read_back(spark, path: str, columns: list[str]) -> DataFrame:
     """Read a written table with its columns in the given order (partition columns come last on
     disk)."""
     return spark.read.parquet(path).select(*[F.col(c) for c in columns])
+
+
+def land_raw_payloads(payloads: DataFrame, path: str) -> None:
+    """Store raw payload text untouched, one line per payload, in folders by batch timestamp.
+    Payloads are written byte for byte; nothing is parsed or rewritten."""
+    (
+        payloads.select(F.date_format("batch_ts", "yyyy-MM-dd'T'HH-mm-ss'Z'").alias("batch"), "payload")
+        .write.mode("append")
+        .partitionBy("batch")
+        .text(path)
+    )
+
+
+def read_landed(spark, path: str) -> DataFrame:
+    """Landed payloads with their batch timestamp."""
+    from pyspark.sql import types as T
+
+    landed = spark.read.option("basePath", path).schema(
+        T.StructType([T.StructField("value", T.StringType()), T.StructField("batch", T.StringType())])
+    ).text(path)
+    return landed.select(
+        F.to_timestamp(F.col("batch"), "yyyy-MM-dd'T'HH-mm-ss'Z'").alias("batch_ts"),
+        F.col("value").alias("payload"),
+    )

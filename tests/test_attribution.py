@@ -1,0 +1,32 @@
+"""Attribution jobs against a brute-force join of every conversion with its touches."""
+
+import pytest
+from oracle import assert_matches
+
+from sparklift.plans import attribution as P
+
+CASES = [
+    ("first_touch", P.first_touch_channel_credit_job, P.FIRST_TOUCH_SQL),
+    ("last_touch", P.last_touch_channel_credit_job, P.LAST_TOUCH_SQL),
+    ("linear", P.linear_channel_credit_job, P.LINEAR_SQL),
+    ("position", P.position_based_channel_credit_job, P.POSITION_SQL),
+    ("time_decay", P.time_decay_channel_credit_job, P.TIME_DECAY_SQL),
+    ("paths", P.conversion_paths_job, P.CONVERSION_PATHS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_attribution_matches_brute_force(spark, request, which, name, job, sql):
+    tables_dir = request.getfixturevalue(which)
+    assert_matches(job(spark, tables_dir), tables_dir, sql, tol=1e-7)
+
+
+@pytest.mark.parametrize("job", [c[1] for c in CASES[:5]], ids=[c[0] for c in CASES[:5]])
+def test_credits_sum_to_conversions(spark, sf001, job):
+    from pyspark.sql import functions as F
+
+    total = job(spark, sf001).agg(F.sum("conversions")).first()[0]
+    events = spark.read.parquet(f"{sf001}/event_log.parquet")
+    n = events.where((F.col("event_type") == "conversion") & F.col("user_anonymous_id").isNotNull()).count()
+    assert abs(total - n) < 1e-6
