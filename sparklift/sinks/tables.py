@@ -60,6 +60,7 @@ def land_raw_payloads(payloads: DataFrame, path: str) -> None:
     Payloads are written byte for byte; nothing is parsed or rewritten."""
     (
         payloads.select(F.date_format("batch_ts", "yyyy-MM-dd'T'HH-mm-ss'Z'").alias("batch"), "payload")
+        .repartition("batch")
         .write.mode("append")
         .partitionBy("batch")
         .text(path)
