@@ -132,3 +132,18 @@ def filter_computed(df, condition: Column):
     """
     fenced = df.withColumn("_partition", F.spark_partition_id())
     return fenced.where(condition & (F.col("_partition") >= F.lit(0))).drop("_partition")
+
+
+def seal(df):
+    """The same rows and columns behind a barrier that filters added later do not cross.
+
+    Catalyst pushes a filter below the projections that compute its columns by substituting
+    their definitions. Through a long parse-and-validate chain, whose columns are each used
+    several times by the next step, that substitution multiplies the expression at every step
+    and can make planning explode. Filters never move below a projection holding a
+    non-deterministic expression, so the output row is built once inside such a projection (an
+    always-true partition-id test) and unpacked above it.
+    """
+    cols = df.columns
+    boxed = df.select(F.when(F.spark_partition_id() >= F.lit(0), F.struct(*[F.col(c) for c in cols])).alias("_row"))
+    return boxed.select(*[F.col("_row")[c].alias(c) for c in cols])

@@ -62,7 +62,7 @@ def message_table(path: str) -> KeyedEventTable:
     return KeyedEventTable(path=path, key="ingest_key", order=ARRIVAL_ORDER, keep="first")
 
 
-def ingest_batch(messages: DataFrame, batch_id: int, table_path: str, dead_letter_path: str | None) -> None:
+def ingest_batch(messages: DataFrame, batch_id: str, table_path: str, dead_letter_path: str | None) -> None:
     """Ingest one batch of messages: dead letters to their own folder for this batch (replaced on
     a replay), valid events merged into the stored table once per insert key."""
     routed = route_messages(messages).persist()

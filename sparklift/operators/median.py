@@ -20,6 +20,9 @@ from ..config import broadcast_if_small
 
 # Bit widths of the time buckets (in microseconds) for the successive passes.
 _PASSES = (28, 14, 0)
+# When every chosen bucket holds at most this many events, the next pass goes straight to exact
+# values instead of the next bucket width.
+DIRECT_LIMIT = 2_000_000
 
 
 def _locate(counts: DataFrame, keys: list[str]) -> DataFrame:
@@ -28,7 +31,7 @@ def _locate(counts: DataFrame, keys: list[str]) -> DataFrame:
     return (
         counts.withColumn("_before", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
         .where((F.col("_before") <= F.col("rank")) & (F.col("rank") < F.col("_before") + F.col("cnt")))
-        .select(*keys, "which", "n", "bucket", (F.col("rank") - F.col("_before")).alias("rank"))
+        .select(*keys, "which", "n", "bucket", "cnt", (F.col("rank") - F.col("_before")).alias("rank"))
     )
 
 
@@ -56,7 +59,9 @@ def exact_median_split(events: DataFrame, by: Sequence[str] = ("campaign_id",),
     ).select(*keys, "n", "t.which", F.col("t.rank").cast("long").alias("rank"))
 
     prev_shift = None
-    for shift in _PASSES:
+    passes = list(_PASSES)
+    while passes:
+        shift = passes.pop(0)
         if prev_shift is None:
             # First pass: bucket counts per group, then both middle ranks look them up.
             counts = first_counts.join(targets, keys)
@@ -66,13 +71,17 @@ def exact_median_split(events: DataFrame, by: Sequence[str] = ("campaign_id",),
                 {"bucket": F.shiftright("v", shift), "_prev": F.shiftright("v", prev_shift)}
             )
             scoped = bucketed.join(
-                broadcast_if_small(targets.withColumnRenamed("bucket", "_prev")), keys + ["_prev"]
+                broadcast_if_small(targets.drop("cnt").withColumnRenamed("bucket", "_prev")), keys + ["_prev"]
             )
             counts = scoped.groupBy(*keys, "which", "n", "rank", "bucket").agg(
                 F.count(F.lit(1)).alias("cnt")
             )
-        targets = _locate(counts, keys)
+        targets = _locate(counts, keys).persist()
         prev_shift = shift
+        if passes and passes[-1] == 0 and shift != 0:
+            widest = targets.agg(F.max("cnt")).first()[0]
+            if widest is None or widest <= DIRECT_LIMIT:
+                passes = [0]
 
     picked = targets.groupBy(*keys, "n").agg(
         F.max(F.when(F.col("which") == "lo", F.col("bucket"))).alias("lo"),

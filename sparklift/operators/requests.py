@@ -95,8 +95,11 @@ def answer_runnable(events: DataFrame, runnable: DataFrame, alpha: float = 0.05)
     needs_median = runnable.where(F.col("_split_given").isNull()).select("campaign_id").distinct()
     medians = exact_median_split(ev.join(broadcast_if_small(needs_median), "campaign_id", "left_semi"))
     asked = runnable.join(medians.select("campaign_id", F.col("split").alias("_median")), "campaign_id", "left")
-    asked = asked.withColumn("split", F.coalesce("_split_given", "_median")).withColumn(
-        "_split_day", utc_date("split")
+    # One row per request; read three times below, so computed once.
+    asked = (
+        asked.withColumn("split", F.coalesce("_split_given", "_median"))
+        .withColumn("_split_day", utc_date("split"))
+        .persist()
     )
 
     daily = ev.groupBy("campaign_id", "marketing_channel", utc_date("timestamp").alias("_day")).agg(*_daily_sums())
@@ -167,7 +170,8 @@ def answer_runnable(events: DataFrame, runnable: DataFrame, alpha: float = 0.05)
 def answer_requests(events: DataFrame, requests: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Every distinct request answered: failed requests with their error, the rest completed with
     the DiD statistics of their campaign (``no data`` when it has no events)."""
-    parsed = parse_requests(requests)
+    # One row per request, read by every step below, so parsed once.
+    parsed = parse_requests(requests).persist()
     runnable = parsed.where(F.col("_failure").isNull()).select(
         "message_id", "campaign_id", "_split_given", "_channel", "_metric"
     )

@@ -13,7 +13,7 @@ from ..operators import ingest
 from ..sinks.keyed import KeyedEventTable
 from ..sinks.tables import read_back
 from ..sources import api, csv_uploads, messages, orders
-from ..streaming.runner import run_until_caught_up, stream_source_path, table_stream
+from ..streaming.runner import batch_tag, run_until_caught_up, stream_source_path, table_stream
 from ..tables import CANONICAL_COLUMNS, read_table
 
 DATED_COLUMNS = CANONICAL_COLUMNS + ["event_date"]
@@ -41,7 +41,7 @@ def event_dead_letters_job(spark, tables_dir, dead_letter_path=None):
     routed = ingest.route_messages(_messages(spark, tables_dir))
     (
         ingest.dead_letters(routed)
-        .withColumn("batch_id", F.lit(0))
+        .withColumn("batch_id", F.lit("batch-0"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -63,7 +63,7 @@ def stream_event_ingest(
     stream = table_stream(spark, source, "message_stream", max_files)
     run_until_caught_up(
         stream,
-        lambda df, batch_id: ingest.ingest_batch(df, batch_id, table_path, dead_letter_path),
+        lambda df, batch_id: ingest.ingest_batch(df, batch_tag(checkpoint, batch_id), table_path, dead_letter_path),
         checkpoint,
     )
 
@@ -89,7 +89,7 @@ def latest_table(path: str) -> KeyedEventTable:
     return KeyedEventTable(path=path, key="event_id", order=LATEST_ORDER, keep="latest")
 
 
-def _latest_batch(df: DataFrame, batch_id: int, table_path: str, dead_letter_path: str | None) -> None:
+def _latest_batch(df: DataFrame, batch_id: str, table_path: str, dead_letter_path: str | None) -> None:
     routed = ingest.route_messages(df).persist()
     try:
         if dead_letter_path:
@@ -114,7 +114,9 @@ def stream_event_ingest_latest(spark, source, table_path, checkpoint, dead_lette
     use_utc(spark)
     stream = table_stream(spark, source, "message_stream", max_files)
     run_until_caught_up(
-        stream, lambda df, batch_id: _latest_batch(df, batch_id, table_path, dead_letter_path), checkpoint
+        stream,
+        lambda df, batch_id: _latest_batch(df, batch_tag(checkpoint, batch_id), table_path, dead_letter_path),
+        checkpoint,
     )
 
 
@@ -186,7 +188,7 @@ def push_table(path: str) -> KeyedEventTable:
     return KeyedEventTable(path=path, key="_push_key", order=PUSH_ORDER, keep="first")
 
 
-def push_event_ingest(msgs: DataFrame, table_path: str, batch_id: int = 0) -> DataFrame:
+def push_event_ingest(msgs: DataFrame, table_path: str, batch_id: str = "push-0") -> DataFrame:
     """Store pushed events once per non-empty event_id (first publish wins); returns responses."""
     routed = push_routed(msgs).persist()
     rows = filter_computed(routed, F.col("outcome") == "stored").select(
@@ -210,7 +212,7 @@ def push_event_ingest_job(spark, tables_dir, table_path=None):
 # ---- idempotent merge -----------------------------------------------------------------------
 
 
-def idempotent_append(existing_ids: DataFrame, batch: DataFrame, table_path: str, batch_id: int = 0) -> DataFrame:
+def idempotent_append(existing_ids: DataFrame, batch: DataFrame, table_path: str, batch_id: str = "merge-0") -> DataFrame:
     """Append the batch rows whose key is not stored yet, one per key (first publish wins); rows
     without a key are always appended. ``existing_ids`` holds the stored keys (column ``key``).
     Existing rows never change; the appended rows are written into this batch's own partitions,
@@ -224,7 +226,8 @@ def idempotent_append(existing_ids: DataFrame, batch: DataFrame, table_path: str
     fresh = first.join(stored, "ingest_key", "left_anti")
     out = fresh.unionByName(keyless).withColumn("batch_id", F.lit(batch_id))
     (
-        out.write.mode("overwrite")
+        out.repartition("event_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id")
         .parquet(table_path)
@@ -276,7 +279,7 @@ def csv_header_audit_job(spark, tables_dir):
     return csv_uploads.audit_headers(read_table(spark, tables_dir, "csv_uploads"))
 
 
-def load_csv_uploads(uploads: DataFrame, root: str, batch_id: int = 0) -> None:
+def load_csv_uploads(uploads: DataFrame, root: str, batch_id: str = "load-0") -> None:
     """Load a set of uploads: rejected files reported, invalid rows dead-lettered, loaded rows
     written into this batch's partitions of the day-partitioned table (replaced on a replay)."""
     audit = csv_uploads.audit_headers(uploads)
@@ -301,6 +304,7 @@ def load_csv_uploads(uploads: DataFrame, root: str, batch_id: int = 0) -> None:
         (
             good.withColumn("event_date", utc_date("timestamp"))
             .withColumn("batch_id", F.lit(batch_id))
+            .repartition("event_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("event_date", "batch_id")
@@ -327,7 +331,10 @@ def csv_arrival_stream_ingest(spark, source: str, root: str, max_files: int | No
     """Ingest newly arrived uploads as a stream, each file once, with the batch load's rules."""
     use_utc(spark)
     stream = table_stream(spark, source, "csv_uploads", max_files)
-    run_until_caught_up(stream, lambda df, batch_id: load_csv_uploads(df, root, batch_id), f"{root}/checkpoint")
+    checkpoint = f"{root}/checkpoint"
+    run_until_caught_up(
+        stream, lambda df, batch_id: load_csv_uploads(df, root, batch_tag(checkpoint, batch_id)), checkpoint
+    )
 
 
 def csv_arrival_stream_ingest_job(spark, tables_dir, work_dir=None):
@@ -356,6 +363,7 @@ def shop_order_sync(spark, pages: DataFrame, cursors: DataFrame, root: str) -> D
     (
         events.withColumn("event_date", utc_date("timestamp"))
         .withColumn("batch_id", F.lit(run_tag[:16]))
+        .repartition("event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date", "batch_id")
@@ -385,6 +393,7 @@ def append_canonical(rows: DataFrame, table_path: str, source: str) -> None:
     (
         rows.select(*[F.col(c) for c in DATED_COLUMNS])
         .withColumn("source", F.lit(source))
+        .repartition("event_date")
         .write.mode("append")
         .partitionBy("event_date")
         .parquet(table_path)

@@ -12,7 +12,7 @@ from ..config import fresh_path, use_utc
 from ..functions.columns import to_utc_timestamp_literal
 from ..operators import did, requests
 from ..sinks.keyed import KeyedEventTable
-from ..streaming.runner import run_until_caught_up, stream_source_path, table_stream
+from ..streaming.runner import batch_tag, run_until_caught_up, stream_source_path, table_stream
 from ..tables import MODEL_INPUT_COLUMNS, read_table
 from .estimation import events_table
 
@@ -23,7 +23,7 @@ def _now_literal(run_time) -> F.Column:
     return to_utc_timestamp_literal(run_time)
 
 
-def record_answers(answers: DataFrame, root: str, run_time, batch_id: int = 0) -> None:
+def record_answers(answers: DataFrame, root: str, run_time, batch_id: str = "batch-0") -> None:
     """Append the status log and the stamped results of answered requests. Both go into this
     batch's own partitions, so rerunning the batch replaces them."""
     now = _now_literal(run_time)
@@ -70,7 +70,7 @@ def answers_table(path: str) -> KeyedEventTable:
     )
 
 
-def _worker_batch(events: DataFrame, batch: DataFrame, batch_id: int, root: str, run_time) -> None:
+def _worker_batch(events: DataFrame, batch: DataFrame, batch_id: str, root: str, run_time) -> None:
     spark = batch.sparkSession
     table = answers_table(f"{root}/answers")
     answered = table.stored_keys(spark, exclude_batch=batch_id)
@@ -87,8 +87,9 @@ def stream_job_worker(spark: SparkSession, tables_dir: str, source: str, root: s
     """Answer the job queue as a stream, each message once across micro-batches and restarts."""
     events = events_table(spark, tables_dir)
     stream = table_stream(spark, source, "job_requests", max_files)
+    checkpoint = f"{root}/checkpoint"
     run_until_caught_up(
-        stream, lambda df, batch_id: _worker_batch(events, df, batch_id, root, run_time), f"{root}/checkpoint"
+        stream, lambda df, batch_id: _worker_batch(events, df, batch_tag(checkpoint, batch_id), root, run_time), checkpoint
     )
 
 

@@ -54,8 +54,9 @@ class KeyedEventTable:
         except AnalysisException:
             return None
 
-    def merge_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch of rows (with ``event_date``); safe to run again for the same batch."""
+    def merge_batch(self, rows: DataFrame, batch_id: str) -> None:
+        """Store one batch of rows (with the partition column); safe to run again for the same
+        batch tag."""
         spark = rows.sparkSession
         keyed = rows.where(F.col(self.key).isNotNull())
         keyless = rows.where(F.col(self.key).isNull())
@@ -87,7 +88,7 @@ class KeyedEventTable:
             .parquet(self.path)
         )
 
-    def stored_keys(self, spark: SparkSession, exclude_batch: int | None = None) -> DataFrame | None:
+    def stored_keys(self, spark: SparkSession, exclude_batch: str | None = None) -> DataFrame | None:
         """The distinct keys stored so far, optionally leaving out one batch's rows."""
         stored = self._stored(spark)
         if stored is None:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import filter_computed, float_text_to_double, has_text
+from ..functions.columns import filter_computed, float_text_to_double, has_text, seal
 from ..tables import CANONICAL_COLUMNS
 
 _NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
@@ -65,10 +65,12 @@ def check_batches(batches: DataFrame) -> DataFrame:
     parsed = batches.select("*", F.try_parse_json("body").alias("_v"))
     arr = F.when(F.startswith(_type(F.col("_v")), F.lit("ARRAY")), F.try_variant_get("_v", "$", "array<variant>"))
     staged = parsed.select("*", arr.alias("events"))
-    return staged.select(
-        "*",
-        F.coalesce(F.forall("events", event_passes), F.lit(False)).alias("accepted"),
-    ).drop("_v")
+    return seal(
+        staged.select(
+            "*",
+            F.coalesce(F.forall("events", event_passes), F.lit(False)).alias("accepted"),
+        ).drop("_v")
+    )
 
 
 def batch_responses(checked: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 Each upload row holds one whole file. Records are cut out of the content with one linear regular
 expression that treats quoted fields as atomic (so quoted commas, doubled quotes and quoted
-newlines survive, CRLF equals LF and blank lines vanish), and each record is parsed by Spark's own
-CSV parser (``from_csv``). Fields are then picked by the position of each canonical name in the
-file's own header, so files with reordered or extra columns load correctly. All of it runs as
-built-in expressions, file by file, in parallel.
+newlines survive, CRLF equals LF and blank lines vanish); each record is split at the commas that
+lie outside quotes, and quoted fields are unquoted. Fields are then picked by the position of each
+canonical name in the file's own header, so files with reordered or extra columns load correctly.
+All of it runs as built-in expressions, file by file, in parallel.
 """
 
 from __future__ import annotations
@@ -13,26 +13,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import filter_computed, float_text_to_double, parse_event_time
+from ..functions.columns import filter_computed, float_text_to_double, parse_event_time, seal
 from ..tables import CANONICAL_COLUMNS
 
 # One CSV record: quoted fields (with doubled quotes and newlines inside) or any other characters
 # up to an unquoted line break.
 RECORD_PATTERN = r'((?:"(?:[^"]|"")*+"|[^"\r\n])++)'
-# The widest record parsed; later fields are ignored.
-MAX_FIELDS = 64
-_FIELDS_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_FIELDS))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# A comma outside quotes: an even number of quotes follows it up to the end of the record.
+FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def _records(content: Column) -> Column:
     return F.regexp_extract_all(content, F.lit(RECORD_PATTERN), F.lit(1))
 
 
+def _unquote(field: Column) -> Column:
+    """A quoted field without its quotes and with doubled quotes undone; empty cells are NULL."""
+    quoted = F.startswith(field, F.lit('"')) & F.endswith(field, F.lit('"')) & (F.length(field) >= 2)
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(quoted, inner).otherwise(field), F.lit(""))
+
+
 def _fields(record: Column) -> Column:
-    """A record's fields as an array of strings; empty cells are NULL."""
-    parsed = F.from_csv(record, _FIELDS_SCHEMA, _CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+    """A record's fields as an array of strings."""
+    return F.transform(F.split(record, FIELD_SEPARATOR, -1), _unquote)
 
 
 def _header_names(content: Column) -> Column:
@@ -62,14 +66,14 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         "object_path", "_names", F.posexplode("_records").alias("_pos", "_record")
     ).where(F.col("_pos") > 0)
     parsed = rows.select("object_path", "_names", "_pos", _fields(F.col("_record")).alias("_f"))
-    return parsed.select(
+    return seal(parsed.select(
         "object_path",
         "_pos",
         *[
             F.nullif(F.try_element_at("_f", F.array_position("_names", F.lit(c)).cast("int")), F.lit("")).alias(c)
             for c in CANONICAL_COLUMNS
         ],
-    )
+    ))
 
 
 def coerce_fields(rows: DataFrame) -> DataFrame:

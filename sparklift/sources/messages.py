@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import decimal_text_to_double, filter_computed, is_present, parse_event_time
+from ..functions.columns import decimal_text_to_double, filter_computed, is_present, parse_event_time, seal
 from ..tables import CANONICAL_COLUMNS
 
 # Standard base64: groups of four from the standard alphabet, '=' padding only at the end.
@@ -108,13 +108,15 @@ def decode_envelopes(messages: DataFrame, passthrough: tuple[str, ...] = ()) ->
     )
     s8 = s7.select("*", reason.alias("reason"))
     ok = F.col("reason").isNull()
-    return s8.select(
-        "message_id",
-        "publish_time",
-        F.when(ok, F.when(envelope, F.col("_decoded")).otherwise(F.col("_text"))).alias("event_json"),
-        F.when(ok, F.when(envelope, F.coalesce("_env_id", "_col_id")).otherwise(F.col("_col_id"))).alias("insert_id"),
-        "reason",
-        *extra,
+    return seal(
+        s8.select(
+            "message_id",
+            "publish_time",
+            F.when(ok, F.when(envelope, F.col("_decoded")).otherwise(F.col("_text"))).alias("event_json"),
+            F.when(ok, F.when(envelope, F.coalesce("_env_id", "_col_id")).otherwise(F.col("_col_id"))).alias("insert_id"),
+            "reason",
+            *extra,
+        )
     )
 
 
@@ -208,11 +210,13 @@ def canonicalize(decoded: DataFrame, keep: list[str] | None = None, include_reje
         reason = F.coalesce(F.col("_decode_reason"), reason)
     s5 = s4.select("*", reason.alias("reason"))
     obj = F.col("_obj")
-    return s5.select(
-        *[k for k in keep if k != "_decode_reason"],
-        *[F.when(obj, F.col(c)).alias(c) for c in CANONICAL_COLUMNS],
-        F.col("reason").isNull().alias("is_valid"),
-        "reason",
+    return seal(
+        s5.select(
+            *[k for k in keep if k != "_decode_reason"],
+            *[F.when(obj, F.col(c)).alias(c) for c in CANONICAL_COLUMNS],
+            F.col("reason").isNull().alias("is_valid"),
+            "reason",
+        )
     )
 
 

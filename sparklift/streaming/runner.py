@@ -40,3 +40,16 @@ def run_until_caught_up(
         writer = writer.queryName(query_name)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+
+
+def batch_tag(checkpoint: str, batch_id: int) -> str:
+    """A partition value naming one micro-batch of one query.
+
+    Batch ids restart at 0 for every new checkpoint, so the tag also carries a digest of the
+    checkpoint location: two queries writing into one table never replace each other's batches,
+    while a restarted query (same checkpoint) replaces exactly what its failed attempt wrote.
+    """
+    import hashlib
+
+    writer = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:10]
+    return f"{writer}-{batch_id:012d}"

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[4]")
         .appName("sparklift-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "8g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
