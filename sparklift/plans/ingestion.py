@@ -241,7 +241,8 @@ def event_idempotent_merge_job(spark, tables_dir, table_path=None):
     stored once; returns the appended rows."""
     path = table_path or fresh_path(spark, "merged_events")
     events = read_table(spark, tables_dir, "event_log")
-    routed = ingest.route_messages(_messages(spark, tables_dir))
+    # Materialised once: the batch is read by the key check and by the write.
+    routed = ingest.route_messages(_messages(spark, tables_dir)).persist()
     batch = ingest.stored_rows(routed)
     appended = idempotent_append(events.select(F.col("event_id").alias("key")), batch, path)
     return appended.select(*CANONICAL_COLUMNS, "ingest_key")
