@@ -47,8 +47,11 @@ def sessionize(
     )
     in_bucket = Window.partitionBy("_user", "_b").orderBy("_t")
     prev_t = F.coalesce(F.lag("_t").over(in_bucket), F.col("_prev_bucket_max"))
-    flagged = ev.join(buckets, ["_user", "_b"]).withColumn(
-        "_start", F.when(prev_t.isNull() | (F.col("_t") - prev_t > F.lit(gap)), F.col("_t"))
+    # Read twice below (per-bucket last starts, then the assignment), so computed once.
+    flagged = (
+        ev.join(buckets, ["_user", "_b"])
+        .withColumn("_start", F.when(prev_t.isNull() | (F.col("_t") - prev_t > F.lit(gap)), F.col("_t")))
+        .persist()
     )
     carried = (
         flagged.groupBy("_user", "_b")
