@@ -41,14 +41,24 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and continue from the stored rows.
+
+    Later plans then start from a leaf instead of repeating (and re-planning) the whole lineage,
+    and a lost executor costs a re-read of the stored rows, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after counting it.
 
     The count is a real bound, not an estimate. Above the bound the frame is returned unchanged and
     the join is planned as a shuffle join, where adaptive execution can still split skewed keys.
-    The frame is persisted so the count and the join read the same rows.
+    The frame is materialised first, so the count and the join read the same rows.
     """
-    df = df.persist()
+    df = cut_lineage(df)
     if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import broadcast_if_small
+from ..config import broadcast_if_small, cut_lineage
 
 # Bit widths of the time buckets (in microseconds) for the successive passes.
 _PASSES = (28, 14, 0)
@@ -76,7 +76,7 @@ def exact_median_split(events: DataFrame, by: Sequence[str] = ("campaign_id",),
             counts = scoped.groupBy(*keys, "which", "n", "rank", "bucket").agg(
                 F.count(F.lit(1)).alias("cnt")
             )
-        targets = _locate(counts, keys).persist()
+        targets = cut_lineage(_locate(counts, keys))
         prev_shift = shift
         if passes and passes[-1] == 0 and shift != 0:
             widest = targets.agg(F.max("cnt")).first()[0]

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..config import broadcast_if_small
+from ..config import broadcast_if_small, cut_lineage
 from ..functions.columns import parse_split_text, revenue_value, utc_date
 from . import did
 from .median import exact_median_split
@@ -96,10 +96,8 @@ def answer_runnable(events: DataFrame, runnable: DataFrame, alpha: float = 0.05)
     medians = exact_median_split(ev.join(broadcast_if_small(needs_median), "campaign_id", "left_semi"))
     asked = runnable.join(medians.select("campaign_id", F.col("split").alias("_median")), "campaign_id", "left")
     # One row per request; read three times below, so computed once.
-    asked = (
-        asked.withColumn("split", F.coalesce("_split_given", "_median"))
-        .withColumn("_split_day", utc_date("split"))
-        .persist()
+    asked = cut_lineage(
+        asked.withColumn("split", F.coalesce("_split_given", "_median")).withColumn("_split_day", utc_date("split"))
     )
 
     daily = ev.groupBy("campaign_id", "marketing_channel", utc_date("timestamp").alias("_day")).agg(*_daily_sums())
@@ -171,7 +169,7 @@ def answer_requests(events: DataFrame, requests: DataFrame, alpha: float = 0.05)
     """Every distinct request answered: failed requests with their error, the rest completed with
     the DiD statistics of their campaign (``no data`` when it has no events)."""
     # One row per request, read by every step below, so parsed once.
-    parsed = parse_requests(requests).persist()
+    parsed = cut_lineage(parse_requests(requests))
     runnable = parsed.where(F.col("_failure").isNull()).select(
         "message_id", "campaign_id", "_split_given", "_channel", "_metric"
     )

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import fresh_path, use_utc
+from ..config import cut_lineage, fresh_path, use_utc
 from ..functions.columns import to_utc_timestamp_literal
 from ..operators import did, requests
 from ..sinks.keyed import KeyedEventTable
@@ -47,13 +47,10 @@ def record_answers(answers: DataFrame, root: str, run_time, batch_id: str = "bat
 
 def analysis_job_run(events: DataFrame, job_requests: DataFrame, root: str, run_time=None) -> DataFrame:
     """Answer every queued request in one plan; record status and results; return the answers."""
-    answers = requests.answer_requests(events, job_requests).persist()
-    try:
-        answers.write.mode("overwrite").parquet(f"{root}/answers")
-        record_answers(answers, root, run_time)
-    finally:
-        answers.unpersist()
-    return events.sparkSession.read.parquet(f"{root}/answers").select(*requests.ANSWER_COLUMNS)
+    requests.answer_requests(events, job_requests).write.mode("overwrite").parquet(f"{root}/answers")
+    answers = events.sparkSession.read.parquet(f"{root}/answers")
+    record_answers(answers, root, run_time)
+    return answers.select(*requests.ANSWER_COLUMNS)
 
 
 def analysis_job_run_job(spark, tables_dir, work_dir=None, run_time=None):
@@ -75,12 +72,9 @@ def _worker_batch(events: DataFrame, batch: DataFrame, batch_id: str, root: str,
     table = answers_table(f"{root}/answers")
     answered = table.stored_keys(spark, exclude_batch=batch_id)
     fresh = batch if answered is None else batch.join(answered, "message_id", "left_anti")
-    answers = requests.answer_requests(events, fresh).persist()
-    try:
-        record_answers(answers, root, run_time, batch_id)
-        table.merge_batch(answers.withColumn("answer_date", F.to_date(F.col("publish_time"))), batch_id)
-    finally:
-        answers.unpersist()
+    answers = cut_lineage(requests.answer_requests(events, fresh))
+    record_answers(answers, root, run_time, batch_id)
+    table.merge_batch(answers.withColumn("answer_date", F.to_date(F.col("publish_time"))), batch_id)
 
 
 def stream_job_worker(spark: SparkSession, tables_dir: str, source: str, root: str, run_time=None, max_files=None) -> None:
