@@ -5,11 +5,18 @@ lookback window before it (both ends inclusive; the conversion itself is a touch
 qualifies). Touches are ordered by time, then channel, then event id.
 
 Every rule here needs only a few aggregates of a conversion's touches: how many per channel, the
-first and last touch, and decay-weighted sums per channel. Spark computes them with range-frame
-window functions, so no (conversion, touch) pair is ever materialised. The frames are partitioned
-by user and by lookback-sized time bucket, not by user alone: each touch is copied into its own
-bucket and the next, so a bucket holds every touch its conversions can see, and one very active
-user is spread over many tasks instead of one. Credits are then summed per channel.
+first and last touch, and decay-weighted sums per channel. All of them combine across disjoint
+pieces (sums add, firsts and lasts are minima and maxima), so a conversion's lookback is cut into
+three pieces by hour buckets and nothing ever pairs a conversion with its touches:
+
+* the conversion's own hour: a running (prefix) window over that user-hour's events;
+* the hour where the lookback starts: a suffix window from a probe row placed at the start time;
+* the whole hours in between: one summary row per user-hour, summed by a range-frame window over
+  the user's hours (at most 8,760 rows per user-year, however active the user is).
+
+So no task ever holds more than one user-hour of events. Decay weights are kept relative to
+nearby anchors (the bucket, or one of two alternating lookback-length epochs), so no exponent
+leaves a small range. Credits are then summed per channel.
 """
 
 from __future__ import annotations
@@ -25,7 +32,7 @@ DAY_MICROS = 86_400_000_000
 RESULT_COLUMNS = ["marketing_channel", "conversions", "revenue"]
 
 
-def conversion_windows(
+def conversion_windows_by_lookback(
     events: DataFrame,
     window_days: int = 30,
     half_life_days: float = 7.0,
@@ -33,7 +40,9 @@ def conversion_windows(
     channels: list[str] = TOUCH_CHANNELS,
     with_paths: bool = False,
 ) -> DataFrame:
-    """One row per conversion with the aggregates of its touches.
+    """One row per conversion with the aggregates of its touches, from windows partitioned by
+    user and lookback-sized bucket (each touch copied into its bucket and the next). Used for
+    paths, which need every touch of a conversion, not only their aggregates.
 
     Columns: ``user``, ``revenue``, ``k`` (touches), ``n_<channel>`` (touches per channel),
     ``first`` and ``last`` (structs of time, channel, event id in touch order), ``recent`` (the
@@ -111,6 +120,151 @@ def conversion_windows(
     return out
 
 
+HOUR_MICROS = 3_600_000_000
+_AGG_NAMES = ["k", "first", "last", "recent"]
+
+
+def _touch_aggs(frame, touch, channels, weight) -> dict:
+    order_key = F.struct(F.col("t"), F.col("channel"), F.col("event_id"))
+    recent_key = F.struct((-F.col("t")).alias("t"), F.col("channel"), F.col("event_id"))
+    aggs = {
+        "k": F.sum(touch.cast("long")).over(frame),
+        "first": F.min(F.when(touch, order_key)).over(frame),
+        "last": F.max(F.when(touch, order_key)).over(frame),
+        "recent": F.min(F.when(touch, recent_key)).over(frame),
+    }
+    for ch in channels:
+        is_ch = touch & (F.col("channel") == F.lit(ch))
+        aggs[f"n_{ch}"] = F.sum(is_ch.cast("long")).over(frame)
+        aggs[f"w_{ch}"] = F.sum(F.when(is_ch, weight).otherwise(F.lit(0.0))).over(frame)
+    return aggs
+
+
+def conversion_windows(
+    events: DataFrame,
+    window_days: int = 30,
+    half_life_days: float = 7.0,
+    conversion_event: str = "conversion",
+    channels: list[str] = TOUCH_CHANNELS,
+    with_paths: bool = False,
+    bucket_micros: int = HOUR_MICROS,
+) -> DataFrame:
+    """One row per conversion with the aggregates of its touches.
+
+    Columns: ``user``, ``revenue``, ``k`` (touches), ``n_<channel>`` (touches per channel),
+    ``first`` and ``last`` (structs of time, channel, event id in touch order), ``recent`` (the
+    touch with the greatest time, then smallest channel and event id), ``w_<channel>``
+    (time-decay weights per channel, halving every ``half_life_days``) and, when asked, ``path``.
+    """
+    if with_paths:
+        return conversion_windows_by_lookback(events, window_days, half_life_days, conversion_event, channels, True)
+    span = window_days * DAY_MICROS
+    if span % bucket_micros:
+        raise ValueError("the lookback must be a whole number of buckets")
+    per_window = span // bucket_micros
+    half_life = half_life_days * DAY_MICROS
+    base = events.where(F.col("user_anonymous_id").isNotNull()).select(
+        F.col("user_anonymous_id").alias("user"),
+        F.unix_micros("timestamp").alias("t"),
+        "event_id",
+        "marketing_channel",
+        "event_type",
+        "revenue_usd",
+    )
+
+    def bucket_of(c):
+        return F.floor(c / F.lit(bucket_micros))
+
+    touches = base.where(F.col("marketing_channel").isin(*channels)).select(
+        "user", "t", "event_id", F.col("marketing_channel").alias("channel"), bucket_of(F.col("t")).alias("b"),
+        F.lit("touch").alias("kind"), F.lit(None).cast("long").alias("cid"), F.lit(None).cast("double").alias("revenue"),
+    )
+    conversions = base.where(F.col("event_type") == F.lit(conversion_event)).select(
+        "user", "t", F.monotonically_increasing_id().alias("cid"), revenue_value("revenue_usd").alias("revenue")
+    )
+    conv_rows = conversions.select(
+        "user", "t", F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("channel"),
+        bucket_of(F.col("t")).alias("b"), F.lit("conversion").alias("kind"), "cid", "revenue",
+    )
+    probes = conversions.select(
+        "user", (F.col("t") - F.lit(span)).alias("t"), F.lit(None).cast("string").alias("event_id"),
+        F.lit(None).cast("string").alias("channel"), bucket_of(F.col("t") - F.lit(span)).alias("b"),
+        F.lit("probe").alias("kind"), "cid", F.lit(None).cast("double").alias("revenue"),
+    )
+    rows = touches.unionByName(conv_rows).unionByName(probes)
+    touch = F.col("kind") == F.lit("touch")
+    bucket_weight = F.pow(F.lit(2.0), (F.col("t") - F.col("b") * F.lit(bucket_micros)) / F.lit(half_life))
+    ordered = Window.partitionBy("user", "b").orderBy("t")
+    prefix = _touch_aggs(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow), touch, channels, bucket_weight)
+    suffix = _touch_aggs(ordered.rangeBetween(Window.currentRow, Window.unboundedFollowing), touch, channels, bucket_weight)
+    names = list(prefix)
+    edged = rows.select(
+        "user", "t", "b", "kind", "cid", "revenue",
+        *[prefix[n].alias(f"r_{n}") for n in names],
+        *[suffix[n].alias(f"l_{n}") for n in names],
+    )
+    right = edged.where(F.col("kind") == "conversion").select("user", "t", "b", "cid", "revenue", *[F.col(f"r_{n}") for n in names])
+    left = edged.where(F.col("kind") == "probe").select("cid", *[F.col(f"l_{n}") for n in names])
+
+    # Whole hours between the two edges, from one summary row per user-hour.
+    epoch = F.floor(F.col("b") / F.lit(per_window))
+    epoch_weight = F.pow(F.lit(2.0), (F.col("t") - epoch * F.lit(span)) / F.lit(half_life))
+    order_key = F.struct(F.col("t"), F.col("channel"), F.col("event_id"))
+    recent_key = F.struct((-F.col("t")).alias("t"), F.col("channel"), F.col("event_id"))
+    summary = touches.groupBy("user", "b").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.min(order_key).alias("first"),
+        F.max(order_key).alias("last"),
+        F.min(recent_key).alias("recent"),
+        *[F.count_if(F.col("channel") == F.lit(ch)).alias(f"n_{ch}") for ch in channels],
+        *[F.sum(F.when((F.col("channel") == F.lit(ch)) & (epoch % 2 == 0), epoch_weight).otherwise(0.0)).alias(f"e0_{ch}") for ch in channels],
+        *[F.sum(F.when((F.col("channel") == F.lit(ch)) & (epoch % 2 == 1), epoch_weight).otherwise(0.0)).alias(f"e1_{ch}") for ch in channels],
+    )
+    targets = conversions.select("user", bucket_of(F.col("t")).alias("b")).distinct().withColumn("_target", F.lit(True))
+    keyed = summary.withColumn("_target", F.lit(False)).unionByName(targets, allowMissingColumns=True)
+    inner = Window.partitionBy("user").orderBy("b").rangeBetween(-(per_window - 1), -1)
+    interior = keyed.select(
+        "user", "b", "_target",
+        F.sum("k").over(inner).alias("i_k"),
+        F.min("first").over(inner).alias("i_first"),
+        F.max("last").over(inner).alias("i_last"),
+        F.min("recent").over(inner).alias("i_recent"),
+        *[F.sum(f"n_{ch}").over(inner).alias(f"i_n_{ch}") for ch in channels],
+        *[F.sum(f"e0_{ch}").over(inner).alias(f"i_e0_{ch}") for ch in channels],
+        *[F.sum(f"e1_{ch}").over(inner).alias(f"i_e1_{ch}") for ch in channels],
+    ).where(F.col("_target")).drop("_target")
+
+    joined = right.join(left, "cid").join(interior, ["user", "b"], "left")
+
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
+    cur_epoch = F.floor(F.col("b") / F.lit(per_window))
+    cur_anchor = cur_epoch * F.lit(span)
+    prev_anchor = (cur_epoch - 1) * F.lit(span)
+    even_now = cur_epoch % 2 == 0
+    out = [
+        "user",
+        "t",
+        "revenue",
+        (z("l_k") + z("i_k") + z("r_k")).alias("k"),
+        F.least("l_first", "i_first", "r_first").alias("first"),
+        F.greatest("l_last", "i_last", "r_last").alias("last"),
+        F.least("l_recent", "i_recent", "r_recent").alias("recent"),
+    ]
+    for ch in channels:
+        out.append((z(f"l_n_{ch}") + z(f"i_n_{ch}") + z(f"r_n_{ch}")).alias(f"n_{ch}"))
+        left_w = z(f"l_w_{ch}") * F.pow(F.lit(2.0), ((F.col("b") - per_window) * F.lit(bucket_micros) - F.col("t")) / F.lit(half_life))
+        right_w = z(f"r_w_{ch}") * F.pow(F.lit(2.0), (F.col("b") * F.lit(bucket_micros) - F.col("t")) / F.lit(half_life))
+        same = F.when(even_now, z(f"i_e0_{ch}")).otherwise(z(f"i_e1_{ch}"))
+        older = F.when(even_now, z(f"i_e1_{ch}")).otherwise(z(f"i_e0_{ch}"))
+        inner_w = same * F.pow(F.lit(2.0), (cur_anchor - F.col("t")) / F.lit(half_life)) + older * F.pow(
+            F.lit(2.0), (prev_anchor - F.col("t")) / F.lit(half_life)
+        )
+        out.append((left_w + inner_w + right_w).alias(f"w_{ch}"))
+    return joined.select(*out)
+
+
 def _credits_by_channel(credited: DataFrame) -> DataFrame:
     """Sum (channel, credit) pairs of every conversion per channel."""
     nonzero = F.filter("credits", lambda c: c["credit"] != F.lit(0.0))
