@@ -189,3 +189,14 @@ def test_mean_lift_plugin_example(spark):
     rows = [_event(f"e{i}", 1, None, "paid_search" if t else None, etype="conversion" if m else "view") for i, (m, t) in enumerate([(1, 0), (1, 1), (0, 0), (1, 1)])]
     r = lift.mean_lift(_frame(spark, rows)).first()
     assert (r.treatment_mean, r.control_mean, r.effect_size) == (1.0, 0.5, 0.5)
+
+
+def test_median_through_every_refinement_pass(spark, sf001, monkeypatch):
+    from oracle import assert_matches
+
+    from sparklift.operators import median
+    from sparklift.plans.estimation import MEDIAN_SPLIT_SQL
+
+    monkeypatch.setattr(median, "DIRECT_LIMIT", 0)
+    events = spark.read.parquet(f"{sf001}/event_log.parquet")
+    assert_matches(median.exact_median_split(events), sf001, MEDIAN_SPLIT_SQL)
