@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..config import spread
 from ..functions.columns import filter_computed, utc_date
 from ..sinks.keyed import KeyedEventTable
 from ..sources.messages import canonical_json, canonicalize, decode_envelopes, raw_text
@@ -65,7 +66,7 @@ def message_table(path: str) -> KeyedEventTable:
 def ingest_batch(messages: DataFrame, batch_id: str, table_path: str, dead_letter_path: str | None) -> None:
     """Ingest one batch of messages: dead letters to their own folder for this batch (replaced on
     a replay), valid events merged into the stored table once per insert key."""
-    routed = route_messages(messages).persist()
+    routed = route_messages(spread(messages)).persist()
     try:
         if dead_letter_path:
             (
