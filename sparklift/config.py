@@ -63,15 +63,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
         return F.broadcast(df)
     return df
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a frame that arrives in fewer partitions than the cluster has cores.
-
-    Parsing raw payloads is CPU work done row by row before any shuffle; when a source comes as a
-    few large files it would run on a few cores. Large inputs already arrive in many partitions
-    and pass through unchanged, so they pay no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

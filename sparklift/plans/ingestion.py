@@ -7,11 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import fresh_path, spread, use_utc
+from ..config import fresh_path, use_utc
 from ..functions.columns import filter_computed, utc_date
 from ..operators import ingest
 from ..sinks.keyed import KeyedEventTable
-from ..sinks.tables import read_back
+from ..sinks.tables import read_back, write_events
 from ..sources import api, csv_uploads, messages, orders
 from ..streaming.runner import batch_tag, run_until_caught_up, stream_source_path, table_stream
 from ..tables import CANONICAL_COLUMNS, read_table
@@ -21,7 +21,7 @@ DATED_COLUMNS = CANONICAL_COLUMNS + ["event_date"]
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
-    return spread(read_table(spark, tables_dir, "message_stream"))
+    return read_table(spark, tables_dir, "message_stream")
 
 
 def decode_envelopes_job(spark, tables_dir):
@@ -90,7 +90,7 @@ def latest_table(path: str) -> KeyedEventTable:
 
 
 def _latest_batch(df: DataFrame, batch_id: str, table_path: str, dead_letter_path: str | None) -> None:
-    routed = ingest.route_messages(spread(df)).persist()
+    routed = ingest.route_messages(df).persist()
     try:
         if dead_letter_path:
             (
@@ -256,7 +256,7 @@ API_COLUMNS = ["request_id", "position", "event_id", "event_type", "source_platf
 def api_event_ingest_job(spark, tables_dir):
     """HTTP batches checked against the front-door contract; one message per accepted event."""
     use_utc(spark)
-    checked = api.check_batches(spread(read_table(spark, tables_dir, "api_batches")))
+    checked = api.check_batches(read_table(spark, tables_dir, "api_batches"))
     return api.publish_messages(checked).select(*API_COLUMNS)
 
 
@@ -264,7 +264,7 @@ def api_ingest_end_to_end_job(spark, tables_dir, work_dir=None):
     """HTTP batches through validation, publishing and stream ingestion into the event table."""
     use_utc(spark)
     root = work_dir or fresh_path(spark, "api_ingest")
-    checked = api.check_batches(spread(read_table(spark, tables_dir, "api_batches")))
+    checked = api.check_batches(read_table(spark, tables_dir, "api_batches"))
     topic = f"{root}/topic"
     api.as_topic_messages(api.publish_messages(checked)).write.mode("append").parquet(topic)
     stream_event_ingest(spark, topic, f"{root}/events", f"{root}/checkpoint", f"{root}/dead_letters")
@@ -324,7 +324,7 @@ def csv_upload_ingest_job(spark, tables_dir, work_dir=None):
     """Uploaded CSV files loaded by header name into the day-partitioned event table."""
     use_utc(spark)
     root = work_dir or fresh_path(spark, "csv_ingest")
-    load_csv_uploads(spread(read_table(spark, tables_dir, "csv_uploads")), root)
+    load_csv_uploads(read_table(spark, tables_dir, "csv_uploads"), root)
     return read_csv_events(spark, root)
 
 
@@ -391,14 +391,7 @@ UNIFIED_COLUMNS = DATED_COLUMNS + ["source"]
 
 def append_canonical(rows: DataFrame, table_path: str, source: str) -> None:
     """Append rows to the unified day-partitioned event table, conformed by column name."""
-    (
-        rows.select(*[F.col(c) for c in DATED_COLUMNS])
-        .withColumn("source", F.lit(source))
-        .repartition("event_date")
-        .write.mode("append")
-        .partitionBy("event_date")
-        .parquet(table_path)
-    )
+    write_events(rows.select(*[F.col(c) for c in CANONICAL_COLUMNS]).withColumn("source", F.lit(source)), table_path, ("source",))
 
 
 def unified_event_table_job(spark, tables_dir, work_dir=None):
@@ -407,7 +400,6 @@ def unified_event_table_job(spark, tables_dir, work_dir=None):
     table = f"{root}/events"
     append_canonical(stream_event_ingest_job(spark, tables_dir, f"{root}/stream"), table, "stream")
     append_canonical(csv_upload_ingest_job(spark, tables_dir, f"{root}/csv"), table, "csv")
-    shop = shop_order_sync_job(spark, tables_dir, f"{root}/shop").withColumn("event_date", utc_date("timestamp"))
-    append_canonical(shop, table, "shop")
+    append_canonical(shop_order_sync_job(spark, tables_dir, f"{root}/shop"), table, "shop")
     return read_back(spark, table, UNIFIED_COLUMNS)
 

@@ -45,10 +45,6 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def append_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
-    df.write.mode("append").partitionBy(partition_col).parquet(path)
-
-
 def read_back(spark, path: str, columns: list[str]) -> DataFrame:
     """Read a written table with its columns in the given order (partition columns come last on
     disk)."""
