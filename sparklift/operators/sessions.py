@@ -93,29 +93,47 @@ def funnel(
     steps: tuple[str, str, str] = ("page_view", "add_to_cart", "conversion"),
     by: str = "campaign_id",
     user_col: str = "user_anonymous_id",
+    bucket_micros: int = HOUR_MICROS,
 ) -> DataFrame:
     """Per group, users reaching each of three ordered steps.
 
     Step 1 is a user's earliest first-step event; step 2 their earliest second-step event at or
-    after it; step 3 any third-step event at or after step 2. A per-user aggregate gives step 1
-    and the latest step-3 time; only second-step rows are joined back to find step 2.
+    after it; step 3 any third-step event at or after step 2. Events are first reduced to one row
+    per (group, user, hour); step 2 then comes from the hours after the step-1 hour (those
+    summary rows) and from the events of the step-1 hour itself, so no task ever holds more
+    than one user's hourly summaries or one user-hour of events.
     """
     s1_type, s2_type, s3_type = steps
-    rows = events.where(F.col(by).isNotNull() & F.col(user_col).isNotNull())
-    per_user = rows.groupBy(by, user_col).agg(
+    rows = events.where(F.col(by).isNotNull() & F.col(user_col).isNotNull()).select(
+        by, user_col, "event_type", "timestamp", F.floor(F.unix_micros("timestamp") / F.lit(bucket_micros)).alias("_b")
+    )
+    hourly = rows.groupBy(by, user_col, "_b").agg(
         F.min(F.when(F.col("event_type") == s1_type, F.col("timestamp"))).alias("_s1"),
-        F.max(F.when(F.col("event_type") == s3_type, F.col("timestamp"))).alias("_last3"),
+        F.min(F.when(F.col("event_type") == s2_type, F.col("timestamp"))).alias("_a"),
+        F.max(F.when(F.col("event_type") == s3_type, F.col("timestamp"))).alias("_c"),
+    )
+    per_user = hourly.groupBy(by, user_col).agg(F.min("_s1").alias("_s1"), F.max("_c").alias("_last3"))
+    first_hour = per_user.where(F.col("_s1").isNotNull()).select(
+        by, user_col, "_s1", F.floor(F.unix_micros("_s1") / F.lit(bucket_micros)).alias("_b1")
     )
-    reached1 = per_user.where(F.col("_s1").isNotNull())
-    step2 = (
+    later = (
+        hourly.join(first_hour, [by, user_col])
+        .where(F.col("_b") > F.col("_b1"))
+        .groupBy(by, user_col)
+        .agg(F.min("_a").alias("_later"))
+    )
+    same_hour = (
         rows.where(F.col("event_type") == s2_type)
-        .select(by, user_col, F.col("timestamp").alias("_t2"))
-        .join(reached1.select(by, user_col, "_s1"), [by, user_col])
-        .where(F.col("_t2") >= F.col("_s1"))
+        .join(first_hour.withColumnRenamed("_b1", "_b"), [by, user_col, "_b"])
+        .where(F.col("timestamp") >= F.col("_s1"))
         .groupBy(by, user_col)
-        .agg(F.min("_t2").alias("_s2"))
+        .agg(F.min("timestamp").alias("_same"))
+    )
+    users = (
+        per_user.join(later, [by, user_col], "left")
+        .join(same_hour, [by, user_col], "left")
+        .withColumn("_s2", F.least("_same", "_later"))
     )
-    users = per_user.join(step2, [by, user_col], "left")
     counts = users.groupBy(by).agg(
         F.count_if(F.col("_s1").isNotNull()).alias("step1_users"),
         F.count_if(F.col("_s2").isNotNull()).alias("step2_users"),
