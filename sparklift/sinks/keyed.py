@@ -64,7 +64,7 @@ class KeyedEventTable:
         stored = self._stored(spark)
         if stored is not None:
             part = self.partition_col
-            dates = [r[0] for r in best.select(part).distinct().collect()]
+            dates = [r[0] for r in keyed.select(part).distinct().collect()]
             ranked = F.struct(*[F.col(c) for c in self.order])
             existing = (
                 stored.where(F.col(part).isin(dates) & (F.col(BATCH_COL) != F.lit(batch_id)))
