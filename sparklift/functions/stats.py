@@ -13,9 +13,11 @@ whose error there is far below double precision.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +29,10 @@ _LARGE_DF = 1e6
 
 _lgamma = np.vectorize(math.lgamma, otypes=[float])
 
+# Functions here run inside Python workers; they travel by value, so executors need only
+# numpy and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _beta_continued_fraction(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
     """Continued fraction of I_x(a, b), converging fast for x < (a + 1) / (a + b + 2)."""

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import json
 import math
+import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +26,10 @@ from ..functions.columns import revenue_value, to_utc_timestamp_literal, utc_dat
 from . import did
 from .lift import mean_lift
 
+# Functions here run inside Python workers; they travel by value, so executors need only
+# numpy and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # ---- model registry and standard stamping ------------------------------------------------
 
 
