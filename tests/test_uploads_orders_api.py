@@ -168,3 +168,21 @@ def test_push_ingest_stores_each_event_id_once(spark, tables, tmp_path):
     ids = [r.event_id for r in got.collect() if r.event_id != ""]
     assert len(ids) == len(set(ids))
     assert got.where(F.col("event_id").isNull() | F.col("timestamp").isNull()).count() == 0
+
+
+def test_api_end_to_end_stores_first_arrival_per_event_id(spark, sf001, tmp_path):
+    got = I.api_ingest_end_to_end_job(spark, sf001, str(tmp_path / "e2e")).collect()
+    published = I.api_event_ingest_job(spark, sf001).join(
+        spark.read.parquet(f"{sf001}/api_batches.parquet").select("request_id", "received_at"), "request_id"
+    ).collect()
+    first = {}
+    for r in sorted(published, key=lambda r: (r.received_at, r.request_id, r.position)):
+        if r.event_id and r.event_id not in first:
+            first[r.event_id] = r
+    stored = {r.event_id: r for r in got}
+    assert len(stored) == len(got)
+    assert set(stored) <= set(first)
+    for eid, r in stored.items():
+        payload = json.loads(first[eid].payload)
+        assert r.event_type == payload["event_type"] and r.ingest_key == eid
+    assert all(r.event_id != "" for r in got)
