@@ -25,7 +25,7 @@ ARRIVAL_ORDER = ["_publish_time", "_message_id"]
 
 def route_messages(messages: DataFrame) -> DataFrame:
     """Every message with its canonical columns, ``is_valid`` and ``reason``, in one pass."""
-    decoded = decode_envelopes(messages, passthrough=("payload",))
+    decoded = decode_envelopes(messages, passthrough=("payload",), with_variant=True)
     return canonicalize(
         decoded, keep=["message_id", "publish_time", "insert_id", "payload"], include_rejected=True
     )

@@ -31,7 +31,8 @@ def decode_envelopes_job(spark, tables_dir):
 
 def canonical_events_job(spark, tables_dir):
     """Decoded event JSON projected onto the ten typed canonical columns, with validity."""
-    return messages.canonicalize(messages.decode_envelopes(_messages(spark, tables_dir)), keep=["message_id"])
+    decoded = messages.decode_envelopes(_messages(spark, tables_dir), with_variant=True)
+    return messages.canonicalize(decoded, keep=["message_id"])
 
 
 def event_dead_letters_job(spark, tables_dir, dead_letter_path=None):

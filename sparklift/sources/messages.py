@@ -44,7 +44,9 @@ def _text_value(fv: Column) -> Column:
     return F.when(~is_null, F.when(is_string, F.variant_get(fv, "$", "string")).otherwise(F.to_json(fv)))
 
 
-def decode_envelopes(messages: DataFrame, passthrough: tuple[str, ...] = ()) -> DataFrame:
+def decode_envelopes(
+    messages: DataFrame, passthrough: tuple[str, ...] = (), with_variant: bool = False
+) -> DataFrame:
     """One row per message: its event JSON text and insert id, or a rejection reason.
 
     Reasons, in order: ``invalid utf-8``; ``malformed json`` (not JSON, or not an object);
@@ -53,7 +55,9 @@ def decode_envelopes(messages: DataFrame, passthrough: tuple[str, ...] = ()) ->
     envelope's ``attributes.insert_id``, else the message attributes' ``insert_id``; empty is NULL.
 
     The work is staged in narrow projections so that the parsed value and each extracted field
-    are computed once per row. ``passthrough`` names input columns to carry along.
+    are computed once per row. ``passthrough`` names input columns to carry along; with
+    ``with_variant`` the parsed value of a plain event is carried too (``_event_variant``), so
+    projection need not parse it again.
     """
     extra = [c for c in passthrough if c not in ("message_id", "publish_time", "attributes")]
     text = F.col("payload").cast("string")
@@ -82,6 +86,7 @@ def decode_envelopes(messages: DataFrame, passthrough: tuple[str, ...] = ()) ->
         *extra,
         "_text",
         "_utf8",
+        "_v",
         "_obj",
         F.when(is_push, F.lit("push")).when(is_bare, F.lit("bare")).otherwise(F.lit("event")).alias("_kind"),
         F.when(is_push, F.col("_message")).when(is_bare, v).alias("_body"),
@@ -116,6 +121,7 @@ def decode_envelopes(messages: DataFrame, passthrough: tuple[str, ...] = ()) ->
             F.when(ok, F.when(envelope, F.coalesce("_env_id", "_col_id")).otherwise(F.col("_col_id"))).alias("insert_id"),
             "reason",
             *extra,
+            *([F.when(ok & ~envelope, F.col("_v")).alias("_event_variant")] if with_variant else []),
         )
     )
 
@@ -152,9 +158,12 @@ def canonicalize(decoded: DataFrame, keep: list[str] | None = None, include_reje
         keep = keep + ["_decode_reason"]
     else:
         source = filter_computed(decoded, F.col("event_json").isNotNull())
+    parsed = F.try_parse_json("event_json")
+    if "_event_variant" in decoded.columns:
+        parsed = F.coalesce(F.col("_event_variant"), parsed)
     s1 = source.select(
         *keep,
-        F.try_parse_json("event_json").alias("_v"),
+        parsed.alias("_v"),
         F.regexp(F.col("event_json"), F.lit(_JSON_OBJECT_START)).alias("_starts_obj"),
     )
     v = F.col("_v")
