@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from sparklift.config import fresh_path
 
 # Texts differ in length by factors of thousands, so batches are cut by bytes, not only by rows.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def bounded_batches(df: DataFrame) -> DataFrame:
-    """``df``, with the session told to hand rows to Python in batches of about 16 MB."""
+    """``df``, with the session told to hand rows to Python in batches of about 8 MB."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df
 
