@@ -48,16 +48,16 @@ SKETCHES_IN_SLICE = 4096
 TEXTS_IN_SLICE, SHINGLES_IN_SLICE = 256, 250_000
 
 
-def minima(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The smallest value of each set under every hash function, one row per set (ones if empty)."""
-    out = np.full((len(at) - 1, MINIMA), 0xFFFFFFFF, np.uint32)
+def minima(sets: np.ndarray, at: np.ndarray, functions: int = MINIMA) -> np.ndarray:
+    """The smallest value of each set under each hash function, one row per set (ones if empty)."""
+    out = np.full((len(at) - 1, functions), 0xFFFFFFFF, np.uint32)
     high, low = (sets >> np.uint64(32)).astype(np.uint32), 0
     while low < len(at) - 1:
         end = max(low + 1, int(np.searchsorted(at, at[low] + 50_000, "right")) - 1)
         part, filled = high[at[low] : at[end]], np.diff(at[low : end + 1]) > 0
         if filled.any():
             starts = (at[low:end] - at[low])[filled]
-            for k in range(MINIMA):
+            for k in range(functions):
                 out[low:end, k][filled] = np.minimum.reduceat((part ^ _FLIP[k]) * _FACTOR[k], starts)
         low = end
     return out

@@ -13,10 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _RNG = np.random.default_rng(20240229)
-_IS_WORD = np.ones(256, bool)
-_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
-_BYTE = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
+# The kind of each byte: white space is 0, and a word is a longest run of bytes of one other kind.
+WORDS = np.ones(256, np.uint8)
+WORDS[[0x20, *range(0x09, 0x0E)]] = 0
+# Words for which each punctuation mark is a kind of its own, as in ``stop``, ``!!``.
+WORDS_AND_MARKS = np.where([chr(b).isascii() and not chr(b).isalnum() for b in range(256)], np.arange(256), 1).astype(np.uint8) * WORDS
+CASED = _RNG.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+CASELESS = CASED.copy()
+CASELESS[ord("A") : ord("Z") + 1] = CASED[ord("a") : ord("z") + 1]
 _BASE = 0x9E3779B97F4A7C15 | 5
 _PLACE = _RNG.integers(0, 1 << 63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PIECE = 1 << 20
@@ -45,7 +49,7 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
-def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def hashed_words(texts: pa.Array, kinds: np.ndarray = WORDS, codes: np.ndarray = CASELESS) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of every text, and the index of each text's first word (and the end)."""
     data, at = utf8(texts)
     is_start = np.zeros(len(data) + 1, bool)
@@ -55,21 +59,20 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     while low < len(data):
         high = min(low + _PIECE, len(data))
         while high < len(data):  # end the piece between words, in a longer one if a word fills it
-            gaps = np.flatnonzero(~_IS_WORD[data[low:high]] | is_start[low + 1 : high + 1])
+            gaps = np.flatnonzero((kinds[data[low:high]] == 0) | is_start[low + 1 : high + 1])
             if len(gaps):
                 high = low + int(gaps[-1]) + 1
                 break
             high = min(high + (high - low), len(data))
         piece = data[low:high]
-        inside = _IS_WORD[piece]
-        first, last = inside.copy(), inside.copy()
-        first[1:] &= ~inside[:-1] | is_start[low + 1 : high]
-        last[:-1] &= ~inside[1:] | is_start[low + 1 : high]
+        kind = kinds[piece]
+        change = (kind[1:] != kind[:-1]) | is_start[low + 1 : high]
+        first, last = np.append(True, change) & (kind > 0), np.append(change, True) & (kind > 0)
         first, last = np.flatnonzero(first), np.flatnonzero(last)
         if len(piece) >= len(power):
             power, inverse = (_powers(int(table[1]), len(piece)) for table in (power, inverse))
         total = np.zeros(len(piece) + 1, np.uint64)
-        np.cumsum(_BYTE[piece] * power[: len(piece)], out=total[1:])
+        np.cumsum(codes[piece] * power[: len(piece)], out=total[1:])
         hashes.append(mix((total[last + 1] - total[first]) * inverse[first]))
         places.append(first + low)
         low = high
