@@ -15,7 +15,7 @@ import heapq
 import os
 from array import array
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -145,8 +145,14 @@ def numbered(lists: Iterable[Iterable], numbers: defaultdict) -> tuple[np.ndarra
     return np.array(flat, np.int64), np.array(starts, np.int64)
 
 
-def encode(batches: Iterator[pa.RecordBatch], merges: Merges) -> Iterator[pa.RecordBatch]:
-    """The token ids of each text."""
+def by_distinct_words(
+    batches: Iterator[pa.RecordBatch], evaluate: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """Split texts into pieces and evaluate each distinct piece once.
+
+    ``evaluate`` gets the pieces and returns their values on end and where each piece's start. For each
+    batch this yields the ids, the values of all its texts on end, and where each text's start.
+    """
     pieces = regex.compile(SPLIT_PATTERN).findall
 
     def chunks(text: str) -> Iterable:
@@ -159,16 +165,14 @@ def encode(batches: Iterator[pa.RecordBatch], merges: Merges) -> Iterator[pa.Rec
         first, *rest = text.split(" ")
         return [(first,), *rest] if text else []
 
-    def put_together(held: list, known: defaultdict) -> Iterator[pa.RecordBatch]:
+    def put_together(held: list, known: defaultdict) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         words = numbering()
         split = (pieces(chunk[0] if isinstance(chunk, tuple) else " " + chunk) for chunk in known)
-        in_chunks = numbered(split, words)
-        tokens, starts = strung(*replay([word.encode() for word in words], merges), in_chunks[0])
-        starts = starts[in_chunks[1]]
+        in_chunks, first = numbered(split, words)
+        values, starts = strung(*evaluate([word.encode() for word in words]), in_chunks)
         for ids, used, ends in held:
-            flat, offsets = strung(tokens, starts, used)
-            lists = pa.ListArray.from_arrays(pa.array(offsets[ends].astype(np.int32)), pa.array(flat.astype(np.int32)))
-            yield pa.RecordBatch.from_pydict({"id": ids, "tokens": lists})
+            flat, offsets = strung(values, starts[first], used)
+            yield ids, flat, offsets[ends]
 
     held, known = [], numbering()
     for batch in batches:
@@ -180,6 +184,13 @@ def encode(batches: Iterator[pa.RecordBatch], merges: Merges) -> Iterator[pa.Rec
         yield from put_together(held, known)
 
 
+def encode(batches: Iterator[pa.RecordBatch], merges: Merges) -> Iterator[pa.RecordBatch]:
+    """The token ids of each text."""
+    for ids, tokens, starts in by_distinct_words(batches, partial(replay, merges=merges)):
+        lists = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(tokens.astype(np.int32)))
+        yield pa.RecordBatch.from_pydict({"id": ids, "tokens": lists})
+
+
 def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col`` and the token ids of the whole text, ``tokens``, for every row of ``docs``.
 
