@@ -17,7 +17,7 @@ corpus counts of just its n-grams, in the same order. A frequent word costs one
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -30,6 +30,7 @@ from sparklift.llm.words import hashed_words, mix
 
 HELD_OUT, TRAINING, TUNING = 0, 1, 2
 START, END, PAIRING = np.uint64(0x5354415254), np.uint64(0x454E44), np.uint64(0xD1342543DE82EF95)
+TOKEN_MARK, KEPT_BITS = np.uint64(1 << 8), ~np.uint64(0xFF)
 LEVELS = 64  # context-frequency buckets: one for each power of two
 STEPS_PER_OCTAVE, UNSEEN = 4, 400  # estimates are rounded to a quarter octave while weights are learned
 ROUNDS = 100
@@ -38,8 +39,8 @@ ROUNDS = 100
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each token and then of each bigram, and where each text's tokens start.
 
-    A text's tokens are its words and one end. Token hashes are odd and bigram hashes even. The first
-    token's bigram has the start of the text as its other word.
+    A text's tokens are its words and one end. The first token's bigram has the start of the text as its
+    other word. Hashes keep 55 bits and a mark for single tokens; the last byte is zero.
     """
     words, at = hashed_words(texts)
     at = at + np.arange(len(at))
@@ -50,7 +51,7 @@ def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     before = np.append(START, tokens[:-1])
     before[at[:-1]] = START
     pairs = mix(before * PAIRING + tokens)
-    return np.concatenate([tokens | np.uint64(1), pairs & ~np.uint64(1)]), at
+    return np.concatenate([tokens | TOKEN_MARK, pairs & ~TOKEN_MARK]) & KEPT_BITS, at
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -58,26 +59,33 @@ def squeeze(values: np.ndarray) -> bytes:
     return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def unsqueeze(packed: bytes) -> np.ndarray:
+def unsqueeze(packed: bytes | pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
 
 
 def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each batch of texts, and one for the tuning texts among them."""
+    """One row for each batch of texts, and one for the tuning texts among them, as compressed Arrow streams."""
     for batch in batches:
         tuning = np.asarray(batch["fold"]) == TUNING
-        for part in (batch.filter(pa.array(~tuning)), batch.filter(pa.array(tuning))):
-            if len(part):
-                row = {name: pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part[name]) for name in part.schema.names}
-                yield pa.RecordBatch.from_pydict({"block": [uuid.uuid4().hex], "tuning": [part["fold"][0].as_py() == TUNING]} | row)
+        for is_tuning, chosen in ((False, ~tuning), (True, tuning)):
+            if chosen.any():
+                part, out = batch.filter(pa.array(chosen)), pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(part)
+                yield pa.RecordBatch.from_pydict({"block": [uuid.uuid4().hex], "tuning": [is_tuning], "texts": [out.getvalue().to_pybytes()]})
+
+
+def unpack(texts: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
 
 
 def count_blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """Each block's distinct n-grams and how often its training texts have them, by leading bits."""
     for batch in batches:
-        for block, fold, texts in zip(batch["block"], batch["fold"], batch["text"], strict=True):
-            ids, at = grams(texts.values)
-            learned = np.repeat(np.asarray(fold.values) != HELD_OUT, np.diff(at))
+        for block, tuning, texts in zip(batch["block"], batch["tuning"], batch["texts"], strict=True):
+            rows = unpack(texts)
+            ids, at = grams(rows["text"])
+            learned = np.repeat(np.asarray(rows["fold"]) != HELD_OUT, np.diff(at))
             ids, place = np.unique(ids, return_inverse=True)
             counts = np.bincount(place, np.tile(learned, 2), len(ids)).astype(np.uint64)
             edges = np.searchsorted(ids, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
@@ -86,42 +94,43 @@ def count_blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
                 {
                     "bucket": pa.array(range(1 << bits), pa.int32()),
                     "block": [block.as_py()] * len(parts),
-                    "tuning": [bool(fold.values[0].as_py() == TUNING)] * len(parts),
+                    "tuning": [tuning.as_py()] * len(parts),
                     "grams": [squeeze(np.diff(ids[part], prepend=np.uint64(0))) for part in parts],
                     "counts": [squeeze(counts[part]) for part in parts],
                 }
             )
 
 
-def add_up(bucket: pa.Table) -> pa.Table:
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer each block with the corpus counts of its n-grams, and how many of those are in tuning texts."""
-    parts = [np.cumsum(unsqueeze(x.as_py()), dtype=np.uint64) for x in bucket["grams"]]
-    counts = np.concatenate([unsqueeze(x.as_py()) for x in bucket["counts"]]).astype(np.float64)
-    ids, place = np.unique(np.concatenate(parts), return_inverse=True)
-    tuning = np.repeat(np.asarray(bucket["tuning"]), [len(x) for x in parts])
-    total = np.bincount(place, counts, len(ids)).astype(np.uint64)
-    tuned = np.bincount(place, counts * tuning, len(ids)).astype(np.uint64)
-    ends = np.cumsum([len(x) for x in parts])
-    places = np.split(place, ends[:-1])
-    is_word = (ids & np.uint64(1)).astype(bool)
-    first = np.arange(len(parts)) == 0  # the bucket's own totals stand in one of its rows
-    return pa.table(
-        {
-            "block": bucket["block"],
-            "bucket": bucket["bucket"],
-            "total": [squeeze(total[x]) for x in places],
-            "tuned": [squeeze(tuned[x]) if t else b"" for x, t in zip(places, np.asarray(bucket["tuning"]), strict=True)],
-            "vocabulary": np.where(first, np.count_nonzero(total[is_word]), 0),
-            "tokens": np.where(first, total[is_word].sum(), 0).astype(np.int64),
-            "tuning_tokens": np.where(first, tuned[is_word].sum(), 0).astype(np.int64),
-        }
-    )
+    for batch in batches:
+        for bucket, sent in zip(batch["bucket"], batch["sent"], strict=True):
+            parts = [np.cumsum(unsqueeze(x.as_buffer()), dtype=np.uint64) for x in sent.values.field("grams")]
+            counts = np.concatenate([unsqueeze(x.as_buffer()) for x in sent.values.field("counts")]).astype(np.float64)
+            is_tuning = np.asarray(sent.values.field("tuning"))
+            ids, place = np.unique(np.concatenate(parts), return_inverse=True)
+            total = np.bincount(place, counts, len(ids)).astype(np.uint64)
+            tuned = np.bincount(place, counts * np.repeat(is_tuning, [len(x) for x in parts]), len(ids)).astype(np.uint64)
+            places = np.split(place, np.cumsum([len(x) for x in parts])[:-1])
+            is_word = (ids & TOKEN_MARK) > 0
+            first = np.arange(len(parts)) == 0  # the bucket's own totals stand in one of its rows
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "block": sent.values.field("block"),
+                    "bucket": pa.array([bucket.as_py()] * len(parts), pa.int32()),
+                    "total": [squeeze(total[x]) for x in places],
+                    "tuned": [squeeze(tuned[x]) if t else b"" for x, t in zip(places, is_tuning, strict=True)],
+                    "vocabulary": np.where(first, np.count_nonzero(total[is_word]), 0),
+                    "tokens": np.where(first, total[is_word].sum(), 0).astype(np.int64),
+                    "tuning_tokens": np.where(first, tuned[is_word].sum(), 0).astype(np.int64),
+                }
+            )
 
 
-def looked_up(texts: pa.Array, answers: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def looked_up(texts: pa.Array, answers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token its own count, its bigram's and its context's, and where each text's tokens start."""
     ids, at = grams(texts)
-    counts = np.concatenate([unsqueeze(x) for x in answers])
+    counts = np.concatenate([unsqueeze(x.as_buffer()) for x in answers])
     word, pair = np.split(counts[np.unique(ids, return_inverse=True)[1]].astype(np.float64), 2)
     context = np.append(0, word[:-1])
     context[at[:-1]] = word[at[1:] - 1]  # as many texts start as end
@@ -147,9 +156,10 @@ def tuning_events(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa
         return steps
 
     for batch in batches:
-        for texts, answers in zip(batch["text"], batch["answers"], strict=True):
-            total = looked_up(texts.values, [x["total"].as_py() for x in answers])
-            tuned = looked_up(texts.values, [x["tuned"].as_py() for x in answers])
+        for texts, answers in zip(batch["texts"], batch["answers"], strict=True):
+            rows = unpack(texts)
+            total = looked_up(rows["text"], answers.values.field("total"))
+            tuned = looked_up(rows["text"], answers.values.field("tuned"))
             word, pair, context = (a - b for a, b in zip(total[:3], tuned[:3], strict=True))
             events = np.stack([level(context), rounded(share(pair, context)), rounded(share(word, tokens))])
             (levels, pairs, words), times = np.unique(events, axis=1, return_counts=True)
@@ -175,16 +185,17 @@ def learn_weights(events: list, vocabulary: int) -> np.ndarray:
 
 def score_blocks(batches: Iterator[pa.RecordBatch], tokens: int, vocabulary: int, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for ids, fold, texts, answers in zip(batch["id"], batch["fold"], batch["text"], batch["answers"], strict=True):
-            word, pair, context, at = looked_up(texts.values, [x["total"].as_py() for x in answers])
+        for texts, answers in zip(batch["texts"], batch["answers"], strict=True):
+            rows = unpack(texts)
+            word, pair, context, at = looked_up(rows["text"], answers.values.field("total"))
             a, b, c = weights[:, level(context)]
             mixed = np.where(context > 0, a, 0) * share(pair, context) + b * share(word, tokens) + c / (vocabulary + 1)
             mixed /= np.where(context > 0, 1, 1 - a)  # after an unseen word only two estimates exist
             base = (word + 0.1) / (tokens + 0.1 * (vocabulary + 1))
             yield pa.RecordBatch.from_pydict(
                 {
-                    "id": ids.values,
-                    "held_out": np.asarray(fold.values) == HELD_OUT,
+                    "id": rows["id"],
+                    "held_out": np.asarray(rows["fold"]) == HELD_OUT,
                     "n_tokens": np.diff(at),
                     "n_known": np.add.reduceat((word > 0).astype(np.int64), at[:-1]),
                     "base_score": np.add.reduceat(np.log10(base), at[:-1]),
@@ -205,31 +216,25 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     fold = F.when(held_out, HELD_OUT).when(tuned, TUNING).otherwise(TRAINING)
     rows = id_and_text(docs, id_col, text_col, fold=fold)
     id_type = rows.schema["id"].dataType.simpleString()
-    block = f"block string, tuning boolean, id array<{id_type}>, text array<string>, fold array<int>"
-    blocks = stored(rows.mapInArrow(pack_blocks, block), "text-blocks")
+    blocks = stored(rows.mapInArrow(pack_blocks, "block string, tuning boolean, texts binary"), "text-blocks")
 
     bits = max(1, (blocks.count() // 2).bit_length())
-    sent = blocks.select("block", "fold", "text").mapInArrow(
-        partial(count_blocks, bits=bits), "bucket int, block string, tuning boolean, grams binary, counts binary"
-    )
-    answers = stored(
-        sent.groupBy("bucket").applyInArrow(
-            _plain(add_up),
-            "block string, bucket int, total binary, tuned binary, vocabulary long, tokens long, tuning_tokens long",
-        ),
-        "ngram-counts",
-    )
+    part = "block string, tuning boolean, grams binary, counts binary"
+    sent = blocks.mapInArrow(partial(count_blocks, bits=bits), f"bucket int, {part}")
+    sent = sent.groupBy("bucket").agg(F.collect_list(F.struct("block", "tuning", "grams", "counts")).alias("sent"))
+    totals = "vocabulary long, tokens long, tuning_tokens long"
+    answers = stored(sent.mapInArrow(add_up, f"block string, bucket int, total binary, tuned binary, {totals}"), "ngram-counts")
     sums = answers.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("vocabulary", "tokens", "tuning_tokens"))).first()
     vocabulary, tokens, tuning_tokens = map(int, sums)
 
     by_block = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "total", "tuned"))).alias("answers"))
     met = blocks.join(by_block, "block")
-    events = met.where("tuning").select("text", "answers").mapInArrow(
+    events = met.where("tuning").select("texts", "answers").mapInArrow(
         partial(tuning_events, tokens=tokens - tuning_tokens), "level long, pair long, word long, times long"
     )
     weights = learn_weights(events.groupBy("level", "pair", "word").agg(F.sum("times")).collect(), vocabulary)
 
-    scores = met.select("id", "fold", "text", "answers").mapInArrow(
+    scores = met.select("texts", "answers").mapInArrow(
         partial(score_blocks, tokens=tokens, vocabulary=vocabulary, weights=weights),
         f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, score double",
     )
@@ -238,15 +243,6 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     )
 
 
-def _plain(function: Callable[[pa.Table], pa.Table]) -> Callable[[pa.Table], pa.Table]:
-    """``function`` with the one signature that ``applyInArrow`` recognises in any annotation style."""
-
-    def call(table):
-        return function(table)
-
-    return call
-
-
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log10 probability; a tenth of the documents, by checksum of the id, is held out."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
