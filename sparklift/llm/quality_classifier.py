@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparklift.llm.storage import id_and_text
+from sparklift.llm.storage import bounded_batches, id_and_text
 from sparklift.llm.words import CASED, WORDS_AND_MARKS, hashed_words, mix
 
 PLACES_BITS = 20
@@ -87,6 +87,12 @@ def score(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa
         yield pa.RecordBatch.from_pydict({**{name: batch[name] for name in batch.schema.names if name != "text"}, "score": chance(logit)})
 
 
+def keep_good(batches: Iterator[pa.RecordBatch], weights: np.ndarray, text_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        scored = next(score(iter([pa.RecordBatch.from_pydict({"text": batch[text_col]})]), weights))
+        yield batch.filter(pa.array(np.asarray(scored["score"]) >= THRESHOLD))
+
+
 def fit(labelled: DataFrame, id_col: str, text_col: str, label_col: str, sample: int = SAMPLE) -> np.ndarray:
     """Weights learned from up to ``sample`` labelled texts, picked by a hash of the id; the last is the intercept.
 
@@ -111,6 +117,11 @@ def score_quality(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id",
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int")).withColumnRenamed("id", id_col)
 
 
+def predicted_good(docs: DataFrame, weights: np.ndarray, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is predicted to be good."""
+    return bounded_batches(docs).mapInArrow(partial(keep_good, weights=weights, text_col=text_col), docs.schema)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """The texts of up to ``sample`` labelled documents; ids are picked first, so that few texts move."""
     chosen = labels.where("quality IS NOT NULL").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)

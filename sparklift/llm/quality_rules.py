@@ -74,17 +74,29 @@ STEPS = [
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
+def _judged(rows: DataFrame) -> DataFrame:
+    """``rows`` with the measurements of their ``text`` and the bits of the rules that it fails."""
+    for step in STEPS:
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
+    failed = [F.when(F.expr(rule), 1 << k).otherwise(0).cast("long") for k, rule in enumerate(RULES.values())]
+    return rows.withColumn("failed", sum(failed[1:], failed[0]))
+
+
 def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id_col``, the measurements of the whole text, and ``failed``, the bits of the rules that it fails.
 
     A null or empty text has no words, so it fails the least number of words. Repeated rows stand in the
     ledger each time. Other columns are ignored; an empty table gives an empty ledger.
     """
-    rows = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col].cast("string"), F.lit("")).alias("text"))
-    for step in STEPS:
-        rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
-    failed = [F.when(F.expr(rule), 1 << k).otherwise(0).cast("long") for k, rule in enumerate(RULES.values())]
-    return rows.select(F.col("id").alias(id_col), *MEASURES, sum(failed[1:], failed[0]).alias("failed"))
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    return _judged(docs.select(docs[id_col].alias("id"), text.alias("text"))).select(F.col("id").alias(id_col), *MEASURES, "failed")
+
+
+def passing(docs: DataFrame, policy: str, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text fails no rule of the policy."""
+    text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
+    rows = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"), text.alias("text"))
+    return _judged(rows).where(passes(policy)).select("row.*")
 
 
 def passes(policy: str) -> Column:
