@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklift.functions.columns import seal
+
 WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -75,11 +77,15 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_capitals", "n_lines", "n_du
 
 
 def _judged(rows: DataFrame) -> DataFrame:
-    """``rows`` with the measurements of their ``text`` and the bits of the rules that it fails."""
+    """``rows`` with the measurements of their ``text`` and the bits of the rules that it fails.
+
+    The result is sealed: a filter on it must not repeat the measurements element by element.
+    """
     for step in STEPS:
         rows = rows.withColumns({name: F.expr(sql) for name, sql in step.items()})
     failed = [F.when(F.expr(rule), 1 << k).otherwise(0).cast("long") for k, rule in enumerate(RULES.values())]
-    return rows.withColumn("failed", sum(failed[1:], failed[0]))
+    kept = [name for name in rows.columns if name in ("id", "row") or name in MEASURES]
+    return seal(rows.select(*kept, sum(failed[1:], failed[0]).alias("failed")))
 
 
 def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
