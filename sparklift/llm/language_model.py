@@ -178,8 +178,8 @@ def learn_weights(events: list, vocabulary: int) -> np.ndarray:
     for _ in range(ROUNDS):
         parts = weights[:, levels] * estimates
         parts *= times / parts.sum(axis=0)
-        weights = 1 + np.stack([np.bincount(levels, part, LEVELS) for part in parts])
-        weights /= weights.sum(axis=0)
+        counts = 1 + np.stack([np.bincount(levels, part, LEVELS) for part in parts])
+        weights = counts / counts.sum(axis=0)
     return weights
 
 
