@@ -13,7 +13,8 @@ BROADCAST_MAX_ROWS = 200_000
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """All stored times are UTC instants; zone-less text is read as UTC."""
+    """Read input alike in every session: zone-less times are UTC, and of a repeated JSON key the last counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
@@ -23,13 +24,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which every executor can
-    reach. Only when the session names none (a local session, as in tests) does sparklift create a
-    private temporary folder and register it as the checkpoint directory.
+    reach. Only a local session may name none (as in tests); sparklift then creates a private
+    temporary folder and registers it as the checkpoint directory.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="sparklift-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -134,6 +134,17 @@ def filter_computed(df, condition: Column):
     return fenced.where(condition & (F.col("_partition") >= F.lit(0))).drop("_partition")
 
 
+def parse_json(text) -> Column:
+    """JSON text as a VARIANT; NULL unless the whole text is one JSON value.
+
+    The built-in parser stops after the first value. Inside an array and before an end mark, anything
+    that follows the value either breaks the array or moves the mark.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    ends_there = (F.try_variant_get(wrapped, "$[1]", "string") == "end") & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(ends_there, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def seal(df):
     """The same rows and columns behind a barrier that filters added later do not cross.
 

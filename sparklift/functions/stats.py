@@ -109,7 +109,7 @@ def _upper_tail_large_df(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     phi = _normal_pdf(t)
     normal_tail = 0.5 * np.vectorize(math.erfc, otypes=[float])(t / math.sqrt(2.0))
     first = (t**3 + t) / (4.0 * df)
-    second = (5 * t**7 + 16 * t**5 + 3 * t**3 - 3 * t) / (96.0 * df**2)
+    second = (3 * t**7 - 7 * t**5 - 5 * t**3 - 3 * t) / (96.0 * df**2)
     return normal_tail + phi * (first + second)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import filter_computed, utc_date
 from ..sinks.keyed import KeyedEventTable
+from ..sinks.tables import replace_batch
 from ..sources.messages import canonical_json, canonicalize, decode_envelopes, raw_text
 from ..tables import CANONICAL_COLUMNS
 
@@ -68,14 +69,7 @@ def ingest_batch(messages: DataFrame, batch_id: str, table_path: str, dead_lette
     routed = route_messages(messages).persist()
     try:
         if dead_letter_path:
-            (
-                dead_letters(routed)
-                .withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(dead_letter_path)
-            )
+            replace_batch(dead_letters(routed), dead_letter_path, batch_id)
         message_table(table_path).merge_batch(stored_rows(routed), batch_id)
     finally:
         routed.unpersist()

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import fresh_path, use_utc
-from ..functions.columns import filter_computed, utc_date
+from ..functions.columns import filter_computed, parse_json, utc_date
 from ..operators import ingest
 from ..sinks.keyed import KeyedEventTable
-from ..sinks.tables import read_back, write_events
+from ..sinks.tables import content_tag, read_back, replace_batch, write_events
 from ..sources import api, csv_uploads, messages, orders
 from ..streaming.runner import batch_tag, run_until_caught_up, stream_source_path, table_stream
 from ..tables import CANONICAL_COLUMNS, read_table
@@ -39,15 +39,9 @@ def event_dead_letters_job(spark, tables_dir, dead_letter_path=None):
     """Every message that fails decoding, projection or validation, written to the side output
     (one folder per batch) and read back."""
     path = dead_letter_path or fresh_path(spark, "dead_letters")
-    routed = ingest.route_messages(_messages(spark, tables_dir))
-    (
-        ingest.dead_letters(routed)
-        .withColumn("batch_id", F.lit("batch-0"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    msgs = _messages(spark, tables_dir)
+    routed = ingest.route_messages(msgs)
+    replace_batch(ingest.dead_letters(routed), path, content_tag(msgs, "message_id", "publish_time"))
     return read_back(spark, path, ingest.DEAD_LETTER_COLUMNS)
 
 
@@ -94,14 +88,7 @@ def _latest_batch(df: DataFrame, batch_id: str, table_path: str, dead_letter_pat
     routed = ingest.route_messages(df).persist()
     try:
         if dead_letter_path:
-            (
-                ingest.dead_letters(routed)
-                .withColumn("batch_id", F.lit(batch_id))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
-                .parquet(dead_letter_path)
-            )
+            replace_batch(ingest.dead_letters(routed), dead_letter_path, batch_id)
         valid = filter_computed(routed, F.col("is_valid")).select(
             *CANONICAL_COLUMNS, utc_date("timestamp").alias("event_date")
         )
@@ -147,7 +134,7 @@ def push_routed(msgs: DataFrame) -> DataFrame:
     Projection is not filtered by the validity rule: empty and blank values are stored."""
     text = F.col("payload").cast("string")
     has_message = F.coalesce(
-        F.try_variant_get(F.try_parse_json(F.when(F.is_valid_utf8(text), text)), "$.message", "variant").isNotNull(),
+        F.try_variant_get(parse_json(F.when(F.is_valid_utf8(text), text)), "$.message", "variant").isNotNull(),
         F.lit(False),
     )
     push = filter_computed(msgs.withColumn("_push", has_message), F.col("_push")).drop("_push")
@@ -160,7 +147,7 @@ def push_routed(msgs: DataFrame) -> DataFrame:
         | F.col("timestamp").isNull()
         | F.col("event_type").isNull()
         | F.col("source_platform").isNull()
-        | (F.col("reason") == F.lit("bad revenue"))
+        | F.col("bad_revenue")
     )
     client_error = F.col("reason").isin(*DECODE_REASONS)
     outcome = F.when(client_error, F.lit("client error")).when(refused, F.lit("insert error")).otherwise(F.lit("stored"))
@@ -189,8 +176,11 @@ def push_table(path: str) -> KeyedEventTable:
     return KeyedEventTable(path=path, key="_push_key", order=PUSH_ORDER, keep="first")
 
 
-def push_event_ingest(msgs: DataFrame, table_path: str, batch_id: str = "push-0") -> DataFrame:
-    """Store pushed events once per non-empty event_id (first publish wins); returns responses."""
+def push_event_ingest(msgs: DataFrame, table_path: str, batch_id: str | None = None) -> DataFrame:
+    """Store pushed events once per non-empty event_id (first publish wins); returns responses.
+
+    A batch is named by its messages unless it comes with a name; storing it again adds nothing.
+    """
     routed = push_routed(msgs).persist()
     rows = filter_computed(routed, F.col("outcome") == "stored").select(
         *CANONICAL_COLUMNS,
@@ -199,7 +189,7 @@ def push_event_ingest(msgs: DataFrame, table_path: str, batch_id: str = "push-0"
         F.col("publish_time").alias("_publish_time"),
         F.col("message_id").alias("_message_id"),
     )
-    push_table(table_path).merge_batch(rows, batch_id)
+    push_table(table_path).merge_batch(rows, batch_id or content_tag(msgs, "message_id", "publish_time"))
     return push_responses(routed)
 
 
@@ -213,26 +203,23 @@ def push_event_ingest_job(spark, tables_dir, table_path=None):
 # ---- idempotent merge -----------------------------------------------------------------------
 
 
-def idempotent_append(existing_ids: DataFrame, batch: DataFrame, table_path: str, batch_id: str = "merge-0") -> DataFrame:
+def idempotent_append(existing_ids: DataFrame, batch: DataFrame, table_path: str, batch_id: str | None = None) -> DataFrame:
     """Append the batch rows whose key is not stored yet, one per key (first publish wins); rows
-    without a key are always appended. ``existing_ids`` holds the stored keys (column ``key``).
-    Existing rows never change; the appended rows are written into this batch's own partitions,
-    so running the same batch again replaces them instead of adding more."""
+    without a key are always appended. ``existing_ids`` holds keys stored elsewhere (column ``key``); the
+    keys that earlier batches appended here count too. Existing rows never change. A batch is
+    named by its messages unless it comes with a name, and running it again replaces its own rows."""
+    batch_id = batch_id or content_tag(batch, *ingest.ARRIVAL_ORDER)
     keyed = batch.where(F.col("ingest_key").isNotNull())
     keyless = batch.where(F.col("ingest_key").isNull())
     first = keyed.groupBy("ingest_key").agg(
         F.min(F.struct(*ingest.ARRIVAL_ORDER, *[c for c in batch.columns if c not in ingest.ARRIVAL_ORDER + ["ingest_key"]])).alias("_r")
     ).select("ingest_key", "_r.*").select(*batch.columns)
-    stored = existing_ids.select(F.col("key").alias("ingest_key")).distinct()
-    fresh = first.join(stored, "ingest_key", "left_anti")
-    out = fresh.unionByName(keyless).withColumn("batch_id", F.lit(batch_id))
-    (
-        out.repartition("event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "batch_id")
-        .parquet(table_path)
-    )
+    stored = existing_ids.select(F.col("key").alias("ingest_key"))
+    appended = ingest.message_table(table_path).stored_keys(batch.sparkSession, exclude_batch=batch_id)
+    if appended is not None:
+        stored = stored.unionByName(appended)
+    fresh = first.join(stored.distinct(), "ingest_key", "left_anti")
+    replace_batch(fresh.unionByName(keyless), table_path, batch_id, "event_date")
     written = batch.sparkSession.read.parquet(table_path).where(F.col("batch_id") == F.lit(batch_id))
     return written.select(*batch.columns)
 
@@ -281,37 +268,18 @@ def csv_header_audit_job(spark, tables_dir):
     return csv_uploads.audit_headers(read_table(spark, tables_dir, "csv_uploads"))
 
 
-def load_csv_uploads(uploads: DataFrame, root: str, batch_id: str = "load-0") -> None:
+def load_csv_uploads(uploads: DataFrame, root: str, batch_id: str | None = None) -> None:
     """Load a set of uploads: rejected files reported, invalid rows dead-lettered, loaded rows
-    written into this batch's partitions of the day-partitioned table (replaced on a replay)."""
+    written into this batch's partitions of the day-partitioned table. A batch is named by its files
+    unless it comes with a name; loading it again replaces its own rows and no others."""
+    batch_id = batch_id or content_tag(uploads, "object_path", "uploaded_at", "content")
     audit = csv_uploads.audit_headers(uploads)
-    (
-        audit.where(~F.col("ok"))
-        .withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{root}/rejected_files")
-    )
+    replace_batch(audit.where(~F.col("ok")), f"{root}/rejected_files", batch_id)
     typed = csv_uploads.coerce_fields(csv_uploads.parse_uploads(uploads)).persist()
     try:
         good, bad = csv_uploads.split_loaded(typed)
-        (
-            bad.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{root}/dead_letters")
-        )
-        (
-            good.withColumn("event_date", utc_date("timestamp"))
-            .withColumn("batch_id", F.lit(batch_id))
-            .repartition("event_date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "batch_id")
-            .parquet(f"{root}/events")
-        )
+        replace_batch(bad, f"{root}/dead_letters", batch_id)
+        replace_batch(good.withColumn("event_date", utc_date("timestamp")), f"{root}/events", batch_id, "event_date")
     finally:
         typed.unpersist()
 
@@ -359,18 +327,8 @@ def shop_order_sync(spark, pages: DataFrame, cursors: DataFrame, root: str) -> D
     twice; a rerun after the save finds no new orders.
     """
     events, advanced = orders.sync_orders(pages, cursors)
-    run_tag = cursors.select(
-        F.sha2(F.to_json(F.sort_array(F.collect_list(F.struct("shop_domain", "since_id")))), 256).alias("tag")
-    ).first()["tag"]
-    (
-        events.withColumn("event_date", utc_date("timestamp"))
-        .withColumn("batch_id", F.lit(run_tag[:16]))
-        .repartition("event_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date", "batch_id")
-        .parquet(f"{root}/events")
-    )
+    run_tag = content_tag(cursors, "shop_domain", "since_id")
+    replace_batch(events.withColumn("event_date", utc_date("timestamp")), f"{root}/events", run_tag, "event_date")
     advanced.write.mode("overwrite").parquet(f"{root}/cursors")
     return advanced
 

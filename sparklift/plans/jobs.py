@@ -12,6 +12,7 @@ from ..config import cut_lineage, fresh_path, use_utc
 from ..functions.columns import to_utc_timestamp_literal
 from ..operators import did, requests
 from ..sinks.keyed import KeyedEventTable
+from ..sinks.tables import content_tag, replace_batch
 from ..streaming.runner import batch_tag, run_until_caught_up, stream_source_path, table_stream
 from ..tables import MODEL_INPUT_COLUMNS, read_table
 from .estimation import events_table
@@ -23,26 +24,14 @@ def _now_literal(run_time) -> F.Column:
     return to_utc_timestamp_literal(run_time)
 
 
-def record_answers(answers: DataFrame, root: str, run_time, batch_id: str = "batch-0") -> None:
+def record_answers(answers: DataFrame, root: str, run_time, batch_id: str | None = None) -> None:
     """Append the status log and the stamped results of answered requests. Both go into this
-    batch's own partitions, so rerunning the batch replaces them."""
+    batch's own partitions, so rerunning the batch replaces them. A batch is named by its requests
+    unless it comes with a name."""
     now = _now_literal(run_time)
-    (
-        requests.status_log(answers, now)
-        .withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(f"{root}/status_log")
-    )
-    (
-        requests.stamped_results(answers, now)
-        .withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("analysis_date", "batch_id")
-        .parquet(f"{root}/results")
-    )
+    batch_id = batch_id or content_tag(answers, "message_id", "publish_time")
+    replace_batch(requests.status_log(answers, now), f"{root}/status_log", batch_id)
+    replace_batch(requests.stamped_results(answers, now), f"{root}/results", batch_id, "analysis_date")
 
 
 def analysis_job_run(events: DataFrame, job_requests: DataFrame, root: str, run_time=None) -> DataFrame:

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from .tables import replace_batch
+
 BATCH_COL = "batch_id"
 DATE_COL = "event_date"
 
@@ -79,14 +81,7 @@ class KeyedEventTable:
                 .where(F.col("_stored_rank").isNull() | beats)
                 .drop("_stored_rank")
             )
-        out = best.unionByName(keyless).withColumn(BATCH_COL, F.lit(batch_id))
-        (
-            out.repartition(self.partition_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_col, BATCH_COL)
-            .parquet(self.path)
-        )
+        replace_batch(best.unionByName(keyless), self.path, batch_id, self.partition_col)
 
     def stored_keys(self, spark: SparkSession, exclude_batch: str | None = None) -> DataFrame | None:
         """The distinct keys stored so far, optionally leaving out one batch's rows."""

@@ -13,6 +13,29 @@ from ..functions.columns import utc_date
 from ..tables import CANONICAL_COLUMNS
 
 
+def content_tag(rows: DataFrame, *columns: str) -> str:
+    """A name for a batch that depends on its rows alone: another batch gets another name, and a replay,
+    in any order and from any files, gets the same."""
+    row = rows.select(F.xxhash64(*columns).alias("h")).agg(F.count("*"), F.coalesce(F.sum(F.col("h").cast("decimal(38,0)")), F.lit(0))).first()
+    return f"{row[0]}-{int(row[1]) % (1 << 64):016x}"
+
+
+def replace_batch(rows: DataFrame, path: str, batch_id: str, partition_col: str | None = None) -> None:
+    """Write a batch into partitions of its own, replacing what an earlier run of the same batch wrote.
+
+    A large partition is split over several tasks and files, small ones share a task.
+    """
+    columns = [partition_col, "batch_id"] if partition_col else ["batch_id"]
+    (
+        rows.withColumn("batch_id", F.lit(batch_id))
+        .hint("rebalance", *columns)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*columns)
+        .parquet(path)
+    )
+
+
 def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn("event_date", utc_date("timestamp"))
 
@@ -26,7 +49,7 @@ def write_events(events: DataFrame, path: str, extra_columns: tuple[str, ...] =
     cols = CANONICAL_COLUMNS + list(extra_columns)
     out = with_event_date(events.select(*cols))
     (
-        out.repartition("event_date")
+        out.hint("rebalance", "event_date")
         .sortWithinPartitions("event_date", "event_type", "user_anonymous_id")
         .write.mode("append")
         .partitionBy("event_date")
@@ -37,7 +60,7 @@ def write_events(events: DataFrame, path: str, extra_columns: tuple[str, ...] =
 def replace_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Write ``df`` partitioned by ``partition_col``, replacing only the partitions it holds."""
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -56,7 +79,7 @@ def land_raw_payloads(payloads: DataFrame, path: str) -> None:
     Payloads are written byte for byte; nothing is parsed or rewritten."""
     (
         payloads.select(F.date_format("batch_ts", "yyyy-MM-dd'T'HH-mm-ss'Z'").alias("batch"), "payload")
-        .repartition("batch")
+        .hint("rebalance", "batch")
         .write.mode("append")
         .partitionBy("batch")
         .text(path)

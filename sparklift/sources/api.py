@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import filter_computed, float_text_to_double, has_text, seal
+from ..functions.columns import filter_computed, float_text_to_double, has_text, parse_json, seal
 from ..tables import CANONICAL_COLUMNS
 
 _NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
@@ -62,7 +62,7 @@ def event_passes(e: Column) -> Column:
 def check_batches(batches: DataFrame) -> DataFrame:
     """Per request: ``accepted`` (every event passes; ``[]`` is accepted) and ``events``, the
     parsed array of events, NULL when the body is not a JSON array."""
-    parsed = batches.select("*", F.try_parse_json("body").alias("_v"))
+    parsed = batches.select("*", parse_json(F.col("body")).alias("_v"))
     arr = F.when(F.startswith(_type(F.col("_v")), F.lit("ARRAY")), F.try_variant_get("_v", "$", "array<variant>"))
     staged = parsed.select("*", arr.alias("events"))
     return seal(
@@ -125,7 +125,7 @@ def as_topic_messages(published: DataFrame) -> DataFrame:
         ]
     )
     return published.select(
-        F.concat_ws(":", F.col("request_id"), F.lpad(F.col("position").cast("string"), 6, "0")).alias("message_id"),
+        F.concat_ws(":", F.col("request_id"), F.lpad(F.col("position").cast("string"), 10, "0")).alias("message_id"),
         F.col("received_at").alias("publish_time"),
         attrs.alias("attributes"),
         F.encode(F.col("payload"), "UTF-8").alias("payload"),

@@ -13,14 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import filter_computed, float_text_to_double, parse_event_time, seal
+from ..functions.columns import filter_computed, float_text_to_double, parse_event_time, parse_json, seal
 from ..tables import CANONICAL_COLUMNS
 
 # One CSV record: quoted fields (with doubled quotes and newlines inside) or any other characters
 # up to an unquoted line break.
-RECORD_PATTERN = r'((?:"(?:[^"]|"")*+"|[^"\r\n])++)'
-# A comma outside quotes: an even number of quotes follows it up to the end of the record.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)++)'
+# One field after its comma. Every part is possessive: fields are read once from left to right, in
+# constant stack space however many quotes they hold.
+FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+"|[^,"]++|")*+)'
 
 
 def _records(content: Column) -> Column:
@@ -36,7 +37,7 @@ def _unquote(field: Column) -> Column:
 
 def _fields(record: Column) -> Column:
     """A record's fields as an array of strings."""
-    return F.transform(F.split(record, FIELD_SEPARATOR, -1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), F.lit(1)), _unquote)
 
 
 def _header_names(content: Column) -> Column:
@@ -86,7 +87,7 @@ def coerce_fields(rows: DataFrame) -> DataFrame:
             "timestamp": parse_event_time("timestamp"),
             "revenue_usd": float_text_to_double("revenue_usd"),
             "properties": F.when(props.isNull(), props)
-            .when(F.try_parse_json(props).isNull(), F.lit("{}"))
+            .when(parse_json(props).isNull(), F.lit("{}"))
             .otherwise(props),
         }
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import decimal_text_to_double, filter_computed, is_present, parse_event_time, seal
+from ..functions.columns import decimal_text_to_double, filter_computed, is_present, parse_event_time, parse_json, seal
 from ..tables import CANONICAL_COLUMNS
 
 # Standard base64: groups of four from the standard alphabet, '=' padding only at the end.
@@ -69,7 +69,7 @@ def decode_envelopes(
         text.alias("_text"),
         F.is_valid_utf8(text).alias("_utf8"),
     )
-    s2 = s1.select("*", F.when(F.col("_utf8"), F.try_parse_json("_text")).alias("_v"))
+    s2 = s1.select("*", F.when(F.col("_utf8"), parse_json(F.col("_text"))).alias("_v"))
     v = F.col("_v")
     s3 = s2.select(
         "*",
@@ -150,7 +150,8 @@ def canonicalize(decoded: DataFrame, keep: list[str] | None = None, include_reje
     JSON text of any non-null value.
 
     With ``include_rejected`` every decoded row is kept: rows the decoder rejected keep its reason
-    and NULL columns, so one pass yields both the valid events and the dead letters.
+    and NULL columns, so one pass yields both the valid events and the dead letters. ``bad_revenue`` then
+    tells of an unparseable revenue whatever the first reason is.
     """
     keep = list(keep) if keep is not None else ["message_id"]
     if include_rejected:
@@ -158,7 +159,7 @@ def canonicalize(decoded: DataFrame, keep: list[str] | None = None, include_reje
         keep = keep + ["_decode_reason"]
     else:
         source = filter_computed(decoded, F.col("event_json").isNotNull())
-    parsed = F.try_parse_json("event_json")
+    parsed = parse_json(F.col("event_json"))
     if "_event_variant" in decoded.columns:
         parsed = F.coalesce(F.col("_event_variant"), parsed)
     s1 = source.select(
@@ -206,6 +207,7 @@ def canonicalize(decoded: DataFrame, keep: list[str] | None = None, include_reje
         revenue.alias("revenue_usd"),
         "properties",
     )
+    bad_revenue = ~F.col("_rev_null") & F.col("revenue_usd").isNull()
     missing = ~(
         is_present("event_id") & is_present("_ts_text") & is_present("event_type") & is_present("source_platform")
     )
@@ -213,7 +215,7 @@ def canonicalize(decoded: DataFrame, keep: list[str] | None = None, include_reje
         F.when(~F.col("_obj"), F.lit("malformed json"))
         .when(missing, F.lit("missing field"))
         .when(F.col("timestamp").isNull(), F.lit("bad timestamp"))
-        .when(~F.col("_rev_null") & F.col("revenue_usd").isNull(), F.lit("bad revenue"))
+        .when(bad_revenue, F.lit("bad revenue"))
     )
     if include_rejected:
         reason = F.coalesce(F.col("_decode_reason"), reason)
@@ -225,6 +227,7 @@ def canonicalize(decoded: DataFrame, keep: list[str] | None = None, include_reje
             *[F.when(obj, F.col(c)).alias(c) for c in CANONICAL_COLUMNS],
             F.col("reason").isNull().alias("is_valid"),
             "reason",
+            *([F.coalesce(obj & bad_revenue, F.lit(False)).alias("bad_revenue")] if include_rejected else []),
         )
     )
 
