@@ -10,7 +10,7 @@ Every public function takes and returns Spark DataFrames; nothing pulls event da
 Packages:
     functions  column expressions shared by the jobs (time parsing, statistics, hashing)
     sources    readers that turn raw inputs into canonical events
-    operators  transformations: cohorts, estimators, attribution, sessions, reports, run state
+    operators  transformations: cohorts, estimators, channel credit, sessions, reports, run state
     sinks      writers for the event table, dead letters, results and summaries
     streaming  Structured Streaming versions of ingestion, metrics, run state and lift
     plans      the named jobs, each a function of (spark, tables_dir)

@@ -1,4 +1,4 @@
-"""Multi-touch attribution of conversions to marketing channels.
+"""Multi-touch credit of conversions to marketing channels.
 
 A conversion's touches are the same user's events on one of the marketing channels within the
 lookback window before it (both ends inclusive; the conversion itself is a touch when its channel
@@ -177,34 +177,38 @@ def conversion_windows(
 
     touches = base.where(F.col("marketing_channel").isin(*channels)).select(
         "user", "t", "event_id", F.col("marketing_channel").alias("channel"), bucket_of(F.col("t")).alias("b"),
-        F.lit("touch").alias("kind"), F.lit(None).cast("long").alias("cid"), F.lit(None).cast("double").alias("revenue"),
+        F.lit("touch").alias("kind"), F.lit(None).cast("double").alias("revenue"),
     )
     conversions = base.where(F.col("event_type") == F.lit(conversion_event)).select(
-        "user", "t", F.monotonically_increasing_id().alias("cid"), revenue_value("revenue_usd").alias("revenue")
+        "user", "t", revenue_value("revenue_usd").alias("revenue")
     )
     conv_rows = conversions.select(
         "user", "t", F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("channel"),
-        bucket_of(F.col("t")).alias("b"), F.lit("conversion").alias("kind"), "cid", "revenue",
+        bucket_of(F.col("t")).alias("b"), F.lit("conversion").alias("kind"), "revenue",
     )
-    probes = conversions.select(
+    # Conversions of a user at one instant have the same touches, so they share a probe.
+    probes = conversions.select("user", "t").distinct().select(
         "user", (F.col("t") - F.lit(span)).alias("t"), F.lit(None).cast("string").alias("event_id"),
         F.lit(None).cast("string").alias("channel"), bucket_of(F.col("t") - F.lit(span)).alias("b"),
-        F.lit("probe").alias("kind"), "cid", F.lit(None).cast("double").alias("revenue"),
+        F.lit("probe").alias("kind"), F.lit(None).cast("double").alias("revenue"),
     )
     rows = touches.unionByName(conv_rows).unionByName(probes)
     touch = F.col("kind") == F.lit("touch")
     bucket_weight = F.pow(F.lit(2.0), (F.col("t") - F.col("b") * F.lit(bucket_micros)) / F.lit(half_life))
     ordered = Window.partitionBy("user", "b").orderBy("t")
     prefix = _touch_aggs(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow), touch, channels, bucket_weight)
-    suffix = _touch_aggs(ordered.rangeBetween(Window.currentRow, Window.unboundedFollowing), touch, channels, bucket_weight)
+    # The touches from a probe to the end of its hour, read backwards: a frame that grows is updated at
+    # each row, while one that shrinks would be computed anew.
+    backwards = Window.partitionBy("user", "b").orderBy(F.desc("t"))
+    suffix = _touch_aggs(backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow), touch, channels, bucket_weight)
     names = list(prefix)
     edged = rows.select(
-        "user", "t", "b", "kind", "cid", "revenue",
+        "user", "t", "b", "kind", "revenue",
         *[prefix[n].alias(f"r_{n}") for n in names],
         *[suffix[n].alias(f"l_{n}") for n in names],
     )
-    right = edged.where(F.col("kind") == "conversion").select("user", "t", "b", "cid", "revenue", *[F.col(f"r_{n}") for n in names])
-    left = edged.where(F.col("kind") == "probe").select("cid", *[F.col(f"l_{n}") for n in names])
+    right = edged.where(F.col("kind") == "conversion").select("user", "t", "b", "revenue", *[F.col(f"r_{n}") for n in names])
+    left = edged.where(F.col("kind") == "probe").select("user", (F.col("t") + span).alias("t"), *[F.col(f"l_{n}") for n in names])
 
     # Whole hours between the two edges, from one summary row per user-hour.
     epoch = F.floor(F.col("b") / F.lit(per_window))
@@ -234,7 +238,7 @@ def conversion_windows(
         *[F.sum(f"e1_{ch}").over(inner).alias(f"i_e1_{ch}") for ch in channels],
     ).where(F.col("_target")).drop("_target")
 
-    joined = right.join(left, "cid").join(interior, ["user", "b"], "left")
+    joined = right.join(left, ["user", "t"]).join(interior, ["user", "b"], "left")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0))

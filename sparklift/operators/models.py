@@ -167,7 +167,7 @@ def apply_connector(raw: DataFrame, connector: Connector, cursors: DataFrame) ->
     return events, advanced
 
 
-# ---- Shapley attribution -----------------------------------------------------------------
+# ---- Shapley credit -----------------------------------------------------------------
 
 
 def shapley_channel_credit(events: DataFrame, channels: Sequence[str], conversion_event: str = "conversion") -> DataFrame:

@@ -1,9 +1,9 @@
-"""Named attribution jobs: conversions credited to marketing channels within a lookback window.
+"""Named channel-credit jobs: conversions credited to marketing channels within a lookback window.
 Each is a function of ``(spark, tables_dir)``."""
 
 from __future__ import annotations
 
-from ..operators import attribution as A
+from ..operators import channel_credit as A
 from .estimation import events_table
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import fresh_path, use_utc
+from ..config import cut_lineage, fresh_path, path_exists, use_utc
 from ..functions.columns import filter_computed, parse_json, utc_date
 from ..operators import ingest
 from ..sinks.keyed import KeyedEventTable
@@ -329,16 +329,31 @@ def shop_order_sync(spark, pages: DataFrame, cursors: DataFrame, root: str) -> D
     events, advanced = orders.sync_orders(pages, cursors)
     run_tag = content_tag(cursors, "shop_domain", "since_id")
     replace_batch(events.withColumn("event_date", utc_date("timestamp")), f"{root}/events", run_tag, "event_date")
-    advanced.write.mode("overwrite").parquet(f"{root}/cursors")
+    replace_batch(advanced, f"{root}/cursors", run_tag)
     return advanced
 
 
+def saved_cursors(spark, root: str, initial: DataFrame) -> DataFrame:
+    """Each shop's cursor as the last run under ``root`` saved it, or as in ``initial`` before any run.
+
+    Every run saves its cursors beside the earlier ones; a cursor only moves forward, so the greatest counts.
+    """
+    columns = ["shop_domain", "connector", "since_id"]
+    cursors = initial.select(*columns)
+    if path_exists(spark, f"{root}/cursors"):
+        cursors = cursors.unionByName(spark.read.parquet(f"{root}/cursors").select(*columns))
+    return cut_lineage(cursors.groupBy("shop_domain").agg(F.min("connector").alias("connector"), F.max("since_id").alias("since_id")))
+
+
 def shop_order_sync_job(spark, tables_dir, work_dir=None):
-    """Shop order pages after each shop's saved cursor turned into purchase events."""
+    """Shop order pages after each shop's saved cursor turned into purchase events.
+
+    A later run with the same ``work_dir`` resumes from the cursors that this one saves.
+    """
     use_utc(spark)
     root = work_dir or fresh_path(spark, "shop_sync")
     pages = read_table(spark, tables_dir, "order_pages")
-    cursors = read_table(spark, tables_dir, "connector_state")
+    cursors = saved_cursors(spark, root, read_table(spark, tables_dir, "connector_state"))
     shop_order_sync(spark, pages, cursors, root)
     return spark.read.parquet(f"{root}/events").select(*SHOP_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""Named jobs for the wider model family: registered models and connectors, Shapley attribution,
+"""Named jobs for the wider model family: registered models and connectors, Shapley credit,
 hierarchical pooling, propensity matching, double machine learning, synthetic control and media
 mix. Each is a function of ``(spark, tables_dir)``."""
 
@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from ..config import fresh_path, use_utc
 from ..functions.columns import utc_date
 from ..operators import did, models
-from ..operators.attribution import TOUCH_CHANNELS
+from ..operators.channel_credit import TOUCH_CHANNELS
+from ..sinks.tables import content_tag, replace_batch
 from ..sources import orders
 from ..tables import read_table
 from .estimation import DEFAULT_SPLIT, events_table
+from .ingestion import saved_cursors
 
 
 def apply_model_job(spark, tables_dir, model_name="mean_lift", params=None, client_id="cli-local", results_path=None):
@@ -38,15 +40,23 @@ def order_connector() -> models.Connector:
     return models.Connector("shop_orders", transform, cursor_col="order_id", source_col="shop_domain")
 
 
-def apply_connector_job(spark, tables_dir):
-    """A user's raw-record mapping run behind the saved cursors and conformed to the event schema."""
+def apply_connector_job(spark, tables_dir, work_dir=None):
+    """A user's raw-record mapping run behind the saved cursors and conformed to the event schema.
+
+    The events and the advanced cursors are stored, so a later run with the same ``work_dir`` adds only
+    records that are new since. Returns the events stored so far.
+    """
     use_utc(spark)
+    root = work_dir or fresh_path(spark, "connector_events")
     flat = orders.flatten_orders(read_table(spark, tables_dir, "order_pages")).withColumn(
         "order_id", F.try_variant_get("order", "$.id", "bigint")
     )
-    cursors = read_table(spark, tables_dir, "connector_state").select("shop_domain", "since_id")
-    events, _ = models.apply_connector(flat, order_connector(), cursors)
-    return events.withColumn("event_date", utc_date("timestamp"))
+    cursors = saved_cursors(spark, root, read_table(spark, tables_dir, "connector_state"))
+    tag = content_tag(cursors, "shop_domain", "since_id")
+    events, advanced = models.apply_connector(flat, order_connector(), cursors.select("shop_domain", "since_id"))
+    replace_batch(events.withColumn("event_date", utc_date("timestamp")), f"{root}/events", tag, "event_date")
+    replace_batch(advanced.withColumn("connector", F.lit("shop_orders")), f"{root}/cursors", tag)
+    return spark.read.parquet(f"{root}/events").select(*events.columns, "event_date")
 
 
 def shapley_channel_credit_job(spark, tables_dir):

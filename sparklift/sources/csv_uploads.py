@@ -19,9 +19,9 @@ from ..tables import CANONICAL_COLUMNS
 # One CSV record: quoted fields (with doubled quotes and newlines inside) or any other characters
 # up to an unquoted line break.
 RECORD_PATTERN = r'((?:"(?:[^"]++|"")*+"|[^"\r\n]++)++)'
-# One field after its comma. Every part is possessive: fields are read once from left to right, in
-# constant stack space however many quotes they hold.
-FIELD_PATTERN = r',((?:"(?:[^"]++|"")*+"|[^,"]++|")*+)'
+# One field after its comma; quotes count where they open the field. The parts are possessive, so fields are
+# read once from left to right, in constant stack space however many quotes they hold.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"[^,]*+|[^,]*+)'
 
 
 def _records(content: Column) -> Column:

@@ -1,9 +1,9 @@
-"""Attribution jobs against a brute-force join of every conversion with its touches."""
+"""Channel-credit jobs against a brute-force join of every conversion with its touches."""
 
 import pytest
 from oracle import assert_matches
 
-from sparklift.plans import attribution as P
+from sparklift.plans import channel_credit as P
 
 CASES = [
     ("first_touch", P.first_touch_channel_credit_job, P.FIRST_TOUCH_SQL),
@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_attribution_matches_brute_force(spark, request, which, name, job, sql):
+def test_credit_matches_brute_force(spark, request, which, name, job, sql):
     tables_dir = request.getfixturevalue(which)
     assert_matches(job(spark, tables_dir), tables_dir, sql, tol=1e-7)
 
