@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..config import path_exists
 from ..functions.columns import col_, revenue_value, to_utc_timestamp_literal
 from ..functions.stats import t_quantile, t_two_sided_p
 
@@ -375,7 +376,7 @@ def read_prepared(spark, table_path: str | None, fallback_csv: str | None = None
             frames.append(spark.read.parquet(table_path).select("campaign_id", "conversions", "is_treatment", "is_post"))
         except AnalysisException:
             pass
-    if fallback_csv:
+    if fallback_csv and path_exists(spark, fallback_csv):
         frames.append(spark.read.schema(schema).option("header", True).csv(fallback_csv))
     for frame in frames:
         if not frame.isEmpty():

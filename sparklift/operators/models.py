@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..config import broadcast_if_small
+from ..config import broadcast_if_small, cut_lineage
 from ..functions.columns import revenue_value, to_utc_timestamp_literal, utc_date
 from . import did
 from .lift import mean_lift
@@ -254,7 +254,9 @@ def hierarchical_lift(estimates: DataFrame, z: float = 1.959964) -> DataFrame:
         post_sd = F.sqrt(F.lit(1.0) / precision)
         shrink = se2 / (se2 + F.lit(tau2))
     else:
-        post_mean, post_sd, shrink = prior_mean, F.lit(0.0), F.lit(1.0)
+        # No spread between campaigns: all share the pooled mean, known as well as all of them together tell.
+        pooled_sd = s["sw"] ** -0.5 if s is not None and s["k"] else None
+        post_mean, post_sd, shrink = prior_mean, F.lit(pooled_sd).cast("double"), F.lit(1.0)
     ok = F.col("effect_size").isNotNull() & (F.col("standard_error") > 0)
     return estimates.select(
         "campaign_id",
@@ -294,8 +296,8 @@ def user_units(events: DataFrame, split, treatment_channel: str = "paid_search",
             F.count_if(pre).cast("double").alias("pre_events"),
             F.count_if(pre & conv).cast("double").alias("pre_conversions"),
             F.sum(F.when(pre, revenue_value("revenue_usd")).otherwise(0.0)).alias("pre_revenue"),
-            F.count_distinct("source_platform").cast("double").alias("platforms"),
-            F.count_if(F.col("user_id").isNotNull()).cast("double").alias("identified_events"),
+            F.count_distinct(F.when(pre, F.col("source_platform"))).cast("double").alias("platforms"),
+            F.count_if(pre & F.col("user_id").isNotNull()).cast("double").alias("identified_events"),
         )
     )
 
@@ -430,59 +432,60 @@ def _simplex_weights(x: np.ndarray, y: np.ndarray, iters: int = 2000) -> np.ndar
     return w
 
 
+DONOR_POOLS = 64
+
+
 def synthetic_control(events: DataFrame, split, conversion_event: str = "conversion") -> DataFrame:
     """Each campaign's daily conversions compared with a weighted mix of the other campaigns
-    fitted on the days before the split; lift is the mean post-split gap per day. The panel spans
-    the days between the 1st and 99th percentile of event dates, so a few clock-skewed events do
-    not stretch it over decades.
-
-    Events are first reduced to a campaign-by-day panel, whose size is set by campaigns and days,
-    not events. Each campaign is then fitted in its own ``applyInPandas`` group holding the whole
-    panel (campaigns times days rows, never events), so the method's all-donors comparison costs
-    campaigns squared times days.
+    fitted on the days before the split; lift is the mean post-split gap per day.
+
+    Every campaign belongs to one of 64 donor pools by a hash of its id, and the mix is made from the
+    pools' daily averages, without the campaign itself in its own pool. So all campaigns serve as
+    donors, while a fit reads at most 64 series and the work grows with campaigns, not with their
+    square. The panel has a row for every day on which any campaign has events. ``weights`` holds the
+    weight of every pool, and ``donors`` the number of campaigns in them.
     """
     s_day = utc_date(to_utc_timestamp_literal(split))
-    daily = (
+    daily = cut_lineage(
         events.where(F.col("campaign_id").isNotNull())
         .groupBy("campaign_id", utc_date("timestamp").alias("day"))
         .agg(F.count_if(F.col("event_type") == F.lit(conversion_event)).cast("double").alias("rate"))
+        .withColumn("pool", F.pmod(F.xxhash64("campaign_id"), F.lit(DONOR_POOLS)).cast("int"))
     )
-    names = sorted(r[0] for r in daily.select("campaign_id").distinct().collect())
-    # A dense campaign-by-day panel over the main activity span: days without events count 0.
-    span = daily.agg(F.percentile_approx(F.unix_date("day"), [0.01, 0.99], 1000).alias("q")).first()["q"]
-    days = daily.sparkSession.range(span[0], span[1] + 1).select(F.date_from_unix_date(F.col("id").cast("int")).alias("day"))
-    grid = days.withColumn("campaign_id", F.explode(F.array(*[F.lit(c) for c in names])))
-    panel = grid.join(daily, ["campaign_id", "day"], "left").na.fill(0.0, ["rate"]).withColumn("post", F.col("day") >= s_day)
-    # Every campaign is fitted against all others: each panel row goes to every campaign's group.
-    grouped = panel.withColumn("target", F.explode(F.array(*[F.lit(c) for c in names])))
+    # The pools' sums are at most 64 values for each day, whatever the number of campaigns.
+    sums = daily.groupBy("pool", "day").agg(F.sum("rate").alias("rate")).toPandas().pivot(index="day", columns="pool", values="rate")
+    sums = sums.fillna(0.0).sort_index()
+    members = dict(daily.groupBy("pool").agg(F.count_distinct("campaign_id")).collect())
+    sizes = np.array([members[pool] for pool in sums.columns], float)
+    after = daily.select("day").distinct().withColumn("post", F.col("day") >= s_day).toPandas().set_index("day")["post"]
+    post = after.reindex(sums.index).to_numpy(dtype=bool)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        target = pdf["target"].iloc[0]
-        wide = pdf.pivot_table(index=["day", "post"], columns="campaign_id", values="rate").sort_index()
-        if target not in wide.columns or wide.shape[1] < 2:
+        y = pdf.set_index("day")["rate"].reindex(sums.index).fillna(0.0).to_numpy()
+        own = sums.columns == pdf["pool"].iloc[0]
+        left = sizes - own
+        used = left > 0
+        if not used.any():
             return pd.DataFrame([], columns=[c.split()[0] for c in SYNTH_SCHEMA.split(", ")])
-        y = wide[target].to_numpy()
-        donors = wide.drop(columns=[target])
-        post = wide.index.get_level_values("post").to_numpy().astype(bool)
-        x = donors.to_numpy()
+        x = (sums.to_numpy() - np.outer(y, own))[:, used] / left[used]
         w = _simplex_weights(x[~post], y[~post]) if (~post).any() else np.full(x.shape[1], 1.0 / x.shape[1])
-        synth = x @ w
-        top = {donors.columns[i]: round(float(w[i]), 6) for i in np.argsort(-w)[:5] if w[i] > 1e-6}
+        gap = y - x @ w
+        weights = {str(pool): float(weight) for pool, weight in zip(sums.columns[used], w, strict=True)}
         return pd.DataFrame(
             [{
-                "campaign_id": target,
-                "donors": int(x.shape[1]),
+                "campaign_id": pdf["campaign_id"].iloc[0],
+                "donors": int(left.sum()),
                 "pre_days": int((~post).sum()),
                 "post_days": int(post.sum()),
-                "pre_rmse": float(np.sqrt(np.mean((y[~post] - synth[~post]) ** 2))) if (~post).any() else None,
+                "pre_rmse": float(np.sqrt(np.mean(gap[~post] ** 2))) if (~post).any() else None,
                 "post_actual": float(y[post].mean()) if post.any() else None,
-                "post_synthetic": float(synth[post].mean()) if post.any() else None,
-                "lift": float((y[post] - synth[post]).mean()) if post.any() else None,
-                "weights": json.dumps(top, sort_keys=True),
+                "post_synthetic": float((y - gap)[post].mean()) if post.any() else None,
+                "lift": float(gap[post].mean()) if post.any() else None,
+                "weights": json.dumps(weights, sort_keys=True),
             }]
         )
 
-    return grouped.groupBy("target").applyInPandas(fit, SYNTH_SCHEMA)
+    return daily.groupBy("campaign_id").applyInPandas(fit, SYNTH_SCHEMA)
 
 
 # ---- media mix -----------------------------------------------------------------------------
@@ -497,45 +500,65 @@ def media_mix(
     """Daily revenue split into a base (intercept and weekday seasonality) and incremental parts
     per channel, from adstocked, log-saturated daily channel activity.
 
-    Events are reduced to one row per day; adstock is a framed window over the days (geometric
-    weights over ``lag_days``); the fit is a Spark ML linear regression. One row per component.
+    Events are reduced to one row per day; days without events count when they lie between active days at
+    most ``lag_days`` apart, so a stray date adds no empty years. A day weighs as much in the fit as there
+    are events around it, so a date from a wrong clock hardly moves it. Adstock weighs the activity of the
+    last ``lag_days`` geometrically. Spark sums the products that least squares needs, and the fit
+    keeps every channel's effect at zero or above. One row per component.
     """
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
-
     channels = list(channels)
     daily = events.groupBy(utc_date("timestamp").alias("day")).agg(
         F.sum(revenue_value("revenue_usd")).alias("revenue"),
+        F.count("*").cast("double").alias("events"),
         *[F.count_if(F.col("marketing_channel") == F.lit(ch)).cast("double").alias(f"x_{i}") for i, ch in enumerate(channels)],
     )
-    span = daily.agg(F.min("day").alias("a"), F.max("day").alias("b"))
-    grid = span.select(F.explode(F.sequence("a", "b")).alias("day"))
-    daily = grid.join(daily, "day", "left").na.fill(0.0)
-    feats = daily
+    daily = cut_lineage(daily.where(F.col("day").isNotNull()))
+    by_day = Window.orderBy("day")
+    following = F.lead("day").over(by_day)
+    gap_end = F.when(F.date_diff(following, "day") <= lag_days, F.date_sub(following, 1)).otherwise(F.col("day"))
+    grid = daily.select("day", gap_end.alias("end")).select(F.explode(F.sequence("day", "end")).alias("day"))
+    feats = grid.join(daily, "day", "left").na.fill(0.0)
     for i in range(len(channels)):
-        lagged = [F.lag(f"x_{i}", k).over(Window.orderBy("day")) for k in range(lag_days)]
-        stock = sum((F.coalesce(l, F.lit(0.0)) * F.lit(decay**k) for k, l in enumerate(lagged)), F.lit(0.0))
+        lagged = [
+            F.when(F.date_diff("day", F.lag("day", k).over(by_day)) == k, F.lag(f"x_{i}", k).over(by_day)) if k else F.col(f"x_{i}")
+            for k in range(lag_days)
+        ]
+        stock = sum((F.coalesce(x, F.lit(0.0)) * F.lit(decay**k) for k, x in enumerate(lagged)), F.lit(0.0))
         feats = feats.withColumn(f"a_{i}", stock)
-    means = feats.agg(*[F.avg(f"a_{i}").alias(f"m_{i}") for i in range(len(channels))]).first()
-    for i in range(len(channels)):
-        scale = means[f"m_{i}"] or 1.0
-        feats = feats.withColumn(f"s_{i}", F.log1p(F.col(f"a_{i}") / F.lit(scale)))
-    dows = [F.when(F.dayofweek("day") == F.lit(d), 1.0).otherwise(0.0).alias(f"dow_{d}") for d in range(2, 8)]
-    feats = feats.select("*", *dows)
-    inputs = [f"s_{i}" for i in range(len(channels))] + [f"dow_{d}" for d in range(2, 8)]
-    assembled = VectorAssembler(inputCols=inputs, outputCol="features").transform(feats)
-    model = LinearRegression(featuresCol="features", labelCol="revenue", regParam=0.01).fit(assembled)
-    coef = list(model.coefficients)
-    contrib = feats.agg(
-        F.sum("revenue").alias("total"),
-        F.count(F.lit(1)).alias("days"),
-        *[F.sum(F.col(f"s_{i}") * F.lit(coef[i])).alias(f"c_{i}") for i in range(len(channels))],
-        F.sum(sum((F.col(f"dow_{d}") * F.lit(coef[len(channels) + d - 2]) for d in range(2, 8)), F.lit(0.0))).alias("season"),
-    ).first()
+    around = Window.orderBy(F.unix_date("day")).rangeBetween(-lag_days, lag_days)
+    feats = cut_lineage(feats.withColumn("weight", F.sum("events").over(around) / (2 * lag_days + 1)))
+    means = feats.agg(F.count("*"), *[F.avg(f"a_{i}") for i in range(len(channels))]).first()
     spark = events.sparkSession
-    rows = [("base", float(model.intercept), float(model.intercept) * contrib["days"] + contrib["season"])]
-    rows += [(ch, float(coef[i]), float(contrib[f"c_{i}"])) for i, ch in enumerate(channels)]
-    total = contrib["total"] or 0.0
-    out = spark.createDataFrame(rows, "component string, coefficient double, revenue double")
-    return out.withColumn("share", F.col("revenue") / F.lit(total if total else None))
-
+    schema = "component string, coefficient double, revenue double, share double"
+    if not means[0]:
+        return spark.createDataFrame([], schema)
+    inputs = [F.log1p(F.col(f"a_{i}") / F.lit(means[i + 1] or 1.0)) for i in range(len(channels))]
+    inputs += [F.lit(1.0), *[(F.dayofweek("day") == d).cast("double") for d in range(2, 8)]]
+    terms = feats.select("weight", *[x.alias(f"f_{i}") for i, x in enumerate(inputs)], F.col("revenue").alias(f"f_{len(inputs)}"))
+    names = terms.columns[1:]
+    sums = terms.agg(*[F.sum(F.col("weight") * F.col(a) * F.col(b)) for a in names for b in names], *[F.sum(name) for name in names]).first()
+    products, plain = np.split(np.array(sums, float), [len(names) ** 2])
+    products = products.reshape(len(names), len(names))
+    coef = _least_squares_from_products(products, len(channels))
+    parts, whole = plain[: len(channels)] * coef[: len(channels)], float(plain[-1])
+    rows = [("base", float(coef[len(channels)]), whole - float(parts.sum()))]  # all that no channel explains
+    rows += [(ch, float(coef[i]), float(parts[i])) for i, ch in enumerate(channels)]
+    return spark.createDataFrame([(*row, row[2] / whole if whole else None) for row in rows], schema)
+
+
+def _least_squares_from_products(products: np.ndarray, bounded: int) -> np.ndarray:
+    """Coefficients that minimise the squared error, with the first ``bounded`` ones at zero or above.
+
+    ``products`` are the sums of products of all inputs and, last, the outcome. The best bounded fit is an
+    unbounded fit of some subset of the bounded inputs, so every subset is tried; they are few channels.
+    """
+    free = list(range(bounded, len(products) - 1))
+    best, least = np.zeros(len(products) - 1), np.inf
+    for subset in range(1 << bounded):
+        used = [i for i in range(bounded) if subset >> i & 1] + free
+        coef = np.linalg.lstsq(products[np.ix_(used, used)], products[used, -1], rcond=1e-12)[0]
+        error = products[-1, -1] - 2 * coef @ products[used, -1] + coef @ products[np.ix_(used, used)] @ coef
+        if (coef[: len(used) - len(free)] >= 0).all() and error < least - 1e-9 * abs(products[-1, -1]):
+            least, best = error, np.zeros(len(products) - 1)
+            best[used] = coef
+    return best

@@ -20,6 +20,7 @@ from .median import exact_median_split
 
 UNKNOWN_MODEL = "Unknown model: "
 MISSING_CAMPAIGN = "campaign_id is required for DID analysis"
+UNREADABLE_SPLIT = "split_date is not a date: "
 SUPPORTED_MODEL = "did"
 
 ANSWER_COLUMNS = [
@@ -55,7 +56,7 @@ def sorted_params_json(params: Column) -> Column:
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """One row per distinct message, with its parameters and, for requests that cannot run, the
-    failure: an unknown model (checked first) or a missing campaign."""
+    failure: an unknown model (checked first), a missing campaign, or a split that is no date."""
     reqs = requests.dropDuplicates(["message_id"])
     staged = reqs.withColumn("_p", params_object(F.col("params")))
     p = F.col("_p")
@@ -66,14 +67,17 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         parse_split_text(F.try_variant_get(p, "$.split_date", "string")).alias("_split_given"),
         F.coalesce(F.try_variant_get(p, "$.treatment_channel", "string"), F.lit("paid_search")).alias("_channel"),
         F.coalesce(F.try_variant_get(p, "$.outcome_metric", "string"), F.lit("conversion")).alias("_metric"),
+        F.nullif(F.trim(F.try_variant_get(p, "$.split_date", "string")), F.lit("")).alias("_split_text"),
         F.to_json(p).alias("_params_json"),
     )
     model = F.col("model_name")
     error = F.when(
         model.isNull() | (model != F.lit(SUPPORTED_MODEL)),
         F.concat(F.lit(UNKNOWN_MODEL), F.coalesce(model, F.lit("None"))),
-    ).when(F.col("campaign_id").isNull() | (F.col("campaign_id") == F.lit("")), F.lit(MISSING_CAMPAIGN))
-    return staged.withColumn("_failure", error).drop("_p")
+    ).when(F.col("campaign_id").isNull() | (F.col("campaign_id") == F.lit("")), F.lit(MISSING_CAMPAIGN)).when(
+        F.col("_split_text").isNotNull() & F.col("_split_given").isNull(), F.concat(F.lit(UNREADABLE_SPLIT), F.col("_split_text"))
+    )
+    return staged.withColumn("_failure", error).drop("_p", "_split_text")
 
 
 def _daily_sums() -> list[Column]:
