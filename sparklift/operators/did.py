@@ -323,6 +323,49 @@ def did_channel_sweep(
     return effect_from_moments(moments, keys, alpha)
 
 
+def parallel_trends(events: DataFrame, split, window_days: int = 30, channel: str = "paid_search", outcome: str = "conversion") -> DataFrame:
+    """Whether treated and control outcomes moved in parallel before the split.
+
+    Fits a line of the outcome over time in each arm, on the ``window_days`` before the split, and tests
+    the difference of the slopes. Every campaign gets a row. All of it comes from sums of one
+    aggregation; times count from the start of the window, so that the sums stay accurate.
+    """
+    end = to_utc_timestamp_literal(split)
+    span = window_days * 86_400_000_000
+    since = F.unix_micros("timestamp") - F.unix_micros(end) + F.lit(span)
+    rows = with_did_flags(events.where(F.col("campaign_id").isNotNull()), split, channel, outcome)
+    inside = (since >= 0) & (since < span)
+    rows = rows.select("campaign_id", "is_treatment", F.when(inside, since / 86_400_000_000).alias("x"), F.when(inside, F.col("outcome")).alias("y"))
+    sums = []
+    for arm, chosen in (("t", F.col("is_treatment")), ("c", ~F.col("is_treatment"))):
+        x, y = F.when(chosen, F.col("x")), F.when(chosen, F.col("y"))
+        sums += [
+            F.count(y).alias(f"n_{arm}"),
+            F.regr_sxx(y, x).alias(f"xx_{arm}"),
+            F.regr_sxy(y, x).alias(f"xy_{arm}"),
+            F.regr_syy(y, x).alias(f"yy_{arm}"),
+        ]
+    fits = rows.groupBy("campaign_id").agg(*sums)
+    fits = fits.withColumns({f"b_{arm}": F.when(F.col(f"xx_{arm}") > 0, F.col(f"xy_{arm}") / F.col(f"xx_{arm}")) for arm in "tc"})
+    left = sum((F.col(f"yy_{arm}") - F.col(f"b_{arm}") * F.col(f"xy_{arm}") for arm in "tc"), F.lit(0.0))
+    free = F.col("n_t") + F.col("n_c") - 4
+    fits = fits.withColumn("rss", F.when(left < 1e-9 * (F.col("yy_t") + F.col("yy_c")), 0.0).otherwise(F.greatest(left, F.lit(0.0))))
+    error = F.when(free > 0, F.sqrt(F.col("rss") / free * (1 / F.col("xx_t") + 1 / F.col("xx_c"))))
+    fits = fits.withColumns({"gap": F.col("b_t") - F.col("b_c"), "standard_error": F.when(F.col("b_t").isNotNull() & F.col("b_c").isNotNull(), error)})
+    p_value = F.when(F.col("standard_error") > 0, t_two_sided_p(F.try_divide("gap", "standard_error"), free.cast("double")))
+    return fits.withColumn("p_value", p_value).select(
+        "campaign_id",
+        F.col("n_t").alias("treated_events"),
+        F.col("n_c").alias("control_events"),
+        F.col("b_t").alias("treated_trend"),
+        F.col("b_c").alias("control_trend"),
+        F.col("gap").alias("trend_gap"),
+        "standard_error",
+        "p_value",
+        (F.col("p_value") >= 0.05).alias("parallel"),
+    )
+
+
 def did_prepared(prepared: DataFrame, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """The interaction lift of a prepared table of outcome ``conversions`` and 0/1 flags.
 

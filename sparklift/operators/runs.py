@@ -3,10 +3,10 @@ listings the run-history pages make."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import iso_utc_micros_text
+from ..functions.columns import iso_utc_micros_text, utc_date
 
 RUN_STATE_COLUMNS = [
     "job_id",
@@ -135,3 +135,48 @@ def registry_records(runs: DataFrame) -> DataFrame:
         F.sha2(sorted_params_json(F.col("params")), 256).alias("params_hash"),
         F.col("created_at"),
     )
+
+
+def service_levels(updates: DataFrame) -> DataFrame:
+    """Per day of queueing and model: how many runs finish or fail, and how long they wait and take.
+
+    A run waits from its creation to its first start, and its turnaround ends with the completion or
+    failure that is its last status. Percentiles are exact values in seconds over runs that have both times.
+    """
+    first_start = updates.groupBy(F.col("job_id").alias("_job")).agg(F.min("started_at").alias("first_start"))
+    runs = run_state(updates).join(first_start, F.col("job_id").eqNullSafe(F.col("_job")))
+    completed, failed = F.col("status") == "completed", F.col("status") == "failed"
+
+    def seconds(end: Column) -> Column:
+        return (F.unix_micros(end) - F.unix_micros("created_at")) / 1_000_000
+
+    timed = runs.select(
+        utc_date("created_at").alias("queued_date"),
+        "model_name",
+        F.coalesce(completed, F.lit(False)).alias("completed"),
+        F.coalesce(failed, F.lit(False)).alias("failed"),
+        seconds(F.col("first_start")).alias("wait"),
+        seconds(F.when(completed, F.col("completed_at")).when(failed, F.col("failed_at"))).alias("turnaround"),
+    )
+    percentiles = [
+        F.expr(f"percentile_disc({share / 100}) WITHIN GROUP (ORDER BY {name})").alias(f"{name}_p{share}")
+        for name in ("wait", "turnaround")
+        for share in (50, 95)
+    ]
+    counted = timed.groupBy("queued_date", "model_name").agg(
+        F.count("*").alias("jobs"), F.count_if("completed").alias("completed"), F.count_if("failed").alias("failed"), *percentiles
+    )
+    ended = F.col("completed") + F.col("failed")
+    return counted.select(
+        "queued_date",
+        "model_name",
+        "jobs",
+        "completed",
+        "failed",
+        (F.col("jobs") - ended).alias("unfinished"),
+        F.try_divide("failed", ended).alias("failure_rate"),
+        "wait_p50",
+        "wait_p95",
+        "turnaround_p50",
+        "turnaround_p95",
+    )

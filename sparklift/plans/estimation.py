@@ -80,6 +80,11 @@ def data_fingerprint_job(spark, tables_dir):
     return group_fingerprint(events.select(*MODEL_INPUT_COLUMNS), MODEL_INPUT_COLUMNS, ["campaign_id"])
 
 
+def parallel_trends_check_job(spark, tables_dir, split=DEFAULT_SPLIT):
+    """Did treated and control conversion rates move in parallel before the split?"""
+    return did.parallel_trends(events_table(spark, tables_dir), split)
+
+
 def did_diagnostics_job(spark, tables_dir, split=DEFAULT_SPLIT, channel=DEFAULT_CHANNEL, outcome="conversion"):
     """Each campaign's fitted coefficients with the fingerprint of its input."""
     events = events_table(spark, tables_dir).where(F.col("campaign_id").isNotNull())

@@ -62,6 +62,11 @@ def run_state_job(spark, tables_dir):
     return runs.run_state(job_updates_table(spark, tables_dir))
 
 
+def run_sla_report_job(spark, tables_dir):
+    """Service levels of analysis runs per day and model."""
+    return runs.service_levels(job_updates_table(spark, tables_dir))
+
+
 def run_status_lookup_job(spark, tables_dir):
     """Status of every run requested in the job queue, visible only to its own client."""
     state = runs.run_state(job_updates_table(spark, tables_dir))
@@ -191,3 +196,22 @@ FROM s WHERE client_id = 'Qm7TzR2vK9pXc4LwH8sD1fJbN3eY'
 ORDER BY s.created_at DESC NULLS LAST, job_id ASC
 LIMIT 50
 """
+
+RUN_SLA_REPORT_SQL = f"""
+WITH s AS ({RUN_STATE_SQL}),
+f AS (SELECT job_id, min(started_at) AS first_start FROM job_updates GROUP BY job_id),
+t AS (
+    SELECT CAST(timezone('UTC', created_at) AS DATE) AS queued_date, model_name, coalesce(status, '') AS status,
+           (epoch_us(first_start) - epoch_us(created_at)) / 1000000 AS wait,
+           (epoch_us(CASE status WHEN 'completed' THEN completed_at WHEN 'failed' THEN failed_at END) - epoch_us(created_at)) / 1000000 AS turnaround
+    FROM s JOIN f ON s.job_id IS NOT DISTINCT FROM f.job_id
+)
+SELECT queued_date, model_name, count(*)::BIGINT AS jobs,
+       count(*) FILTER (WHERE status = 'completed')::BIGINT AS completed,
+       count(*) FILTER (WHERE status = 'failed')::BIGINT AS failed,
+       count(*) FILTER (WHERE status NOT IN ('completed', 'failed'))::BIGINT AS unfinished,
+       count(*) FILTER (WHERE status = 'failed') / nullif(count(*) FILTER (WHERE status IN ('completed', 'failed')), 0) AS failure_rate,
+       quantile_disc(wait, 0.5) AS wait_p50, quantile_disc(wait, 0.95) AS wait_p95,
+       quantile_disc(turnaround, 0.5) AS turnaround_p50, quantile_disc(turnaround, 0.95) AS turnaround_p95
+FROM t GROUP BY queued_date, model_name
+"""
