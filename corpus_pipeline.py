@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparklift.config import broadcast_if_small
 from sparklift.llm import byte_pairs, decontamination, near_duplicates, quality_classifier, quality_rules
