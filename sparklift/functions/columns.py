@@ -141,8 +141,13 @@ def parse_json(text) -> Column:
     that follows the value either breaks the array or moves the mark.
     """
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
-    ends_there = (F.try_variant_get(wrapped, "$[1]", "string") == "end") & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    return F.when(ends_there, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+    def first_if_only(value: Column) -> Column:
+        ends_there = (F.try_variant_get(value, "$[1]", "string") == "end") & F.try_variant_get(value, "$[2]", "variant").isNull()
+        return F.when(ends_there, F.try_variant_get(value, "$[0]", "variant"))
+
+    # As an element, the parsed value is computed once, although three places read it.
+    return F.get(F.transform(F.array(wrapped), first_if_only), F.lit(0))
 
 
 def seal(df):
