@@ -161,53 +161,76 @@ def is_furniture(node: Node, in_article: bool) -> bool:
     return tag in PAGE_FURNITURE or (tag == "header" and not in_article) or (tag not in ("html", "body", "main") and bool(FURNITURE_NAME.search(name)))
 
 
+def is_article(node: Node) -> bool:
+    tag, _, name = node.tag.partition(".")
+    return tag in ("article", "main") or " main" in f" {name}"
+
+
 def main_nodes(wrapper: Node) -> set[int]:
-    """The text slots of a wrapper that hold the article, by identity.
+    """The nodes of a wrapper that belong to the article, by identity.
 
-    Slots in menus, forms and the like are out, and so is text that never changes while other text
-    does. Of the rest, the article is what an ``article`` or ``main`` tag holds; without one, it is the
-    innermost part of the page with most of the text.
+    Menus, forms and the like are out. Of the rest, the article is what an ``article`` or ``main`` tag
+    holds; without one, it is the innermost part of the page with most of the text, and text that never
+    changes while other text does is out too.
     """
-    articles, size = [], {}
-
-    def weigh(node: Node, in_article: bool) -> int:
-        tag = node.tag.partition(".")[0]
-        if is_furniture(node, in_article):
-            return 0
-        is_article = tag in ("article", "main") or " main" in f" {node.tag.partition('.')[2]}"
-        constant = node.tag == "#" and not in_article and node.pages > 2 and node.least == node.most
-        own = node.chars if node.tag == "#" and not constant else 0
-        size[id(node)] = total = own + sum(weigh(x, in_article or is_article) for x in node.children)
-        if is_article and not in_article and total:
-            articles.append(node)
-        return total
-
-    weigh(wrapper, False)
+    kept, articles, left = {}, [], [(wrapper, False)]  # parents come before their children
+    while left:
+        node, in_article = left.pop()
+        if not is_furniture(node, in_article):
+            kept[id(node)] = node
+            if is_article(node) and not in_article:
+                articles.append(node)
+                in_article = True
+            left += [(x, in_article) for x in node.children]
+
+    def sizes() -> dict[int, int]:
+        size = {}
+        for key, node in reversed(kept.items()):
+            size[key] = node.chars + sum(size.get(id(x), 0) for x in node.children)
+        return size
+
+    size = sizes()
+    articles = [x for x in articles if size[id(x)]]
     if not articles:
-        top = wrapper
+        for node in [x for x in kept.values() if x.tag == "#" and x.pages > 2 and x.least == x.most]:
+            del kept[id(node)]
+        size, top = sizes(), wrapper
         while inner := [x for x in top.children if x.tag != "#" and size.get(id(x), 0) > MAIN_SHARE * size[id(top)]]:
             if inner[0].tag.partition(".")[0] in SELF_ENDING:
                 break
             top = inner[0]
         articles = [top]
-    slots, left = set(), articles
+    nodes, left = set(), articles
     while left:
         node = left.pop()
-        if size.get(id(node)):
-            left.extend(node.children)
-            if node.tag == "#":
-                slots.add(id(node))
-    return slots
+        if id(node) in kept:
+            nodes.add(id(node))
+            left += node.children
+    return nodes
+
 
+def main_text(page: Node, wrapper: Node, nodes: set[int]) -> str:
+    """The texts of a page that belong to the article, in page order.
 
-def main_text(page: Node, wrapper: Node, slots: set[int]) -> str:
-    """The texts of a page at the wrapper's main slots, in page order."""
-    found, left = [], [(page, wrapper)]
+    The wrapper decides for every node that has a partner in it. A tag that the alignment leaves alone
+    takes the most common one of its name beside it; what has no partner then belongs where its parent does.
+    """
+    found, left = [], [(page, wrapper, False)]
     while left:
-        x, y = left.pop()
-        if id(y) in slots:
+        x, y, inside = left.pop()
+        if y is None:
+            inside = is_article(x) or (inside and not is_furniture(x, True))
+        elif id(y) in nodes:
+            inside = True
+        else:  # a text that isn't the constant one of its slot was aligned with the wrong slot
+            inside = inside and x.tag == "#" and x.least != y.least == y.most
+        if inside:
             found += x.texts
-        left += [pair for pair in aligned(x.children, y.children) if all(pair)]
+        for child, partner in aligned(x.children, y.children if y else []):
+            if child:
+                if y and not partner and child.tag != "#":
+                    partner = max((z for z in y.children if z.tag == child.tag), key=lambda z: z.pages, default=None)
+                left.append((child, partner, inside))
     return "\n".join(text for _, text in sorted(found))
 
 

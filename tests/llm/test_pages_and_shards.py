@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -32,6 +33,26 @@ def test_only_the_article_of_a_site_is_left(spark):
     assert page_text.page_texts(frame.limit(0)).count() == 0
 
 
+def texts_of(*pages):
+    """The main texts of the pages of one host."""
+    trees = [page_text.read_page(page) for page in pages]
+    wrapper = page_text.without_texts(trees[0])
+    for tree in trees[1:]:
+        wrapper = page_text.merge(wrapper, page_text.without_texts(tree))
+    nodes = page_text.main_nodes(wrapper)
+    return [page_text.main_text(page_text.read_page(page), wrapper, nodes) for page in pages]
+
+
+def test_every_block_of_an_article_is_read():
+    rng, pages, expected = random.Random(5), [], []
+    for tags in (["h2", "p", "table", "h2", "table"], ["h2", "table", "h2"], *(rng.choices(["h2", "p", "table", "ul", "pre"], k=rng.randrange(1, 12)) for _ in range(60))):
+        blocks = [f"{tag} {len(pages)} {k}" for k, tag in enumerate(tags)]
+        pages.append("<nav>Menu</nav><article>" + "".join(f"<{tag}>{block}</{tag}>" for tag, block in zip(tags, blocks, strict=True)) + "</article><p>End</p>")
+        expected.append("\n".join(blocks))
+    assert texts_of(*pages[:2]) == expected[:2]
+    assert texts_of(*pages) == expected
+
+
 def test_tables_are_balanced_and_few_slots_move():
     names = [f"s{k}" for k in range(20)]
     table = sharding.fill_table(names, 2003)
