@@ -40,10 +40,17 @@ VOID = set("area base col embed hr input link meta param source track".split())
 # A new one of these ends an open one of the same kind; any block ends an open paragraph.
 SELF_ENDING = set("li dt dd tr td th option p".split())
 PAGE_FURNITURE = set("head nav footer aside form button select label menu dialog".split())
+FURNITURE_WORD = (
+    r"(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|footer|header|masthead|cookies?|consent"
+    r"|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|replies|respond|widget"
+    r"|toolbar|pagination|pager|copyright|complementary|contentinfo)"
+)
+# A whole class, id or role: 'site-footer' and 'comment-list' are furniture, 'has-sidebar' and 'content-sidebar-wrap' aren't.
 FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|footer|header|masthead|cookies?|consent"
-    r"|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|share|social|related|recommended|comments?|replies|respond|widget"
-    r"|toolbar|pagination|pager|copyright|complementary|contentinfo)(?![a-z])"
+    r"(?<!\S)(?!(?:post|entry|article)-header)(?:(?:site|page|main|global|top|bottom|left|right|primary|secondary|mobile|sticky|post|entry|article|blog)-)*"
+    + FURNITURE_WORD
+    + rf"(?:-(?:{FURNITURE_WORD}|left|right|top|bottom|primary|secondary|main|list|items?|links?|bar|box|area|section|block|container|wrap|wrapper|inner"
+    r"|content|body|text|title|form|buttons?|icons?|posts?|articles?|stories|media|slot|unit))*(?!\S)"
 )
 DEEPEST, LONGEST_GROUP = 60, 4
 HOSTS_AT_ONCE = 2_000
@@ -53,10 +60,11 @@ MAIN_SHARE = 0.6
 class Node:
     """A tag or a text slot of a wrapper: how much text it has held, and in how many pages."""
 
-    __slots__ = ("tag", "children", "pages", "chars", "least", "most", "texts")
+    __slots__ = ("tag", "children", "pages", "fills", "chars", "least", "most", "texts")
 
     def __init__(self, tag: str):
         self.tag, self.children, self.pages, self.chars = tag, [], 1, 0
+        self.fills = 0  # pages of which it holds most of the text
         self.least = self.most = 0  # checksums of a slot's text; they differ if it changes
         self.texts = []  # of the page being read: place and text
 
@@ -69,6 +77,7 @@ def merge(a: Node, b: Node, same_page: bool = False) -> Node:
         a.least = a.most = crc32(b"%d %d" % (a.least, b.least))
     else:
         a.pages += b.pages
+        a.fills += b.fills
         a.least, a.most = min(a.least, b.least), max(a.most, b.most)
     merged = []
     for x, y in aligned(a.children, b.children):
@@ -102,6 +111,30 @@ def fold(children: list[Node]) -> None:
             return
 
 
+def class_names(attributes: str) -> str:
+    """Classes, id and role in lower case, with hyphens between their words and without numbers."""
+    names = re.sub("([a-z])([A-Z])", r"\1-\2", " ".join(NAME.findall(attributes))).lower()
+    return " ".join(filter(None, (name.strip("-") for name in re.sub(r"[^a-z\s]+", "-", names).split())))
+
+
+def sizes(nodes: dict[int, Node]) -> dict[int, int]:
+    """How much text each node holds, by identity, if parents come before their children."""
+    size = {}
+    for key, node in reversed(nodes.items()):
+        size[key] = node.chars + sum(size.get(id(x), 0) for x in node.children)
+    return size
+
+
+def all_nodes(root: Node) -> dict[int, Node]:
+    """A node and all below it by identity, parents before their children."""
+    nodes, left = {}, [root]
+    while left:
+        node = left.pop()
+        nodes[id(node)] = node
+        left += node.children
+    return nodes
+
+
 def read_page(page: str) -> Node:
     """A page as a tree in which repeated neighbours are folded."""
     root = Node("")
@@ -143,8 +176,7 @@ def read_page(page: str) -> Node:
             if tag in SELF_ENDING:
                 close(tag, 1)
             if len(open_nodes) < DEEPEST:
-                name = " ".join(NAME.findall(token["more"]))
-                node = Node(f"{tag}.{re.sub('[^a-z]+', ' ', re.sub('([a-z])([A-Z])', r'\1 \2', name).lower()).strip()}")
+                node = Node(f"{tag}.{class_names(token['more'])}")
                 open_nodes[-1].children.append(node)
                 open_nodes.append(node)
     parts.append(page[at:])
@@ -153,6 +185,10 @@ def read_page(page: str) -> Node:
     while len(open_nodes) > 1:
         open_nodes.pop()
         fold(open_nodes[-1].children)
+    nodes = all_nodes(root)
+    size = sizes(nodes)
+    for key, node in nodes.items():
+        node.fills = int(2 * size[key] > size[id(root)])
     return root
 
 
@@ -163,38 +199,40 @@ def is_furniture(node: Node, in_article: bool) -> bool:
 
 def is_article(node: Node) -> bool:
     tag, _, name = node.tag.partition(".")
-    return tag in ("article", "main") or " main" in f" {name}"
+    return tag in ("article", "main") or " main" in f" {name.replace('-', ' ')}"
 
 
 def main_nodes(wrapper: Node) -> set[int]:
     """The nodes of a wrapper that belong to the article, by identity.
 
-    Menus, forms and the like are out. Of the rest, the article is what an ``article`` or ``main`` tag
+    Menus, forms and the like are out, unless they hold an ``article`` or ``main`` tag; so are parts named
+    like them, unless they hold most of the text. Articles inside another, such as comments, don't count. Of the rest, the article is what an ``article`` or ``main`` tag
     holds; without one, it is the innermost part of the page with most of the text, and text that never
     changes while other text does is out too.
     """
-    kept, articles, left = {}, [], [(wrapper, False)]  # parents come before their children
+    holders = set()  # of an article or main tag that isn't furniture itself
+    for key, node in reversed(all_nodes(wrapper).items()):
+        tag, _, name = node.tag.partition(".")
+        if tag == "main" or (tag == "article" and not FURNITURE_NAME.search(name)) or any(id(x) in holders for x in node.children):
+            holders.add(key)
+    kept, articles, left = {}, [], [(wrapper, False, False)]  # parents come before their children
     while left:
-        node, in_article = left.pop()
-        if not is_furniture(node, in_article):
+        node, in_article, in_tag = left.pop()
+        tag = node.tag.partition(".")[0]
+        holds_article = id(node) in holders and not in_tag
+        holds_most = 2 * node.fills > node.pages and (tag == "form" or tag not in PAGE_FURNITURE)
+        if holds_article or holds_most or not is_furniture(node, in_article):
             kept[id(node)] = node
             if is_article(node) and not in_article:
                 articles.append(node)
                 in_article = True
-            left += [(x, in_article) for x in node.children]
-
-    def sizes() -> dict[int, int]:
-        size = {}
-        for key, node in reversed(kept.items()):
-            size[key] = node.chars + sum(size.get(id(x), 0) for x in node.children)
-        return size
-
-    size = sizes()
+            left += [(x, in_article, in_tag or tag == "article") for x in node.children]
+    size = sizes(kept)
     articles = [x for x in articles if size[id(x)]]
     if not articles:
         for node in [x for x in kept.values() if x.tag == "#" and x.pages > 2 and x.least == x.most]:
             del kept[id(node)]
-        size, top = sizes(), wrapper
+        size, top = sizes(kept), wrapper
         while inner := [x for x in top.children if x.tag != "#" and size.get(id(x), 0) > MAIN_SHARE * size[id(top)]]:
             if inner[0].tag.partition(".")[0] in SELF_ENDING:
                 break
@@ -264,7 +302,7 @@ def pickled(node: Node) -> bytes:
     """A wrapper as plain nested tuples."""
 
     def plain(x: Node) -> tuple:
-        return x.tag, x.pages, x.chars, x.least, x.most, [plain(y) for y in x.children]
+        return x.tag, x.pages, x.fills, x.chars, x.least, x.most, [plain(y) for y in x.children]
 
     return pickle.dumps(plain(node))
 
@@ -272,8 +310,8 @@ def pickled(node: Node) -> bytes:
 def unpickled(packed: bytes) -> Node:
     def node(plain: tuple) -> Node:
         x = Node(plain[0])
-        x.pages, x.chars, x.least, x.most = plain[1:5]
-        x.children = [node(y) for y in plain[5]]
+        x.pages, x.fills, x.chars, x.least, x.most = plain[1:6]
+        x.children = [node(y) for y in plain[6]]
         return x
 
     return node(pickle.loads(packed))

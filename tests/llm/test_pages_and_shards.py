@@ -53,6 +53,14 @@ def test_every_block_of_an_article_is_read():
     assert texts_of(*pages) == expected
 
 
+@pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "layout no-sidebar", "sidebar"])
+@pytest.mark.parametrize("tag", ["main", "article", "div"])
+def test_a_part_named_like_furniture_keeps_the_article_in_it(name, tag):
+    page = '<div class="site-footer">About {0}</div><div class="{1}"><{2}><h1>Title {0}</h1><p>{3}</p></{2}><ul class="main-menu"><li>Menu {0}</ul></div>'
+    bodies = [prose(k, 30) for k in range(4)]
+    assert texts_of(*(page.format(k, name, tag, body) for k, body in enumerate(bodies))) == [f"Title {k}\n{body}" for k, body in enumerate(bodies)]
+
+
 def test_tables_are_balanced_and_few_slots_move():
     names = [f"s{k}" for k in range(20)]
     table = sharding.fill_table(names, 2003)
