@@ -18,6 +18,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -55,17 +56,20 @@ FURNITURE_NAME = re.compile(
 DEEPEST, LONGEST_GROUP = 60, 4
 HOSTS_AT_ONCE = 2_000
 MAIN_SHARE = 0.6
+# Text must be the same in so many different pages to count as constant.
+ENOUGH_PAGES = 3
 
 
 class Node:
     """A tag or a text slot of a wrapper: how much text it has held, and in how many pages."""
 
-    __slots__ = ("tag", "children", "pages", "fills", "chars", "least", "most", "texts")
+    __slots__ = ("tag", "children", "pages", "fills", "chars", "least", "most", "seen", "texts")
 
     def __init__(self, tag: str):
         self.tag, self.children, self.pages, self.chars = tag, [], 1, 0
         self.fills = 0  # pages of which it holds most of the text
         self.least = self.most = 0  # checksums of a slot's text; they differ if it changes
+        self.seen = ((), ())  # addresses and contents of up to ENOUGH_PAGES different pages that have a slot
         self.texts = []  # of the page being read: place and text
 
 
@@ -78,6 +82,8 @@ def merge(a: Node, b: Node, same_page: bool = False) -> Node:
     else:
         a.pages += b.pages
         a.fills += b.fills
+        if a.tag == "#":
+            a.seen = tuple(x if len(x) == ENOUGH_PAGES else tuple({*x, *y})[:ENOUGH_PAGES] for x, y in zip(a.seen, b.seen, strict=True))
         a.least, a.most = min(a.least, b.least), max(a.most, b.most)
     merged = []
     for x, y in aligned(a.children, b.children):
@@ -125,6 +131,10 @@ def sizes(nodes: dict[int, Node]) -> dict[int, int]:
     return size
 
 
+def hash_of(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest())
+
+
 def all_nodes(root: Node) -> dict[int, Node]:
     """A node and all below it by identity, parents before their children."""
     nodes, left = {}, [root]
@@ -135,7 +145,7 @@ def all_nodes(root: Node) -> dict[int, Node]:
     return nodes
 
 
-def read_page(page: str) -> Node:
+def read_page(page: str, url: str | None = None) -> Node:
     """A page as a tree in which repeated neighbours are folded."""
     root = Node("")
     open_nodes, parts, at = [root], [], 0
@@ -187,7 +197,11 @@ def read_page(page: str) -> Node:
         fold(open_nodes[-1].children)
     nodes = all_nodes(root)
     size = sizes(nodes)
+    content = hash_of("\n".join(text for _, text in sorted(text for node in nodes.values() for text in node.texts)))
+    seen = (hash_of(url) if url else content,), (content,)
     for key, node in nodes.items():
+        if node.tag == "#":
+            node.seen = seen
         node.fills = int(2 * size[key] > size[id(root)])
     return root
 
@@ -208,7 +222,7 @@ def main_nodes(wrapper: Node) -> set[int]:
     Menus, forms and the like are out, unless they hold an ``article`` or ``main`` tag; so are parts named
     like them, unless they hold most of the text. Articles inside another, such as comments, don't count. Of the rest, the article is what an ``article`` or ``main`` tag
     holds; without one, it is the innermost part of the page with most of the text, and text that never
-    changes while other text does is out too.
+    changes while other text does is out too. Copies of a page, and later versions of it, count as one page there.
     """
     holders = set()  # of an article or main tag that isn't furniture itself
     for key, node in reversed(all_nodes(wrapper).items()):
@@ -230,8 +244,11 @@ def main_nodes(wrapper: Node) -> set[int]:
     size = sizes(kept)
     articles = [x for x in articles if size[id(x)]]
     if not articles:
-        for node in [x for x in kept.values() if x.tag == "#" and x.pages > 2 and x.least == x.most]:
-            del kept[id(node)]
+        slots = [x for x in kept.values() if x.tag == "#"]
+        if any(x.least != x.most for x in slots):
+            for node in slots:
+                if node.least == node.most and all(len(x) == ENOUGH_PAGES for x in node.seen):
+                    del kept[id(node)]
         size, top = sizes(kept), wrapper
         while inner := [x for x in top.children if x.tag != "#" and size.get(id(x), 0) > MAIN_SHARE * size[id(top)]]:
             if inner[0].tag.partition(".")[0] in SELF_ENDING:
@@ -289,8 +306,8 @@ def infer_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return pa.RecordBatch.from_pydict({"host": pa.array(wrappers, pa.string()), "wrapper": pa.array(map(pickled, wrappers.values()), pa.binary())})
 
     for batch in batches:
-        for host, page in zip(batch["host"].to_pylist(), batch["html"], strict=True):
-            tree = without_texts(read_page(page.as_py()))
+        for host, url, page in zip(batch["host"].to_pylist(), batch["url"], batch["html"], strict=True):
+            tree = without_texts(read_page(page.as_py(), url.as_py()))
             wrappers[host] = merge(wrappers[host], tree) if host in wrappers else tree
         if len(wrappers) > HOSTS_AT_ONCE:
             yield packed()
@@ -302,7 +319,7 @@ def pickled(node: Node) -> bytes:
     """A wrapper as plain nested tuples."""
 
     def plain(x: Node) -> tuple:
-        return x.tag, x.pages, x.fills, x.chars, x.least, x.most, [plain(y) for y in x.children]
+        return x.tag, x.pages, x.fills, x.chars, x.least, x.most, x.seen, [plain(y) for y in x.children]
 
     return pickle.dumps(plain(node))
 
@@ -310,8 +327,8 @@ def pickled(node: Node) -> bytes:
 def unpickled(packed: bytes) -> Node:
     def node(plain: tuple) -> Node:
         x = Node(plain[0])
-        x.pages, x.fills, x.chars, x.least, x.most = plain[1:6]
-        x.children = [node(y) for y in plain[6]]
+        x.pages, x.fills, x.chars, x.least, x.most, x.seen = plain[1:7]
+        x.children = [node(y) for y in plain[7]]
         return x
 
     return node(pickle.loads(packed))
@@ -352,7 +369,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?(?:www\.|m\.)?([^/:?#]*)", 1))
     rows = bounded_batches(pages).select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    made = rows.select("host", "html").mapInArrow(infer_wrappers, "host string, wrapper binary")
+    made = rows.select("host", "url", "html").mapInArrow(infer_wrappers, "host string, wrapper binary")
     made = made.groupBy("host").agg(F.collect_list("wrapper").alias("made"))
     wrappers = made.mapInArrow(merge_wrappers, "host string, wrapper binary")
     id_type = rows.schema["page_id"].dataType.simpleString()

@@ -33,9 +33,9 @@ def test_only_the_article_of_a_site_is_left(spark):
     assert page_text.page_texts(frame.limit(0)).count() == 0
 
 
-def texts_of(*pages):
+def texts_of(*pages, urls=None):
     """The main texts of the pages of one host."""
-    trees = [page_text.read_page(page) for page in pages]
+    trees = [page_text.read_page(*page) for page in (zip(pages, urls, strict=True) if urls else zip(pages))]
     wrapper = page_text.without_texts(trees[0])
     for tree in trees[1:]:
         wrapper = page_text.merge(wrapper, page_text.without_texts(tree))
@@ -61,6 +61,15 @@ def test_a_part_named_like_furniture_keeps_the_article_in_it(name, tag):
     assert texts_of(*(page.format(k, name, tag, body) for k, body in enumerate(bodies))) == [f"Title {k}\n{body}" for k, body in enumerate(bodies)]
 
 
+def test_copies_of_a_page_keep_its_text():
+    page = "<div><h1>Title</h1><p>Some text</p><p>More text</p></div>"
+    assert texts_of(*[page] * 5) == ["Title\nSome text\nMore text"] * 5
+    others = [f"<div><h1>Title {k}</h1><pre>Same in all</pre></div>" for k in range(3)]
+    assert texts_of(*[page] * 5, *others) == ["Title\nSome text\nMore text"] * 5 + [f"Title {k}" for k in range(3)]
+    versions = [f"{page}<div>Seen {k} times</div>" for k in range(5)]
+    assert all(text.startswith("Title\nSome text\nMore text") for text in texts_of(*versions, urls=["http://a.example/x"] * 5))
+
+
 def test_tables_are_balanced_and_few_slots_move():
     names = [f"s{k}" for k in range(20)]
     table = sharding.fill_table(names, 2003)
