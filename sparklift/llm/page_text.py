@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import pickle
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from hashlib import blake2b
@@ -53,7 +54,7 @@ FURNITURE_NAME = re.compile(
     + rf"(?:-(?:{FURNITURE_WORD}|left|right|top|bottom|primary|secondary|main|list|items?|links?|bar|box|area|section|block|container|wrap|wrapper|inner"
     r"|content|body|text|title|form|buttons?|icons?|posts?|articles?|stories|media|slot|unit))*(?!\S)"
 )
-DEEPEST, LONGEST_GROUP = 60, 4
+LONGEST_GROUP = 4
 HOSTS_AT_ONCE = 2_000
 MAIN_SHARE = 0.6
 # Text must be the same in so many different pages to count as constant.
@@ -75,20 +76,22 @@ class Node:
 
 def merge(a: Node, b: Node, same_page: bool = False) -> Node:
     """Align ``b`` with ``a``, and add what it holds."""
-    a.texts += b.texts
-    a.chars += b.chars
-    if same_page:
-        a.least = a.most = crc32(b"%d %d" % (a.least, b.least))
-    else:
-        a.pages += b.pages
-        a.fills += b.fills
-        if a.tag == "#":
-            a.seen = tuple(x if len(x) == ENOUGH_PAGES else tuple({*x, *y})[:ENOUGH_PAGES] for x, y in zip(a.seen, b.seen, strict=True))
-        a.least, a.most = min(a.least, b.least), max(a.most, b.most)
-    merged = []
-    for x, y in aligned(a.children, b.children):
-        merged.append(merge(x, y, same_page) if x and y else x or y)
-    a.children = merged
+    left = [(a, b)]
+    while left:
+        x, y = left.pop()
+        x.texts += y.texts
+        x.chars += y.chars
+        if same_page:
+            x.least = x.most = crc32(b"%d %d" % (x.least, y.least))
+        else:
+            x.pages += y.pages
+            x.fills += y.fills
+            if x.tag == "#":
+                x.seen = tuple(p if len(p) == ENOUGH_PAGES else tuple({*p, *q})[:ENOUGH_PAGES] for p, q in zip(x.seen, y.seen, strict=True))
+            x.least, x.most = min(x.least, y.least), max(x.most, y.most)
+        pairs = list(aligned(x.children, y.children))
+        left += [pair for pair in pairs if all(pair)]
+        x.children = [p or q for p, q in pairs]
     return a
 
 
@@ -148,7 +151,7 @@ def all_nodes(root: Node) -> dict[int, Node]:
 def read_page(page: str, url: str | None = None) -> Node:
     """A page as a tree in which repeated neighbours are folded."""
     root = Node("")
-    open_nodes, parts, at = [root], [], 0
+    open_nodes, open_tags, parts, at = [root], Counter(), [], 0
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -160,11 +163,13 @@ def read_page(page: str, url: str | None = None) -> Node:
             open_nodes[-1].children.append(slot)
             fold(open_nodes[-1].children)
 
-    def close(tag: str, within: int = DEEPEST) -> None:
-        for up in range(1, min(len(open_nodes) - 1, within) + 1):
+    def close(tag: str, within: int | None = None) -> None:
+        if not open_tags[tag]:
+            return
+        for up in range(1, min(len(open_nodes) - 1, within or len(open_nodes)) + 1):
             if open_nodes[-up].tag.partition(".")[0] == tag:
                 for _ in range(up):
-                    open_nodes.pop()
+                    open_tags[open_nodes.pop().tag.partition(".")[0]] -= 1
                     fold(open_nodes[-1].children)
                 return
 
@@ -185,10 +190,10 @@ def read_page(page: str, url: str | None = None) -> Node:
             close("p", 1)
             if tag in SELF_ENDING:
                 close(tag, 1)
-            if len(open_nodes) < DEEPEST:
-                node = Node(f"{tag}.{class_names(token['more'])}")
-                open_nodes[-1].children.append(node)
-                open_nodes.append(node)
+            node = Node(f"{tag}.{class_names(token['more'])}")
+            open_nodes[-1].children.append(node)
+            open_nodes.append(node)
+            open_tags[tag] += 1
     parts.append(page[at:])
     at = len(page)
     end_block()
@@ -315,23 +320,21 @@ def infer_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield packed()
 
 
-def pickled(node: Node) -> bytes:
-    """A wrapper as plain nested tuples."""
-
-    def plain(x: Node) -> tuple:
-        return x.tag, x.pages, x.fills, x.chars, x.least, x.most, x.seen, [plain(y) for y in x.children]
-
-    return pickle.dumps(plain(node))
+def pickled(wrapper: Node) -> bytes:
+    """A wrapper as a flat list of its nodes, parents before their children."""
+    return pickle.dumps([(x.tag, x.pages, x.fills, x.chars, x.least, x.most, x.seen, len(x.children)) for x in all_nodes(wrapper).values()])
 
 
 def unpickled(packed: bytes) -> Node:
-    def node(plain: tuple) -> Node:
-        x = Node(plain[0])
-        x.pages, x.fills, x.chars, x.least, x.most, x.seen = plain[1:7]
-        x.children = [node(y) for y in plain[7]]
-        return x
-
-    return node(pickle.loads(packed))
+    done = []
+    for tag, *values, n_children in reversed(pickle.loads(packed)):
+        node = Node(tag)
+        node.pages, node.fills, node.chars, node.least, node.most, node.seen = values
+        if n_children:
+            node.children = done[-n_children:]
+            del done[-n_children:]
+        done.append(node)
+    return done[0]
 
 
 def merge_wrappers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -70,6 +70,19 @@ def test_copies_of_a_page_keep_its_text():
     assert all(text.startswith("Title\nSome text\nMore text") for text in texts_of(*versions, urls=["http://a.example/x"] * 5))
 
 
+@pytest.mark.parametrize("depth", [10, 70, 20_000])
+def test_text_after_and_in_deep_blocks_is_read(depth):
+    deep = "<div>" * depth + "{}" + "</div>" * depth
+    after = f"<p>Menu</p><div><article><h1>Title</h1>{deep.format('Reply')}<p>Rest</p></article></div><p>End</p>"
+    inside = deep.format("<p>Menu</p><article><h1>Title</h1><p>Text</p></article><p>End</p>")
+    assert texts_of(after) == ["Title\nReply\nRest"]
+    assert texts_of(inside, inside) == ["Title\nText"] * 2
+    wrapper = page_text.read_page(after + inside)
+    copy = page_text.unpickled(page_text.pickled(wrapper))
+    assert page_text.pickled(copy) == page_text.pickled(wrapper)
+    assert page_text.main_text(wrapper, copy, page_text.main_nodes(copy)) == "Title\nReply\nRest\nTitle\nText"
+
+
 def test_tables_are_balanced_and_few_slots_move():
     names = [f"s{k}" for k in range(20)]
     table = sharding.fill_table(names, 2003)
