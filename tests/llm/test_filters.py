@@ -92,6 +92,28 @@ def test_licence_notices_match_comparing_every_passage(spark, odd_texts):
     assert {(row.doc_id, row.passage): (-row.dice, row.licence) for row in rows} == expected and len(rows) == len(expected) >= 5
 
 
+def test_licence_notices_inside_longer_passages(spark):
+    # made-up texts around real notices
+    long = licence_scan.LICENCES["MIT"][2]
+    words = long.split()
+    lines = [" ".join(words[k : k + 9]) for k in range(0, len(words), 9)]
+    cases = [
+        ("Copyright (c) 2020 Acme Inc. All rights reserved.", {("all-rights-reserved", "All rights reserved")}),
+        ("This project is released under the MIT License, see LICENSE for details.", {("MIT", "released under the MIT License")}),
+        ("/*\n * Tool\n *\n" + "".join(f" * {line}\n" for line in lines) + " *\n * More words here\n */", {("MIT", None)}),
+        (f"{prose(1, 50)} {long} {prose(2, 50)}\n{prose(3, 9)}", {("MIT", long.rstrip(":"))}),
+        (f"{prose(1, 9)} {' '.join(words[:30])}\n\n{' '.join(words[30:])} {prose(2, 9)}", {("MIT", None)}),
+        (f"{prose(1, 9)} all rights\nreserved {prose(2, 9)} licensed under CC BY 4.0 {prose(3, 9)}", {("all-rights-reserved", "all rights\nreserved"), ("CC-BY-4.0", "licensed under CC BY 4.0")}),
+        ("We reserved a table under the roof and have all the rights to the license plate", set()),
+    ]
+    got = {k: [] for k in range(len(cases))}
+    for row in licence_scan.licence_notices(as_docs(spark, [text for text, _ in cases])).collect():
+        got[row.doc_id].append((row.licence, row.passage))
+    for k, (_, expected) in enumerate(cases):
+        assert len(got[k]) == len(expected), got[k]
+        assert {(licence, passage if (licence, None) not in expected else None) for licence, passage in got[k]} == expected
+
+
 def test_classifier_learns_marks_and_repeats(spark):
     # made-up good and bad texts: prose against shouting, and against words said over and over
     good = [prose(k, 60, 5000) for k in range(150)]
