@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparklift.config import broadcast_if_small
 from sparklift.llm import byte_pairs, decontamination, near_duplicates, quality_classifier, quality_rules
@@ -28,17 +29,31 @@ def classify_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     return quality_classifier.predicted_good(docs, weights)
 
 
+def with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a stored key for every row, and the key's name: ids can be null or repeat.
+
+    Keys are in the order of ``doc_id``, nulls last, and of the rows where ids are equal.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    ordered = docs.withColumn(key, F.monotonically_increasing_id()).orderBy(F.asc_nulls_last("doc_id"), key)
+    return stored(ordered.withColumn(key, F.monotonically_increasing_id()), "keyed-documents"), key
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
-    copies = broadcast_if_small(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct())
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed, key = with_row_keys(docs)
+    copies = broadcast_if_small(near_duplicates.near_duplicates(keyed, key).where("NOT kept").select(key))
+    return keyed.join(copies, key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that contain no item of ``benchmark``."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    leaks = broadcast_if_small(decontamination.contained_items(docs, benchmark).select("doc_id").distinct())
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    keyed, key = with_row_keys(docs)
+    leaks = broadcast_if_small(decontamination.contained_items(keyed, benchmark, key).select(key).distinct())
+    return keyed.join(leaks, key, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
