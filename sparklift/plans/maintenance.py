@@ -4,9 +4,9 @@ the state of analysis runs. Each is a function of ``(spark, tables_dir)``."""
 from __future__ import annotations
 
 from ..config import fresh_path, use_utc
-from ..operators import dedupe, runs, sessions
-from ..sinks.tables import read_back, with_event_date
-from ..tables import read_table
+from ..operators import dedupe, profiles, repair, runs, sessions
+from ..sinks.tables import read_back, with_event_date, write_events
+from ..tables import CANONICAL_COLUMNS, read_table
 from .estimation import events_table
 
 EXPORT_COLUMNS = [
@@ -42,6 +42,20 @@ def anonymized_event_export_job(spark, tables_dir, salt="lift-export-2025:", exp
     return read_back(spark, path, EXPORT_COLUMNS)
 
 
+def event_table_repair_job(spark, tables_dir, work_dir=None):
+    """The event table rebuilt clean by event date; unusable rows are stored beside it with their reasons."""
+    root = work_dir or fresh_path(spark, "repaired")
+    clean, unusable = repair.repair_events(events_table(spark, tables_dir))
+    unusable.write.parquet(f"{root}/quarantine")
+    write_events(clean, f"{root}/events")
+    return read_back(spark, f"{root}/events", CANONICAL_COLUMNS)
+
+
+def customer_profiles_job(spark, tables_dir):
+    """One profile per person, across all anonymous and signed-in ids the person used."""
+    return profiles.customer_profiles(events_table(spark, tables_dir))
+
+
 def sessionize_events_job(spark, tables_dir, gap_minutes=30):
     """Each user's events grouped into sessions split by inactivity."""
     return sessions.sessionize(events_table(spark, tables_dir), gap_minutes)
@@ -95,6 +109,32 @@ FROM (
 ) WHERE rn = 1
 """
 
+_BLANK = r"[\s\v\x{85}\p{Z}]"
+_SPELLINGS = """{c}_spellings AS (
+  SELECT {c} AS given, first_value({c}) OVER (
+    PARTITION BY regexp_replace(lower({c}), '({blank}|[_-])+', '', 'g') ORDER BY count(*) DESC, {c}) AS {c}
+  FROM usable WHERE {c} IS NOT NULL GROUP BY {c}
+)"""
+EVENT_TABLE_REPAIR_SQL = (
+    f"""
+WITH usable AS (
+  SELECT * REPLACE (
+    CASE WHEN regexp_replace(marketing_channel, '{_BLANK}+', '', 'g') <> '' THEN marketing_channel END AS marketing_channel,
+    CASE WHEN NOT isnan(revenue_usd) THEN revenue_usd END AS revenue_usd)
+  FROM event_log
+  WHERE event_id <> '' AND regexp_replace(event_type, '{_BLANK}+', '', 'g') <> ''
+    AND regexp_replace(source_platform, '{_BLANK}+', '', 'g') <> ''
+), """
+    + ", ".join(_SPELLINGS.format(c=c, blank=_BLANK) for c in repair.RESPELLED)
+    + """, repaired AS (
+  SELECT u.* REPLACE (t.event_type AS event_type, p.source_platform AS source_platform, c.marketing_channel AS marketing_channel)
+  FROM usable u JOIN event_type_spellings t ON u.event_type = t.given
+  JOIN source_platform_spellings p ON u.source_platform = p.given
+  LEFT JOIN marketing_channel_spellings c ON u.marketing_channel = c.given
+)"""
+    + EVENT_LOG_LATEST_SQL.replace("FROM event_log", "FROM repaired")
+)
+
 EVENT_DUPLICATE_AUDIT_SQL = """
 WITH w AS (
   SELECT event_id, user_anonymous_id, user_id, timestamp, event_type, source_platform, marketing_channel,

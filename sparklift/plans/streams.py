@@ -7,7 +7,7 @@ from __future__ import annotations
 from ..config import fresh_path, use_utc
 from ..operators.did import EFFECT_COLUMNS
 from ..operators.runs import RUN_STATE_COLUMNS
-from ..streaming import aggregates
+from ..streaming import aggregates, audience
 from ..streaming.runner import stream_source_path, table_stream
 from .estimation import DEFAULT_CHANNEL, DEFAULT_SPLIT
 from .reporting import DAILY_METRIC_COLUMNS
@@ -38,3 +38,12 @@ def stream_run_state_job(spark, tables_dir, work_dir=None, max_files=None):
     updates = table_stream(spark, stream_source_path(tables_dir, "job_updates"), "job_updates", max_files)
     table = aggregates.run_run_state(spark, updates, root)
     return table.read(spark, RUN_STATE_COLUMNS)
+
+
+def live_cart_audience_job(spark, tables_dir, work_dir=None, max_files=None):
+    """Users who filled a cart and haven't bought since, kept current from the event topic."""
+    use_utc(spark)
+    root = work_dir or fresh_path(spark, "cart_audience")
+    messages = table_stream(spark, stream_source_path(tables_dir, "message_stream"), "message_stream", max_files)
+    audience.follow_audience(messages, root)
+    return audience.read_audience(spark, root)

@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sparklift.plans import estimation, maintenance, reporting, streams
-from sparklift.streaming import aggregates
+from sparklift.plans import estimation, ingestion, maintenance, reporting, streams
+from sparklift.streaming import aggregates, audience
 from sparklift.streaming.runner import table_stream
 
 
@@ -40,3 +40,22 @@ def test_run_state_stream_in_any_order_across_restart(spark, sf001, tmp_path):
     table = aggregates.VersionedTable(f"{root}/run_state", ["job_id"])
     got = table.read(spark, maintenance.runs.RUN_STATE_COLUMNS)
     assert _rows(got) == _rows(maintenance.run_state_job(spark, sf001))
+
+
+def test_cart_audience_in_any_order_across_restarts(spark, sf001, tmp_path):
+    messages = spark.read.parquet(f"{sf001}/message_stream.parquet")
+    events = ingestion.canonical_events_job(spark, sf001).where("is_valid AND user_anonymous_id <> ''").collect()
+    carts, purchases = {}, {}
+    for e in events:
+        times = {"add_to_cart": carts, "conversion": purchases, "purchase": purchases}.get(e.event_type)
+        if times is not None:
+            times[e.user_anonymous_id] = max(times.get(e.user_anonymous_id, e.timestamp), e.timestamp)
+    expected = sorted((user, at) for user, at in carts.items() if user not in purchases or purchases[user] < at)
+    assert expected and len(expected) < len(carts)
+    assert sorted(map(tuple, streams.live_cart_audience_job(spark, sf001).collect())) == expected
+    parts = messages.withColumn("_p", F.abs(F.hash("message_id")) % 3).orderBy(F.desc("publish_time"))
+    for p in (2, 0, 1):
+        parts.where(F.col("_p") == p).drop("_p").repartition(2).write.parquet(str(tmp_path / f"landing/batch{p}"))
+        stream = table_stream(spark, str(tmp_path / "landing/batch*"), "message_stream", max_files=1)
+        audience.follow_audience(stream, str(tmp_path / "audience"))
+    assert sorted(map(tuple, audience.read_audience(spark, str(tmp_path / "audience")).collect())) == expected
