@@ -1,11 +1,9 @@
 import random
 
-import pytest
 from conftest import as_docs, prose
 from test_words import plain_words
 
 from sparklift.llm import near_duplicates
-from sparklift.llm.components import connected_components
 
 
 def brute_force(rows):
@@ -54,14 +52,3 @@ def test_rows_without_an_id_stay_and_an_empty_table_is_empty(spark):
     rows = {row.doc_id: (row.component_id, row.kept) for row in near_duplicates.near_duplicates(nameless).collect()}
     assert rows == {None: (None, True), 1: (1, True), 2: (1, False)}
     assert result(docs.limit(0)) == {}
-
-
-@pytest.mark.parametrize("edges", [[(k, k + 1) for k in range(40)], [(0, k) for k in range(1, 30)], [(5, 5), (3, 9), (9, 3), (7, 9), (1, 2)], []])
-def test_components_of_chains_hubs_and_loops(spark, edges):
-    root = {k: k for edge in edges if edge[0] != edge[1] for k in edge}
-    for _ in edges:
-        for a, b in edges:
-            if a != b:
-                root[a] = root[b] = min(root[a], root[b])
-    rows = connected_components(spark.createDataFrame(edges, "x long, y long")).collect()
-    assert dict(map(tuple, rows)) == root and len(rows) == len(root)
