@@ -138,12 +138,15 @@ def parse_json(text) -> Column:
     """JSON text as a VARIANT; NULL unless the whole text is one JSON value.
 
     The built-in parser stops after the first value. Inside an array and before an end mark, anything
-    that follows the value either breaks the array or moves the mark.
+    that follows the value either breaks the array or moves the mark. The mark is the text's own digest, so no
+    text can hold it.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "end"]')))
+    mark = F.sha2(text, 256)
+    wrapped = F.struct(F.try_parse_json(F.concat(F.lit("["), text, F.lit(', "'), mark, F.lit('"]'))).alias("value"), mark.alias("mark"))
 
-    def first_if_only(value: Column) -> Column:
-        ends_there = (F.try_variant_get(value, "$[1]", "string") == "end") & F.try_variant_get(value, "$[2]", "variant").isNull()
+    def first_if_only(parsed: Column) -> Column:
+        value = parsed["value"]
+        ends_there = (F.try_variant_get(value, "$[1]", "string") == parsed["mark"]) & F.try_variant_get(value, "$[2]", "variant").isNull()
         return F.when(ends_there, F.try_variant_get(value, "$[0]", "variant"))
 
     # As an element, the parsed value is computed once, although three places read it.

@@ -89,6 +89,11 @@ def with_did_flags(
     )
 
 
+def in_groups(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The events that belong to a group; all of them where there is nothing to group by."""
+    return events.where(F.col(by[0]).isNotNull()) if by else events
+
+
 def did_cells(
     events: DataFrame,
     split,
@@ -220,7 +225,7 @@ def did_effect(
     """
     by = list(by)
     flagged = with_did_flags(
-        events.where(F.col(by[0]).isNotNull()), split, treatment_channel, outcome_metric
+        in_groups(events, by), split, treatment_channel, outcome_metric
     ).select(*by, "is_treatment", "is_post", "outcome")
     return effect_from_moments(cell_moments(flagged, by), by, alpha)
 

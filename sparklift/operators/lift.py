@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import to_utc_timestamp_literal, utc_date
-from .did import CELLS, outcome_value, post_flag, treatment_flag
+from .did import CELLS, in_groups, outcome_value, post_flag, treatment_flag
 
 
 def mean_lift(
@@ -17,12 +17,12 @@ def mean_lift(
     outcome_metric: str = "conversion",
     by: Sequence[str] = ("campaign_id",),
 ) -> DataFrame:
-    """Treated minus control mean outcome per group, with no time period."""
+    """Treated minus control mean outcome per group, or of all events without ``by``, with no time period."""
     by = list(by)
     treated = treatment_flag(treatment_channel)
     y = outcome_value(outcome_metric)
     return (
-        events.where(F.col(by[0]).isNotNull())
+        in_groups(events, by)
         .groupBy(*by)
         .agg(
             F.avg(F.when(treated, y)).alias("treatment_mean"),

@@ -8,9 +8,11 @@ panel bounded by campaigns and days rather than events, with numpy inside ``appl
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import sys
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
@@ -56,11 +58,19 @@ class ModelRegistry:
     def get(self, name: str) -> LiftModel | None:
         return self.models.get(name)
 
+    def require(self, name: str) -> LiftModel:
+        """The model of that name; an unknown one is an error that lists those there are."""
+        if name not in self.models:
+            raise ValueError(f"Unknown model: {name}; registered are {', '.join(self.list())}")
+        return self.models[name]
+
     def list(self) -> list[str]:
         return sorted(self.models)
 
 
 def _did_model(events: DataFrame, by: list[str], params: dict) -> DataFrame:
+    if params.get("campaign_id"):
+        events = events.where(F.col("campaign_id") == params["campaign_id"])
     return did.did_effect(
         events,
         params.get("split_date", "2025-11-01T00:00:00Z"),
@@ -82,6 +92,10 @@ def default_registry() -> ModelRegistry:
     return registry
 
 
+RUN_STATISTICS = [
+    "campaign_id", "treatment_mean", "control_mean", "effect_size", "standard_error", "p_value",
+    "confidence_interval_lower", "confidence_interval_upper", "error",
+]
 OUTPUT_CONTRACT = ["effect_size", "confidence_interval_lower", "confidence_interval_upper", "p_value", "diagnostics"]
 
 
@@ -119,13 +133,50 @@ def apply_model(
     by: Sequence[str] = ("campaign_id",),
 ) -> DataFrame:
     """Run a registered model per group, stamp its output and append it to the results table."""
-    model = registry.get(model_name)
-    if model is None:
-        raise ValueError(f"Unknown model: {model_name}")
+    model = registry.require(model_name)
     stamped = stamp_results(model.fit(events, list(by), params), model, params, client_id, run_time, analysis_id)
     stamped.write.mode("append").partitionBy("analysis_date").parquet(results_path)
+    # models differ in their columns, and the table holds those of all
+    results = events.sparkSession.read.option("mergeSchema", "true").parquet(results_path)
+    return results.where(F.col("analysis_id") == F.lit(analysis_id))
+
+
+def run_registered_model(
+    events: DataFrame,
+    registry: ModelRegistry,
+    model_name: str,
+    params: dict,
+    client_id: str,
+    results_path: str,
+    run_time=None,
+    analysis_id: str | None = None,
+) -> DataFrame:
+    """One registered model run by its name over all of ``events``: its result is stored, and returned as a run summary.
+
+    While it runs, the model's view of the events has a name of its own. An unknown name is an error that lists the
+    registered ones, raised before any data is read. Statistics that a model doesn't give are NULL.
+    """
+    registry.require(model_name)
     spark = events.sparkSession
-    return spark.read.parquet(results_path).where(F.col("analysis_id") == F.lit(analysis_id))
+    analysis_id = analysis_id or str(uuid.uuid4())
+    run_time = run_time or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    view = f"analysis_{uuid.uuid4().hex}"
+    events.createOrReplaceTempView(view)
+    try:
+        rows = spark.table(view)
+        data_rows = rows.count()
+        done = apply_model(rows, registry, model_name, params, client_id, results_path, run_time, analysis_id, by=())
+    finally:
+        spark.catalog.dropTempView(view)
+    given = {name: F.col(name) if name in done.columns else F.lit(None) for name in RUN_STATISTICS}
+    return done.select(
+        F.lit("success").alias("status"),
+        "model_name",
+        "client_id",
+        F.lit(data_rows).cast("long").alias("data_rows"),
+        F.lit(1).cast("long").alias("result_rows"),
+        *(value.cast("string" if name in ("campaign_id", "error") else "double").alias(name) for name, value in given.items()),
+    )
 
 
 # ---- user connectors -----------------------------------------------------------------------

@@ -3,18 +3,18 @@
 Each request names a campaign, a split (or none, meaning the campaign's median time), a treatment
 channel and an outcome. Joining the events to the requests would copy every event of a popular
 campaign once per request, so the events are first reduced to per-(campaign, channel, day) sums.
-Each request then reads only those small rows: days before its split day are pre, later days
+Each request then reads the running totals at its split day: days before it are pre, later days
 post. Only a split that is not at midnight needs the events of its own day, and only those are
 read again, for the distinct (campaign, split) pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import broadcast_if_small, cut_lineage
-from ..functions.columns import parse_split_text, revenue_value, utc_date
+from ..functions.columns import parse_json, parse_split_text, revenue_value, utc_date
 from . import did
 from .median import exact_median_split
 
@@ -43,7 +43,7 @@ ANSWER_COLUMNS = [
 
 def params_object(params: Column) -> Column:
     """The parameters as a VARIANT object; NULL, unparseable or non-object text counts as {}."""
-    parsed = F.try_parse_json(params)
+    parsed = parse_json(params)
     return F.when(F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT")), parsed).otherwise(
         F.parse_json(F.lit("{}"))
     )
@@ -80,6 +80,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     return staged.withColumn("_failure", error).drop("_p", "_split_text")
 
 
+DAILY_SUMS = ["n", "nc", "sr", "sr2"]
+
+
 def _daily_sums() -> list[Column]:
     """Rows, conversions, and the sum and sum of squares of revenue."""
     r = revenue_value("revenue_usd")
@@ -91,6 +94,32 @@ def _daily_sums() -> list[Column]:
     ]
 
 
+def _arm_sums(suffix: str) -> list[Column]:
+    """The sums of ``_daily_sums`` for rows of the treated channel (``t_``) and all others (``c_``)."""
+    treated = F.coalesce(F.col("marketing_channel") == F.col("_channel"), F.lit(False))
+    return [F.sum(F.when(arm, F.col(m)).otherwise(0)).alias(f"{name}_{suffix}_{m}") for name, arm in (("t", treated), ("c", ~treated)) for m in DAILY_SUMS]
+
+
+def totals_at_splits(daily: DataFrame, asked: DataFrame) -> DataFrame:
+    """For each campaign, treated channel and split day asked for, the sums before that day (``pre``) and of all days.
+
+    The split days are sorted in between the days of their campaign and read the running totals there, so the
+    cost depends on days and on the different channels asked for, not on how many requests there are.
+    """
+    pair = ["campaign_id", "_channel"]
+    pairs = broadcast_if_small(asked.select(pair).distinct())
+    days = daily.join(pairs, "campaign_id").groupBy(*pair, F.col("_day").alias("_split_day")).agg(*_arm_sums("day"))
+    splits = asked.select(*pair, "_split_day").distinct().withColumn("_is_split", F.lit(True))
+    rows = days.unionByName(splits, allowMissingColumns=True)
+    whole = Window.partitionBy(*pair)
+    before = whole.orderBy("_split_day", F.desc("_is_split")).rowsBetween(Window.unboundedPreceding, -1)
+    sums = [(f"{arm}_day_{m}", f"{arm}_{{}}_{m}") for arm in "tc" for m in DAILY_SUMS]
+    rows = rows.select(
+        *pair, "_split_day", "_is_split", *(F.sum(day).over(frame).alias(name.format(period)) for day, name in sums for period, frame in (("pre", before), ("all", whole)))
+    )
+    return rows.where("_is_split").drop("_is_split")
+
+
 def answer_runnable(events: DataFrame, runnable: DataFrame, alpha: float = 0.05) -> DataFrame:
     """DiD statistics for each runnable request (message_id, campaign_id, _split_given,
     _channel, _metric), over all of its campaign's events, with no window."""
@@ -115,29 +144,17 @@ def answer_runnable(events: DataFrame, runnable: DataFrame, alpha: float = 0.05)
         .agg(*_daily_sums())
     )
 
-    def pick(metric: Column, which: str) -> Column:
-        s = F.when(metric == "conversion", F.col("nc")).when(metric == "revenue", F.col("sr")).otherwise(F.col("n"))
-        q = F.when(metric == "conversion", F.col("nc")).when(metric == "revenue", F.col("sr2")).otherwise(F.col("n"))
-        return s if which == "s" else q
-
-    def cell_sums(joined: DataFrame, pre: Column, prefix: str) -> DataFrame:
-        treated = F.coalesce(F.col("marketing_channel") == F.col("_channel"), F.lit(False))
-        m = F.col("_metric")
-        out = []
-        for arm, flag in (("t", treated), ("c", ~treated)):
-            for period, cond in (("pre", pre), ("all", F.lit(True))):
-                if prefix == "x" and period == "all":
-                    continue
-                sel = flag & cond
-                out += [
-                    F.sum(F.when(sel, F.col("n")).otherwise(0)).alias(f"{prefix}_{arm}_{period}_n"),
-                    F.sum(F.when(sel, pick(m, "s")).otherwise(0.0)).alias(f"{prefix}_{arm}_{period}_s"),
-                    F.sum(F.when(sel, pick(m, "q")).otherwise(0.0)).alias(f"{prefix}_{arm}_{period}_q"),
-                ]
-        return joined.groupBy("message_id").agg(*out)
-
-    by_day = cell_sums(asked.join(daily, "campaign_id"), F.col("_day") < F.col("_split_day"), "d")
-    exact = cell_sums(asked.join(split_day_pre, ["campaign_id", "split"]), F.lit(True), "x")
+    def chosen(prefix: str, metric: Column = F.col("_metric")) -> list[Column]:
+        """Rows, and sum and sum of squares of the outcome that the request asks for."""
+        n, conversions, revenue, squares = (F.col(f"{prefix}_{m}") for m in DAILY_SUMS)
+        total = F.when(metric == "conversion", conversions).when(metric == "revenue", revenue).otherwise(n)
+        square = F.when(metric == "conversion", conversions).when(metric == "revenue", squares).otherwise(n)
+        return [n.alias(f"{prefix}_n"), total.alias(f"{prefix}_s"), square.alias(f"{prefix}_q")]
+
+    by_day = asked.join(broadcast_if_small(totals_at_splits(daily, asked)), ["campaign_id", "_channel", "_split_day"])
+    by_day = by_day.select("message_id", *(c for arm in "tc" for period in ("pre", "all") for c in chosen(f"{arm}_{period}")))
+    exact = asked.join(split_day_pre, ["campaign_id", "split"]).groupBy("message_id", "_metric").agg(*_arm_sums("x"))
+    exact = exact.select("message_id", *(c for arm in "tc" for c in chosen(f"{arm}_x")))
     sums = asked.select("message_id", "split").join(by_day, "message_id", "left").join(exact, "message_id", "left")
 
     def v(name: str, default=0):
@@ -145,8 +162,8 @@ def answer_runnable(events: DataFrame, runnable: DataFrame, alpha: float = 0.05)
 
     cells = {}
     for arm in ("t", "c"):
-        pre = {k: v(f"d_{arm}_pre_{k}") + v(f"x_{arm}_pre_{k}") for k in ("n", "s", "q")}
-        allv = {k: v(f"d_{arm}_all_{k}") for k in ("n", "s", "q")}
+        pre = {k: v(f"{arm}_pre_{k}") + v(f"{arm}_x_{k}") for k in ("n", "s", "q")}
+        allv = {k: v(f"{arm}_all_{k}") for k in ("n", "s", "q")}
         post = {k: allv[k] - pre[k] for k in ("n", "s", "q")}
         cells[("1" if arm == "t" else "0") + "0"] = pre
         cells[("1" if arm == "t" else "0") + "1"] = post

@@ -11,7 +11,7 @@ from ..config import cut_lineage, fresh_path, path_exists, use_utc
 from ..functions.columns import filter_computed, parse_json, utc_date
 from ..operators import ingest
 from ..sinks.keyed import KeyedEventTable
-from ..sinks.tables import content_tag, read_back, replace_batch, write_events
+from ..sinks.tables import content_tag, read_back, replace_batch, with_event_date
 from ..sources import api, csv_uploads, messages, orders
 from ..streaming.runner import batch_tag, run_until_caught_up, stream_source_path, table_stream
 from ..tables import CANONICAL_COLUMNS, read_table
@@ -360,20 +360,21 @@ def shop_order_sync_job(spark, tables_dir, work_dir=None):
 
 # ---- one table, three writers ---------------------------------------------------------------
 
-UNIFIED_COLUMNS = DATED_COLUMNS + ["source"]
+def store_source(rows: DataFrame, table_path: str, source: str) -> None:
+    """Write one source's rows into its own partitions of the unified event table, conformed by column name.
 
-
-def append_canonical(rows: DataFrame, table_path: str, source: str) -> None:
-    """Append rows to the unified day-partitioned event table, conformed by column name."""
-    write_events(rows.select(*[F.col(c) for c in CANONICAL_COLUMNS]).withColumn("source", F.lit(source)), table_path, ("source",))
+    ``rows`` are all that the source has stored, so a later run replaces what an earlier one wrote.
+    """
+    replace_batch(rows.select(*CANONICAL_COLUMNS, "event_date"), table_path, source, "event_date")
 
 
 def unified_event_table_job(spark, tables_dir, work_dir=None):
     """The one canonical event table that the stream, upload and shop-order writers append to."""
     root = work_dir or fresh_path(spark, "unified")
     table = f"{root}/events"
-    append_canonical(stream_event_ingest_job(spark, tables_dir, f"{root}/stream"), table, "stream")
-    append_canonical(csv_upload_ingest_job(spark, tables_dir, f"{root}/csv"), table, "csv")
-    append_canonical(shop_order_sync_job(spark, tables_dir, f"{root}/shop"), table, "shop")
-    return read_back(spark, table, UNIFIED_COLUMNS)
+    store_source(stream_event_ingest_job(spark, tables_dir, f"{root}/stream"), table, "stream")
+    store_source(csv_upload_ingest_job(spark, tables_dir, f"{root}/csv"), table, "csv")
+    shop = shop_order_sync_job(spark, tables_dir, f"{root}/shop")
+    store_source(with_event_date(shop), table, "shop")
+    return spark.read.parquet(table).select(*DATED_COLUMNS, F.col("batch_id").alias("source"))
 

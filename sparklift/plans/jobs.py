@@ -4,13 +4,16 @@ command-line single analysis. Each is a function of ``(spark, tables_dir)``."""
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import cut_lineage, fresh_path, use_utc
+from ..config import cut_lineage, fresh_path, path_exists, use_utc
 from ..functions.columns import to_utc_timestamp_literal
 from ..operators import did, requests
+from ..operators.models import ModelRegistry, default_registry, run_registered_model
 from ..sinks.keyed import KeyedEventTable
 from ..sinks.tables import content_tag, replace_batch
 from ..streaming.runner import batch_tag, run_until_caught_up, stream_source_path, table_stream
@@ -24,12 +27,21 @@ def _now_literal(run_time) -> F.Column:
     return to_utc_timestamp_literal(run_time)
 
 
+def recorded_run_time(spark: SparkSession, root: str, batch_id: str) -> dt.datetime | None:
+    """When a batch that was recorded before ran."""
+    if not path_exists(spark, f"{root}/status_log"):
+        return None
+    log = spark.read.parquet(f"{root}/status_log").where(F.col("batch_id") == F.lit(batch_id))
+    micros = log.agg(F.unix_micros(F.max("started_at"))).first()[0]
+    return None if micros is None else dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=micros)
+
+
 def record_answers(answers: DataFrame, root: str, run_time, batch_id: str | None = None) -> None:
     """Append the status log and the stamped results of answered requests. Both go into this
-    batch's own partitions, so rerunning the batch replaces them. A batch is named by its requests
-    unless it comes with a name."""
-    now = _now_literal(run_time)
+    batch's own partitions, so rerunning the batch replaces them; on whatever day that is, the batch keeps the run
+    time it was first recorded with. A batch is named by its requests unless it comes with a name."""
     batch_id = batch_id or content_tag(answers, "message_id", "publish_time")
+    now = _now_literal(recorded_run_time(answers.sparkSession, root, batch_id) or run_time)
     replace_batch(requests.status_log(answers, now), f"{root}/status_log", batch_id)
     replace_batch(requests.stamped_results(answers, now), f"{root}/results", batch_id, "analysis_date")
 
@@ -107,16 +119,16 @@ def run_single_analysis(
     results_path: str,
     run_time=None,
     analysis_id: str | None = None,
+    registry: ModelRegistry | None = None,
 ) -> DataFrame:
     """Run one named analysis, append its stamped result, and return the run summary.
 
-    An unknown model or a missing campaign is an error raised before any data is read.
+    ``did`` works on the campaign that ``params`` names; every other model of the registry (by default the built-in ones)
+    on all events. An unknown model or a missing campaign is an error raised before any data is read.
     """
-    import json
-    import uuid
-
     if model != requests.SUPPORTED_MODEL:
-        raise ValueError(f"{requests.UNKNOWN_MODEL}{model}")
+        registry = registry or default_registry()
+        return run_registered_model(events, registry, model, params, client_id, results_path, run_time, analysis_id).select(SINGLE_COLUMNS)
     campaign = params.get("campaign_id")
     if not campaign:
         raise ValueError(requests.MISSING_CAMPAIGN)
@@ -173,6 +185,7 @@ def run_single_analysis_job(
     params=None,
     results_path=None,
     run_time=None,
+    registry=None,
 ):
     """The command-line entry point: one named analysis with given parameters."""
     params = params or {
@@ -183,4 +196,4 @@ def run_single_analysis_job(
     }
     use_utc(spark)
     path = results_path or fresh_path(spark, "single_results")
-    return run_single_analysis(events_table(spark, tables_dir), model, params, client_id, path, run_time)
+    return run_single_analysis(events_table(spark, tables_dir), model, params, client_id, path, run_time, registry=registry)

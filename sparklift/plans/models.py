@@ -38,7 +38,6 @@ def custom_lift() -> models.LiftModel:
         treated = F.coalesce(F.col("marketing_channel") == "paid_search", F.lit(False))
         metric = F.coalesce(F.col("event_type") == "conversion", F.lit(False)).cast("double")
         means = view.groupBy(*by).agg(
-            F.count("*").alias("data_rows"),
             F.avg(F.when(treated, metric)).alias("treatment_mean"),
             F.avg(F.when(~treated, metric)).alias("control_mean"),
         )
@@ -47,27 +46,19 @@ def custom_lift() -> models.LiftModel:
     return models.LiftModel("custom_lift", fit)
 
 
-def registered_model_run_job(spark, tables_dir, model="custom_lift", client_id="cli-local", params=None, results_path=None):
-    """One registered model run by its name over all stored events; its stamped result is appended and summarised.
-
-    The model's view of the events has a name of its own while it runs. An unknown name is an error
-    that lists the registered ones, raised before any data is read.
-    """
+def registered_model_run_job(
+    spark, tables_dir, model="custom_lift", client_id="cli-local", params=None, results_path=None, run_time=None, analysis_id=None
+):
+    """One registered model run by its name over all stored events; its stamped result is appended and summarised."""
     registry = models.default_registry()
     registry.register(custom_lift())
-    if registry.get(model) is None:
-        raise ValueError(f"Unknown model: {model}; registered are {', '.join(registry.list())}")
+    registry.require(model)
     path = results_path or fresh_path(spark, "model_results")
-    now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    view = f"analysis_{uuid.uuid4().hex}"
-    events_table(spark, tables_dir).createOrReplaceTempView(view)
-    try:
-        done = models.apply_model(spark.table(view), registry, model, params or {}, client_id, path, now, str(uuid.uuid4()), by=())
-    finally:
-        spark.catalog.dropTempView(view)
+    done = models.run_registered_model(
+        events_table(spark, tables_dir), registry, model, params or {}, client_id, path, run_time, analysis_id
+    )
     return done.select(
-        F.lit("success").alias("status"), "model_name", "client_id", "data_rows", F.lit(1).cast("long").alias("result_rows"),
-        "treatment_mean", "control_mean", "effect_size",
+        "status", "model_name", "client_id", "data_rows", "result_rows", "treatment_mean", "control_mean", "effect_size"
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import broadcast_if_small
-from ..functions.columns import decimal_text_to_double, parse_event_time
+from ..functions.columns import decimal_text_to_double, parse_event_time, parse_json
 from ..tables import CANONICAL_COLUMNS
 
 _NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
@@ -20,7 +20,7 @@ _NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUB
 
 def flatten_orders(pages: DataFrame) -> DataFrame:
     """One row per (page, order): shop, page id, fetch time and the order as a VARIANT."""
-    orders = F.try_variant_get(F.try_parse_json("body"), "$.orders", "array<variant>")
+    orders = F.try_variant_get(parse_json(F.col("body")), "$.orders", "array<variant>")
     return pages.select(
         "shop_domain", "page_id", "fetched_at", F.explode_outer(orders).alias("order")
     ).where(F.col("order").isNotNull())

@@ -1,11 +1,14 @@
 """Answering the job queue: each request against an independent single-campaign estimate, the
 stream worker against the batch run, and the command-line run."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from sparklift.operators import did, requests
-from sparklift.plans import jobs
+from sparklift.operators.models import default_registry
+from sparklift.plans import jobs, models
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +62,38 @@ def test_single_analysis(spark, sf001, tmp_path):
         jobs.run_single_analysis_job(spark, sf001, params={"split_date": "2025-11-01"}, results_path=str(tmp_path / "r"))
     none = jobs.run_single_analysis_job(spark, sf001, params={"campaign_id": "no-such-campaign"}, results_path=str(tmp_path / "r")).first()
     assert none.error == did.NO_DATA and none.data_rows == 0 and none.effect_size is None
+
+
+def test_any_registered_model_runs_by_name(spark, sf001, tmp_path):
+    events = spark.read.parquet(f"{sf001}/event_log.parquet")
+    registry = default_registry()
+    registry.register(models.custom_lift())
+    path = str(tmp_path / "r")
+    single = jobs.run_single_analysis_job(spark, sf001, model="custom_lift", params={"b": 1, "a": 2}, results_path=path, registry=registry).first()
+    run = {name: models.registered_model_run_job(spark, sf001, name, results_path=path, analysis_id=name).first() for name in registry.list()}
+    treated = F.coalesce(F.col("marketing_channel") == "paid_search", F.lit(False))
+    metric = (F.col("event_type") == "conversion").cast("double")
+    means = events.agg(F.avg(F.when(treated, metric)), F.avg(F.when(~treated, metric)), F.count("*")).first()
+    for name in ("custom_lift", "mean_lift"):
+        assert (run[name].treatment_mean, run[name].control_mean) == pytest.approx(means[:2]) and run[name].data_rows == means[2]
+    assert single.effect_size == run["custom_lift"].effect_size == pytest.approx(means[0] - means[1])
+    pooled = did.did_effect(events.withColumn("everything", F.lit(1)), "2025-11-01", "paid_search", "conversion", by=["everything"]).first()
+    assert run["did"].effect_size == pytest.approx(pooled.effect_size) and run["did"].treatment_mean is None
+    stored = spark.read.parquet(path)
+    assert stored.count() == 4 and stored.where("model_parameters = '{\"a\":2,\"b\":1}' AND model_version = '1.0.0'").count() == 1
+    with pytest.raises(ValueError, match="custom_lift, did, mean_lift"):
+        models.registered_model_run_job(spark, "/no/such/tables", "Did")
+
+
+def test_a_rerun_on_another_day_stores_nothing_twice(spark, sf001, tmp_path):
+    for day in (1, 2):
+        jobs.analysis_job_run_job(spark, sf001, str(tmp_path), dt.datetime(2026, 1, day, 23, 59))
+    results = spark.read.parquet(str(tmp_path / "results"))
+    assert results.count() == results.select("analysis_id").distinct().count() > 0
+    assert results.select("analysis_timestamp").distinct().count() == 1
+
+
+def test_parameters_with_anything_after_the_object_count_as_none(spark):
+    texts = ['{"campaign_id":"c"}', '{"campaign_id":"c"} junk', '{"campaign_id":"c"}, "end"] junk', "[1]", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "params string").select(requests.sorted_params_json(F.col("params")))
+    assert [row[0] for row in rows.collect()] == [texts[0], *["{}"] * 5]
