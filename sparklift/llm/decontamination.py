@@ -1,12 +1,13 @@
 """Find the documents that contain benchmark items, however long the documents are.
 
-A document contains an item when it has at least 75 % of the item's distinct five-word shingles. A
-MinHash sketch of a whole long document says nothing about a short passage in it, so sizes are
-matched first. Items are parted into size classes (up to 8 shingles, up to 16, and so on), and for
-each class the documents are searched in overlapping windows of twice that size, so that any passage
-as long as an item lies whole in one window. Item and window then have a Jaccard similarity of at
-least 0.17, and share one of 64 minima but for 6 cases in a million. Each document and item that meet
-in this way are compared by their exact shingle sets.
+A document contains an item when it has at least 75 % of the item's distinct five-word shingles, or, for an
+item of fewer words, the item's words in a row. A MinHash sketch of a whole long document says nothing about a
+short passage in it, so sizes are matched first. Items are parted into size classes (up to 8 shingles, up to 16,
+and so on), and for each class but the first the documents are searched in overlapping windows of twice that size,
+so that any passage as long as an item lies whole in one window. Item and window then have a Jaccard similarity of at
+least 0.17, and share one of 64 minima but for 6 cases in a million. Minima say too little about the few shingles of the
+first class, so these are looked up as they are. Each document and item that meet are compared by their exact
+shingle sets.
 
 Minima of small windows are combined into those of larger ones, so every shingle is hashed once.
 """
@@ -21,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklift.llm.mixture import word_count
 from sparklift.llm.near_duplicates import minima
 from sparklift.llm.storage import id_and_text
-from sparklift.llm.words import distinct, hashed_words, shingles
+from sparklift.llm.words import distinct, hashed_words, runs, shingles
 
 SHINGLE_WORDS = 5
 CONTAINED_PERCENT = 75
@@ -37,17 +39,40 @@ class Items:
     """Benchmark items as shingle sets, with the minima of each size class ready for lookup."""
 
     def __init__(self, texts: list[str]):
-        sets, at = distinct(*shingles(*hashed_words(pa.array(texts, pa.string())), SHINGLE_WORDS))
+        words, word_at = hashed_words(pa.array(texts, pa.string()))
+        n_words = np.diff(word_at)
+        sets, at = distinct(*shingles(words, word_at, SHINGLE_WORDS))
         self.sets = np.split(sets, at[1:-1])
         least, sizes = minima(sets, at, FUNCTIONS), np.diff(at)
+        # an item of fewer words is one shingle, the hash of its words in a row
+        self.phrases = {n: self._by_hash(np.flatnonzero(n_words == n)) for n in range(1, SHINGLE_WORDS) if (n_words == n).any()}
+        self.short = self._by_hash(np.flatnonzero((n_words >= SHINGLE_WORDS) & (sizes <= SMALLEST_CLASS)))
         self.classes = []
-        low, high = 0, SMALLEST_CLASS
+        low, high = SMALLEST_CLASS, 2 * SMALLEST_CLASS
         while low < sizes.max(initial=0):
             items = np.flatnonzero((sizes > low) & (sizes <= high))
             order = np.argsort(least[items], axis=0)
             self.classes.append((items[order], np.take_along_axis(least[items], order, axis=0)))
             low, high = high, 2 * high
 
+    def _by_hash(self, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Shingles in order, and their items: of each item so many that a document which contains it has one of them."""
+        spare = [len(self.sets[k]) * (100 - CONTAINED_PERCENT) // 100 for k in items]
+        hashes = np.concatenate([np.zeros(0, np.uint64), *(self.sets[k][: n + 1] for k, n in zip(items, spare, strict=True))])
+        order = np.argsort(hashes)
+        return hashes[order], np.repeat(items, np.array(spare, np.int64) + 1)[order]
+
+
+def lookup(values: np.ndarray, hashes: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``values`` of each of the sorted ``hashes``, and the items that those belong to."""
+    common = np.zeros(1 << 16, bool)
+    common[hashes >> np.uint64(48)] = True
+    maybe = np.flatnonzero(common[values >> np.uint64(48)])
+    first, end = (np.searchsorted(hashes, values[maybe], side) for side in ("left", "right"))
+    times = end - first
+    offset = np.repeat(first - np.append(0, np.cumsum(times))[:-1], times)
+    return np.repeat(maybe, times), items[offset + np.arange(len(offset))]
+
 
 def meetings(windows: np.ndarray, items: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows and items that share a minimum, as two columns of numbers."""
@@ -67,12 +92,20 @@ def meetings(windows: np.ndarray, items: np.ndarray, least: np.ndarray) -> tuple
 def search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     """Each document with the places of the items that it contains."""
     for batch in batches:
-        values, at = shingles(*hashed_words(batch["text"]), SHINGLE_WORDS)
-        candidates = [np.zeros(0, np.int64)]
+        words, word_at = hashed_words(batch["text"])
+        values, at = shingles(words, word_at, SHINGLE_WORDS)
+        phrases = [np.zeros(0, np.int64)]
+        for size, known in items.phrases.items():
+            place, item = lookup(runs(words, size), *known)
+            doc = np.searchsorted(word_at, place, "right") - 1
+            whole = place + size <= word_at[doc + 1]
+            phrases.append((doc * len(items.sets) + item)[whole])
+        place, item = lookup(values, *items.short)
+        candidates = [(np.searchsorted(at, place, "right") - 1) * len(items.sets) + item]
         least, starts = None, at
-        for members, lookup in items.classes:
+        for members, known in items.classes:
             # the blocks of each document, made from two of the last size
-            step = SMALLEST_CLASS if least is None else 2
+            step = 2 * SMALLEST_CLASS if least is None else 2
             counts = -(-np.diff(starts) // step)
             ends = np.append(0, np.cumsum(counts))
             owner = np.repeat(np.arange(len(counts)), counts)
@@ -85,7 +118,7 @@ def search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Recor
             windows = least.copy()
             neighbours = np.flatnonzero(owner[:-1] == owner[1:])
             windows[neighbours] = np.minimum(least[neighbours], least[neighbours + 1])
-            window, item = meetings(windows, members, lookup)
+            window, item = meetings(windows, members, known)
             candidates.append(owner[window] * len(items.sets) + item)
         pairs = np.unique(np.concatenate(candidates))
         docs, places = np.divmod(pairs, max(1, len(items.sets)))
@@ -97,28 +130,36 @@ def search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Recor
             shared[k] = np.isin(items.sets[place], whole, assume_unique=True).sum()
         sizes = np.array([len(items.sets[place]) for place in places], np.int64)
         contained = 100 * shared >= CONTAINED_PERCENT * sizes
+        phrase_docs, phrase_places = np.divmod(np.unique(np.concatenate(phrases)), max(1, len(items.sets)))
+        ones = np.ones(len(phrase_docs), np.int64)
         yield pa.RecordBatch.from_pydict(
             {
-                "id": batch["id"].take(pa.array(docs[contained])),
-                "place": places[contained],
-                "n_shared": shared[contained],
-                "n_shingles": sizes[contained],
+                "id": batch["id"].take(pa.array(np.append(docs[contained], phrase_docs))),
+                "place": np.append(places[contained], phrase_places),
+                "n_shared": np.append(shared[contained], ones),
+                "n_shingles": np.append(sizes[contained], ones),
             }
         )
 
 
 def contained_items(
-    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+    least_words: int = 1,
 ) -> DataFrame:
     """One row for each document and benchmark item that it contains.
 
     Returns ``id_col``, ``item_id_col``, ``n_shared`` and ``n_shingles`` (of the item), and ``containment``,
-    their ratio. A text of one to four words is one shingle, so such an item is found only where it is the
-    whole document; null and empty texts contain nothing and are nowhere. Repeated rows on either side are
+    their ratio. An item of one to four words counts as one shingle and is found wherever these words stand in a row;
+    ``least_words`` leaves out shorter items, which can be everyday phrases. Null and empty texts contain nothing and are nowhere. Repeated rows on either side are
     reported each time. Other columns are ignored; an empty table on either side gives an empty result.
     """
     rows = id_and_text(docs, id_col, text_col)
-    items = id_and_text(benchmark, item_id_col, item_text_col)
+    items = id_and_text(benchmark, item_id_col, item_text_col).where(word_count(F.col("text")) >= least_words)
     count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     passes = max(1, -(-count // ITEMS_IN_PASS), -(-size // BYTES_IN_PASS))
     types = {name: frame.schema["id"].dataType.simpleString() for name, frame in (("doc", rows), ("item", items))}

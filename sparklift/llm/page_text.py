@@ -26,25 +26,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparklift.config import cut_lineage
 from sparklift.llm.storage import bounded_batches
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
-      | <(?P<raw>script|style|noscript|template|svg|iframe|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)
+      | <svg\b(?:"[^"]*"|'[^']*'|[^'">])*?/>
+      | <(?P<part>svg|template)\b.*?</(?P=part)\s*>
+      | <(?P<raw>script|style|noscript|iframe|textarea)\b.*?(?:</(?P=raw)\s*>|\Z)
       | <(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<more>(?:"[^"]*"|'[^']*'|[^'">])*+|[^>]*)>
       | <[!?][^>]*>""",
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
 NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.IGNORECASE)
-# Tags inside a line of text; all others end a block.
-INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
-VOID = set("area base col embed hr input link meta param source track".split())
+# Tags that end a block of text; all others, known or not, stand inside a line.
+BLOCK = set(
+    "address article aside blockquote body button caption center col colgroup dd details dialog dir div dl dt fieldset figcaption figure footer form frameset"
+    " h1 h2 h3 h4 h5 h6 head header hgroup hr html label legend li main menu nav ol optgroup option p pre search section select summary table tbody td tfoot"
+    " th thead title tr ul".split()
+)
+VOID = set("col hr".split())
 # A new one of these ends an open one of the same kind; any block ends an open paragraph.
 SELF_ENDING = set("li dt dd tr td th option p".split())
 PAGE_FURNITURE = set("head nav footer aside form button select label menu dialog".split())
 FURNITURE_WORD = (
     r"(?:ads?|advert\w*|banner|promo\w*|sponsor\w*|nav|navigation|navbar|menu|breadcrumbs?|sidebar|side|footer|header|masthead|cookies?|consent"
-    r"|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|replies|respond|widget"
+    r"|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommended|comments?|replies|respond|responses|discussions?|reactions|disqus|widget"
     r"|toolbar|pagination|pager|copyright|complementary|contentinfo)"
 )
 # A whole class, id or role: 'site-footer' and 'comment-list' are furniture, 'has-sidebar' and 'content-sidebar-wrap' aren't.
@@ -56,6 +63,9 @@ FURNITURE_NAME = re.compile(
 )
 LONGEST_GROUP = 4
 HOSTS_AT_ONCE = 2_000
+# Wrappers of one host are merged in so many parts, then these.
+PARTS = 32
+WRAPPERS_TO_BROADCAST = 64 << 20
 MAIN_SHARE = 0.6
 # Text must be the same in so many different pages to count as constant.
 ENOUGH_PAGES = 3
@@ -179,7 +189,7 @@ def read_page(page: str, url: str | None = None) -> Node:
         tag = (token["tag"] or "").lower()
         if tag == "br":
             parts.append(" ")
-        if not tag or tag in INLINE:
+        if tag not in BLOCK:
             continue
         end_block()
         if token["end"]:
@@ -372,9 +382,13 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?(?:www\.|m\.)?([^/:?#]*)", 1))
     rows = bounded_batches(pages).select("page_id", "url", host.alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-    made = rows.select("host", "url", "html").mapInArrow(infer_wrappers, "host string, wrapper binary")
-    made = made.groupBy("host").agg(F.collect_list("wrapper").alias("made"))
-    wrappers = made.mapInArrow(merge_wrappers, "host string, wrapper binary")
+    wrappers = rows.select("host", "url", "html").mapInArrow(infer_wrappers, "host string, wrapper binary")
+    for part in (F.pmod(F.xxhash64("wrapper"), F.lit(PARTS)), F.lit(0)):
+        made = wrappers.groupBy("host", part.alias("part")).agg(F.collect_list("wrapper").alias("made"))
+        wrappers = made.mapInArrow(merge_wrappers, "host string, wrapper binary")
+    wrappers = cut_lineage(wrappers)
+    if wrappers.agg(F.coalesce(F.sum(F.octet_length("wrapper")), F.lit(0))).first()[0] <= WRAPPERS_TO_BROADCAST:
+        wrappers = F.broadcast(wrappers)  # pages then stay where they are
     id_type = rows.schema["page_id"].dataType.simpleString()
     texts = rows.join(wrappers, "host").mapInArrow(extract, f"page_id {id_type}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -43,7 +43,7 @@ def test_policies_and_ablation_read_the_same_bits(spark, odd_texts):
 def test_finds_every_contained_item(spark):
     items = [prose(900 + k, 5 + 9 * k, 3000) for k in range(16)] + ["only three words", None, ""]
     long = prose(50, 4000, 3000).split()
-    texts, expected = [None, "", "only THREE words", "not only three words"], {(2, 16)}
+    texts, expected = [None, "", "only THREE words", "not only three words", "only three", "words only three"], {(2, 16), (3, 16)}
     for k, item in enumerate(items[:16]):
         words, start = item.split(), 37 * k
         if k % 2:
@@ -56,7 +56,13 @@ def test_finds_every_contained_item(spark):
         words = plain_words(text)
         return {tuple(words[k : k + 5]) for k in range(len(words) - 4)} or {tuple(words)} - {()}
 
-    brute = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if shingles(item) and 100 * len(shingles(item) & shingles(t)) >= 75 * len(shingles(item))}
+    def contains(text, item):
+        words, item_words = plain_words(text), plain_words(item)
+        if len(item_words) < 5:
+            return item_words and any(words[k : k + len(item_words)] == item_words for k in range(len(words)))
+        return 100 * len(shingles(item) & shingles(text)) >= 75 * len(shingles(item))
+
+    brute = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if contains(t, item)}
     docs = as_docs(spark, texts)
     found = {(row.doc_id, row.item_id) for row in decontamination.contained_items(docs, benchmark).collect()}
     assert found == brute and len(found & expected) >= 14
@@ -69,6 +75,16 @@ def test_finds_every_contained_item(spark):
     assert decontamination.contained_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_finds_every_short_item_inside_longer_texts(spark):
+    items = [prose(10_000 + k, 1 + k % 8, 50_000) for k in range(10_000)]
+    texts = [" ".join(f"{prose(k * 200 + n, 6, 90)} {item}" for n, item in enumerate(items[k * 200 : k * 200 + 200])) for k in range(50)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(row.doc_id, row.item_id) for row in decontamination.contained_items(as_docs(spark, texts), benchmark).collect()}
+    assert {(k // 200, k) for k in range(10_000)} <= found
+    long_enough = decontamination.contained_items(as_docs(spark, texts[:2]), benchmark, least_words=5)
+    assert {row.item_id for row in long_enough.collect()} == {k for k in range(400) if k % 8 >= 4}
+
+
 def test_licence_notices_match_comparing_every_passage(spark, odd_texts):
     notices = ["Released under the MIT license", "released, under the MIT  License!!", "Licensed under CC BY-NC 4.0.", "All rights reserved"]
     texts = [*odd_texts, *(f"{prose(k, 30)}\n{notice}\n{notice}\r\n" for k, notice in enumerate(notices)), "Permission is hereby\ngranted"]

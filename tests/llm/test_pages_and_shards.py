@@ -53,6 +53,18 @@ def test_every_block_of_an_article_is_read():
     assert texts_of(*pages) == expected
 
 
+def test_drawings_and_tags_inside_a_line_split_and_lose_nothing():
+    body = (
+        '<h1>Title {0}</h1><svg class="i"/><p>One <svg><path d="M0"/><text>no</text></svg>two <math><mi>x</mi></math> <ruby>漢<rt>kan</rt></ruby> <acronym>HTML</acronym>'
+        ' <picture><source srcset="a"><img src="b"></picture><my-tag>three</my-tag></p><p>Four <svg viewBox="0">five {0}</p>'
+    )
+    # made-up remarks of readers, in a part that isn't called comments
+    page = "<article>" + body + '</article><section class="discussion"><div class="post"><b>Ann</b><time>1 May</time><p>Remark {0}</p></div></section>'
+    expected = "Title {0}\nOne two x 漢kan HTML three\nFour five {0}"
+    assert texts_of(*(page.format(k) for k in range(4))) == [expected.format(k) for k in range(4)]
+    assert texts_of(page.format(9)) == [expected.format(9)]
+
+
 @pytest.mark.parametrize("name", ["content-sidebar-wrap", "has-sidebar", "layout no-sidebar", "sidebar"])
 @pytest.mark.parametrize("tag", ["main", "article", "div"])
 def test_a_part_named_like_furniture_keeps_the_article_in_it(name, tag):
