@@ -49,10 +49,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents that contain no item of ``benchmark``."""
+    """Keep documents that contain no item of ``benchmark``; items under five words are everyday phrases and don't count."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     keyed, key = with_row_keys(docs)
-    leaks = broadcast_if_small(decontamination.contained_items(keyed, benchmark, key).select(key).distinct())
+    leaks = broadcast_if_small(decontamination.contained_items(keyed, benchmark, key, least_words=5).select(key).distinct())
     return keyed.join(leaks, key, "left_anti").select(docs.columns)
 
 
