@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..config import cut_lineage
 from ..functions.columns import revenue_value
 
 # The marketing channels that count as touches, matched exactly.
@@ -356,3 +357,19 @@ def conversion_paths(windows: DataFrame) -> DataFrame:
         F.sum("revenue").alias("revenue"),
         F.count_distinct("user").alias("users"),
     )
+
+
+def credit_by_lookback(events: DataFrame, lookbacks: tuple[int, ...] = (7, 14, 30, 90)) -> DataFrame:
+    """First-touch, last-touch and linear credit per channel under several lookbacks side by side, in days.
+
+    The touches of each lookback are summed once and serve all three rules.
+    """
+    rules = {"first": first_touch_credit, "last": last_touch_credit, "linear": linear_credit}
+    credits = None
+    for days in lookbacks:
+        touches = cut_lineage(conversion_windows(events, days))
+        for rule, credit in rules.items():
+            part = credit(touches).select(F.lit(rule).alias("rule"), F.lit(days).alias("days"), *RESULT_COLUMNS)
+            credits = part if credits is None else credits.unionByName(part)
+    sums = [F.sum(F.when(F.col("days") == days, F.col(c)).otherwise(0.0)).alias(f"{c}_{days}d") for c in ("conversions", "revenue") for days in lookbacks]
+    return credits.groupBy("rule", "marketing_channel").agg(*sums)

@@ -36,6 +36,11 @@ def time_decay_channel_credit_job(spark, tables_dir, window_days=30):
     return A.time_decay_credit(_windows(spark, tables_dir, window_days)).select(*A.RESULT_COLUMNS)
 
 
+def credit_window_sweep_job(spark, tables_dir):
+    """How channel credit moves with the choice of lookback: 7, 14, 30 and 90 days side by side."""
+    return A.credit_by_lookback(events_table(spark, tables_dir))
+
+
 def conversion_paths_job(spark, tables_dir, window_days=30):
     """The ordered channel paths that lead to conversions, with how often each converts."""
     return A.conversion_paths(_windows(spark, tables_dir, window_days, with_paths=True)).select(

@@ -358,6 +358,23 @@ def shop_order_sync_job(spark, tables_dir, work_dir=None):
     return spark.read.parquet(f"{root}/events").select(*SHOP_COLUMNS)
 
 
+def scheduled_shop_sync_job(spark, tables_dir, work_dir=None):
+    """The daily shop sync for every date that is due, with what each run added per shop.
+
+    Events are stored before the cursors, and a later call with the same ``work_dir`` goes on from the saved ones.
+    """
+    use_utc(spark)
+    root = work_dir or fresh_path(spark, "scheduled_sync")
+    cursors = saved_cursors(spark, root, read_table(spark, tables_dir, "connector_state"))
+    events, runs = orders.sync_daily_runs(read_table(spark, tables_dir, "order_pages"), cursors)
+    runs = cut_lineage(runs)
+    tag = content_tag(cursors, "shop_domain", "since_id")
+    replace_batch(events.select(*SHOP_COLUMNS, utc_date("timestamp").alias("event_date")), f"{root}/events", tag, "event_date")
+    newest = runs.groupBy("shop_domain").agg(F.max("cursor_after").alias("since_id"))
+    replace_batch(newest.withColumn("connector", F.lit("shopify")), f"{root}/cursors", tag)
+    return runs
+
+
 # ---- one table, three writers ---------------------------------------------------------------
 
 def store_source(rows: DataFrame, table_path: str, source: str) -> None:

@@ -6,7 +6,6 @@ from __future__ import annotations
 
 from ..config import fresh_path, use_utc
 from ..operators.did import EFFECT_COLUMNS
-from ..operators.runs import RUN_STATE_COLUMNS
 from ..streaming import aggregates, audience
 from ..streaming.runner import stream_source_path, table_stream
 from .estimation import DEFAULT_CHANNEL, DEFAULT_SPLIT
@@ -36,8 +35,8 @@ def stream_run_state_job(spark, tables_dir, work_dir=None, max_files=None):
     use_utc(spark)
     root = work_dir or fresh_path(spark, "stream_runs")
     updates = table_stream(spark, stream_source_path(tables_dir, "job_updates"), "job_updates", max_files)
-    table = aggregates.run_run_state(spark, updates, root)
-    return table.read(spark, RUN_STATE_COLUMNS)
+    aggregates.run_run_state(spark, updates, root)
+    return aggregates.read_run_state(spark, root)
 
 
 def live_cart_audience_job(spark, tables_dir, work_dir=None, max_files=None):

@@ -8,11 +8,11 @@ kept order id per shop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..config import broadcast_if_small
-from ..functions.columns import decimal_text_to_double, parse_event_time, parse_json
+from ..config import broadcast_if_small, cut_lineage
+from ..functions.columns import decimal_text_to_double, parse_event_time, parse_json, utc_date
 from ..tables import CANONICAL_COLUMNS
 
 _NUMERIC_VARIANT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
@@ -42,7 +42,7 @@ def latest_copy(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_to_events(orders: DataFrame) -> DataFrame:
+def orders_to_events(orders: DataFrame, *keep: str) -> DataFrame:
     """Purchase events from orders: ids as text, the creation time with its offset applied,
     revenue from the total price (0.0 when absent or null) and ``{"raw": <order>}`` properties."""
     o = F.col("order")
@@ -67,6 +67,7 @@ def orders_to_events(orders: DataFrame) -> DataFrame:
         revenue.alias("revenue_usd"),
         F.to_json(F.struct(o.alias("raw"))).alias("properties"),
         "shop_domain",
+        *keep,
     )
 
 
@@ -86,3 +87,26 @@ def sync_orders(pages: DataFrame, cursors: DataFrame) -> tuple[DataFrame, DataFr
     kept = latest_copy(orders_after_cursor(flatten_orders(pages), cursors))
     events = orders_to_events(kept).select(*CANONICAL_COLUMNS, "shop_domain")
     return events, advanced_cursors(cursors, kept)
+
+
+def sync_daily_runs(pages: DataFrame, cursors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What one run for each UTC date of the pages does, each starting at the cursor that the one before it saved.
+
+    Returns the purchase events with their ``run_date``, and the runs: pages, new orders, revenue and cursors per shop. A
+    cursor only moves forward, so a run starts at the greatest order id of all earlier dates, or at the saved cursor if
+    that is greater, and all runs that are due are planned as one.
+    """
+    run = ["shop_domain", "run_date"]
+    dates = pages.select("shop_domain", "page_id", utc_date("fetched_at").alias("run_date"))
+    orders = flatten_orders(pages).withColumns({"order_id": F.try_variant_get("order", "$.id", "bigint"), "run_date": utc_date("fetched_at")})
+    newest = orders.groupBy(*run).agg(F.max("order_id").alias("newest"))
+    earlier = Window.partitionBy("shop_domain").orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    runs = dates.groupBy(*run).agg(F.count("*").alias("pages")).join(newest, run, "left").join(cursors.select("shop_domain", "since_id"), "shop_domain", "left")
+    runs = runs.withColumn("cursor_before", F.greatest("since_id", F.max("newest").over(earlier)))
+    runs = broadcast_if_small(runs.select(*run, "pages", "cursor_before", F.greatest("cursor_before", "newest").alias("cursor_after")))
+    kept = orders.join(runs.select(*run, "cursor_before"), run).where("cursor_before IS NULL OR order_id > cursor_before")
+    kept = kept.groupBy(*run, "order_id").agg(F.max_by("order", F.struct("fetched_at", "page_id")).alias("order"))
+    events = cut_lineage(orders_to_events(kept, "run_date"))
+    added = events.groupBy(*run).agg(F.count("*").alias("new_orders"), F.sum("revenue_usd").alias("revenue"))
+    runs = runs.join(added, run, "left").fillna(0, ["new_orders", "revenue"])
+    return events, runs.select(*run, "pages", "new_orders", "revenue", "cursor_before", "cursor_after")

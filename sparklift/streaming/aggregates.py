@@ -18,7 +18,9 @@ from ..functions.columns import utc_date
 from ..operators import did
 from ..operators.runs import RUN_STATE_COLUMNS
 from ..operators.summaries import clean_revenue
+from ..sinks.tables import replace_batch
 from ..sinks.versioned import VersionedTable
+from .runner import batch_tag
 
 
 def _upsert_updates(table: VersionedTable, finish: Callable[[DataFrame], DataFrame] | None = None):
@@ -104,10 +106,18 @@ def _unwrap_run_state(rows: DataFrame) -> DataFrame:
     return rows.select("job_id", *[F.col(f"{c}.v").alias(c) for c in RUN_STATE_COLUMNS[1:]])
 
 
-def run_run_state(spark: SparkSession, updates: DataFrame, root: str) -> VersionedTable:
-    table = VersionedTable(f"{root}/run_state", ["job_id"])
-    stream = run_state_stream(updates)
-    writer = stream.writeStream.outputMode("update").foreachBatch(_upsert_updates(table, _unwrap_run_state))
-    writer.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    return table
+def run_run_state(spark: SparkSession, updates: DataFrame, root: str) -> None:
+    """Bring the runs under ``root`` up to date. A micro-batch writes only the runs that it changed, in a partition of its own."""
+    checkpoint = f"{root}/checkpoint"
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        replace_batch(_unwrap_run_state(changed), f"{root}/run_state", batch_tag(checkpoint, batch_id))
+
+    writer = run_state_stream(updates).writeStream.outputMode("update").foreachBatch(store)
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
 
+def read_run_state(spark: SparkSession, root: str) -> DataFrame:
+    """Every run as the last micro-batch that changed it left it."""
+    state = F.max_by(F.struct(*RUN_STATE_COLUMNS[1:]), "batch_id").alias("state")
+    return spark.read.parquet(f"{root}/run_state").groupBy("job_id").agg(state).select("job_id", "state.*")

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from sparklift.operators import summaries
 from sparklift.plans import estimation, reporting
 
 
@@ -21,6 +22,16 @@ def test_reach_within_five_percent(spark, sf001, odd):
             assert abs(r.reach - r.users) <= 0.05 * r.users
 
 
+def test_reach_of_groups_of_any_size(spark):
+    # made-up campaigns c1 to c30 with as many users, and three large ones; every user comes twice
+    sizes = {f"c{n}": n for n in range(1, 31)} | {"c900": 900, "c20000": 20_000, "c100000": 100_000}
+    groups = spark.createDataFrame(list(sizes.items()), "campaign_id string, n int")
+    users = groups.select("campaign_id", F.explode(F.sequence(F.lit(1), F.col("n")).cast("array<string>")).alias("user_anonymous_id"))
+    events = users.unionAll(users).withColumn("timestamp", F.lit("2025-10-01 12:00:00").cast("timestamp"))
+    got = {r.campaign_id: r for r in summaries.approx_daily_reach(events).collect()}
+    assert all(abs(got[c].reach - n) <= 0.05 * n and got[c].events == 2 * n for c, n in sizes.items()) and len(got) == len(sizes)
+
+
 def test_approximate_median_within_rank_bound(spark, sf001, odd):
     for tables in (sf001, odd):
         splits = {r.campaign_id: (r.n_events, r.split) for r in estimation.approx_median_split_job(spark, tables).collect()}

@@ -30,3 +30,16 @@ def test_credits_sum_to_conversions(spark, sf001, job):
     events = spark.read.parquet(f"{sf001}/event_log.parquet")
     n = events.where((F.col("event_type") == "conversion") & F.col("user_anonymous_id").isNotNull()).count()
     assert abs(total - n) < 1e-6
+
+
+def test_lookbacks_side_by_side(spark, sf001):
+    sweep = {(r.rule, r.marketing_channel): r for r in P.credit_window_sweep_job(spark, sf001).collect()}
+    for rule, job in (("first", P.first_touch_channel_credit_job), ("last", P.last_touch_channel_credit_job), ("linear", P.linear_channel_credit_job)):
+        rows = {channel: r for (of, channel), r in sweep.items() if of == rule}
+        named = {r.marketing_channel: r for r in job(spark, sf001).collect()}
+        for channel, r in rows.items():
+            assert (r.conversions_30d, r.revenue_30d) == pytest.approx((named[channel].conversions, named[channel].revenue) if channel in named else (0, 0))
+        totals = [sum(r[f"conversions_{days}d"] for r in rows.values()) for days in (7, 14, 30, 90)]
+        assert totals == pytest.approx([totals[0]] * 4) and set(named) <= set(rows)
+        without = [rows[None][f"conversions_{days}d"] for days in (7, 14, 30, 90)]
+        assert without == sorted(without, reverse=True) and without[0] > without[3]

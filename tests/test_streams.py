@@ -37,9 +37,7 @@ def test_run_state_stream_in_any_order_across_restart(spark, sf001, tmp_path):
         parts.where(F.col("_p") == p).drop("_p").coalesce(1).write.parquet(str(landing / f"batch{p}"))
         stream = table_stream(spark, str(landing / "batch*"), "job_updates", max_files=1)
         aggregates.run_run_state(spark, stream, root)
-    table = aggregates.VersionedTable(f"{root}/run_state", ["job_id"])
-    got = table.read(spark, maintenance.runs.RUN_STATE_COLUMNS)
-    assert _rows(got) == _rows(maintenance.run_state_job(spark, sf001))
+    assert _rows(aggregates.read_run_state(spark, root)) == _rows(maintenance.run_state_job(spark, sf001))
 
 
 def test_cart_audience_in_any_order_across_restarts(spark, sf001, tmp_path):
