@@ -108,6 +108,13 @@ def test_licence_notices_match_comparing_every_passage(spark, odd_texts):
     assert {(row.doc_id, row.passage): (-row.dice, row.licence) for row in rows} == expected and len(rows) == len(expected) >= 5
 
 
+def test_every_template_is_reported_once_under_its_own_licence(spark):
+    notices = [(licence, text) for licence, texts in licence_scan.LICENCES.items() for text in texts]
+    docs = as_docs(spark, [f"{prose(k, 30)}\n{text}\n{prose(k + 99, 30)}" for k, (_, text) in enumerate(notices)])
+    got = [(row.doc_id, row.licence) for row in licence_scan.licence_notices(docs).collect()]
+    assert sorted(got) == [(k, licence) for k, (licence, _) in enumerate(notices)]
+
+
 def test_licence_notices_inside_longer_passages(spark):
     # made-up texts around real notices
     long = licence_scan.LICENCES["MIT"][2]
