@@ -33,94 +33,6 @@ DAY_MICROS = 86_400_000_000
 RESULT_COLUMNS = ["marketing_channel", "conversions", "revenue"]
 
 
-def conversion_windows_by_lookback(
-    events: DataFrame,
-    window_days: int = 30,
-    half_life_days: float = 7.0,
-    conversion_event: str = "conversion",
-    channels: list[str] = TOUCH_CHANNELS,
-    with_paths: bool = False,
-) -> DataFrame:
-    """One row per conversion with the aggregates of its touches, from windows partitioned by
-    user and lookback-sized bucket (each touch copied into its bucket and the next). Used for
-    paths, which need every touch of a conversion, not only their aggregates.
-
-    Columns: ``user``, ``revenue``, ``k`` (touches), ``n_<channel>`` (touches per channel),
-    ``first`` and ``last`` (structs of time, channel, event id in touch order), ``recent`` (the
-    touch with the greatest time, then smallest channel and event id), ``w_<channel>``
-    (time-decay weights per channel, halving every ``half_life_days``) and, when asked, ``path``
-    (the channels of the touches in order).
-    """
-    span = window_days * DAY_MICROS
-    half_life = half_life_days * DAY_MICROS
-    base = events.where(F.col("user_anonymous_id").isNotNull()).select(
-        F.col("user_anonymous_id").alias("user"),
-        F.unix_micros("timestamp").alias("t"),
-        "event_id",
-        "marketing_channel",
-        "event_type",
-        "revenue_usd",
-    ).withColumn("home", F.floor(F.col("t") / F.lit(span)))
-    touches = base.where(F.col("marketing_channel").isin(*channels)).select(
-        "user",
-        "t",
-        "event_id",
-        F.col("marketing_channel").alias("channel"),
-        F.explode(F.array(F.col("home"), F.col("home") + 1)).alias("bucket"),
-        F.lit(True).alias("is_touch"),
-        F.lit(False).alias("is_conv"),
-        F.lit(0.0).alias("revenue"),
-    )
-    conversions = base.where(F.col("event_type") == F.lit(conversion_event)).select(
-        "user",
-        "t",
-        "event_id",
-        F.lit(None).cast("string").alias("channel"),
-        F.col("home").alias("bucket"),
-        F.lit(False).alias("is_touch"),
-        F.lit(True).alias("is_conv"),
-        revenue_value("revenue_usd").alias("revenue"),
-    )
-    rows = touches.unionByName(conversions)
-    anchor = F.col("bucket") * F.lit(span)
-    frame = Window.partitionBy("user", "bucket").orderBy("t").rangeBetween(-span, 0)
-    touch = F.col("is_touch")
-    order_key = F.struct(F.col("t"), F.col("channel"), F.col("event_id"))
-    recent_key = F.struct((-F.col("t")).alias("t"), F.col("channel"), F.col("event_id"))
-    decay = F.pow(F.lit(2.0), (F.col("t") - anchor) / F.lit(half_life))
-    aggs = {
-        "k": F.sum(touch.cast("long")).over(frame),
-        "first": F.min(F.when(touch, order_key)).over(frame),
-        "last": F.max(F.when(touch, order_key)).over(frame),
-        "recent": F.min(F.when(touch, recent_key)).over(frame),
-    }
-    for ch in channels:
-        is_ch = touch & (F.col("channel") == F.lit(ch))
-        aggs[f"n_{ch}"] = F.sum(is_ch.cast("long")).over(frame)
-        aggs[f"w_{ch}"] = F.sum(F.when(is_ch, decay).otherwise(F.lit(0.0))).over(frame)
-    if with_paths:
-        aggs["_touches"] = F.collect_list(F.when(touch, order_key)).over(frame)
-    framed = rows.withColumns(aggs).where(F.col("is_conv"))
-    rescale = F.pow(F.lit(2.0), (anchor - F.col("t")) / F.lit(half_life))
-    out = framed.select(
-        "user",
-        "t",
-        "revenue",
-        "k",
-        "first",
-        "last",
-        "recent",
-        *[F.col(f"n_{ch}") for ch in channels],
-        *[(F.col(f"w_{ch}") * rescale).alias(f"w_{ch}") for ch in channels],
-        *([F.col("_touches")] if with_paths else []),
-    )
-    if with_paths:
-        ordered = F.transform(F.array_sort("_touches"), lambda x: x["channel"])
-        merged = F.filter(ordered, lambda x, i: (i == 0) | (x != F.element_at(ordered, i)))
-        out = out.withColumn("path", merged).drop("_touches")
-    return out
-
-
 HOUR_MICROS = 3_600_000_000
 _AGG_NAMES = ["k", "first", "last", "recent"]
 
@@ -147,7 +59,6 @@ def conversion_windows(
     half_life_days: float = 7.0,
     conversion_event: str = "conversion",
     channels: list[str] = TOUCH_CHANNELS,
-    with_paths: bool = False,
     bucket_micros: int = HOUR_MICROS,
 ) -> DataFrame:
     """One row per conversion with the aggregates of its touches.
@@ -155,10 +66,8 @@ def conversion_windows(
     Columns: ``user``, ``revenue``, ``k`` (touches), ``n_<channel>`` (touches per channel),
     ``first`` and ``last`` (structs of time, channel, event id in touch order), ``recent`` (the
     touch with the greatest time, then smallest channel and event id), ``w_<channel>``
-    (time-decay weights per channel, halving every ``half_life_days``) and, when asked, ``path``.
+    (time-decay weights per channel, halving every ``half_life_days``).
     """
-    if with_paths:
-        return conversion_windows_by_lookback(events, window_days, half_life_days, conversion_event, channels, True)
     span = window_days * DAY_MICROS
     if span % bucket_micros:
         raise ValueError("the lookback must be a whole number of buckets")
@@ -349,10 +258,42 @@ def time_decay_credit(windows: DataFrame, channels: list[str] = TOUCH_CHANNELS)
     return _credits_by_channel(windows.withColumn("credits", credits))
 
 
-def conversion_paths(windows: DataFrame) -> DataFrame:
-    """Per distinct ordered channel path (runs merged): conversions, their revenue and the
-    distinct converting users."""
-    return windows.groupBy("path").agg(
+# Of touches in order: where each run of one channel starts and ends, and its channel.
+_CHANGES = """filter(touches, (x, i) -> i = {edge} OR x.channel <> get(touches, i {step} 1).channel)"""
+_RUNS = f"""zip_with({_CHANGES.format(edge="0", step="-")}, {_CHANGES.format(edge="size(touches) - 1", step="+")},
+    (first, last) -> named_struct('first', first.t, 'last', last.t, 'channel', first.channel))"""
+
+
+def conversion_channel_paths(
+    events: DataFrame, window_days: int = 30, conversion_event: str = "conversion", channels: list[str] = TOUCH_CHANNELS
+) -> DataFrame:
+    """One row per conversion: ``user``, ``revenue`` and ``path``, the channels of its touches in order, runs merged.
+
+    Each user-hour keeps its touches as runs of one channel. Runs of neighbouring hours merge when they are put on
+    end, so a busy user costs as many entries as they change channels, and only hours with a conversion are read.
+    """
+    base = events.where(F.col("user_anonymous_id").isNotNull()).select(
+        F.col("user_anonymous_id").alias("user"), F.unix_micros("timestamp").alias("t"), "event_id", "marketing_channel", "event_type", "revenue_usd"
+    )
+    touch = F.when(F.col("marketing_channel").isin(*channels), F.struct("t", F.col("marketing_channel").alias("channel"), "event_id"))
+    conversion = F.when(F.col("event_type") == conversion_event, F.struct("t", revenue_value().alias("revenue")))
+    hours = base.groupBy("user", F.floor(F.col("t") / HOUR_MICROS).alias("hour")).agg(
+        F.sort_array(F.collect_list(touch)).alias("touches"), F.collect_list(conversion).alias("conversions")
+    )
+    hours = hours.select("user", "hour", F.expr(_RUNS).alias("runs"), "conversions").where("size(runs) + size(conversions) > 0")
+    lookback = Window.partitionBy("user").orderBy("hour").rangeBetween(-24 * window_days, 0)
+    seen = hours.withColumn("seen", F.collect_list("runs").over(lookback)).where("size(conversions) > 0")
+    seen = seen.select("user", F.flatten("seen").alias("seen"), F.explode("conversions").alias("c"))
+    start = F.col("c.t") - window_days * DAY_MICROS
+    within = F.filter("seen", lambda run: (run["last"] >= start) & (run["first"] <= F.col("c.t")))
+    seen = seen.select("user", "c.revenue", F.transform(within, lambda run: run["channel"]).alias("all"))
+    path = F.filter("all", lambda channel, i: (i == 0) | (channel != F.get("all", i - 1)))
+    return seen.select("user", "revenue", path.alias("path"))
+
+
+def conversion_paths(conversions: DataFrame) -> DataFrame:
+    """Per distinct channel path: conversions, their revenue and the distinct converting users."""
+    return conversions.groupBy("path").agg(
         F.count(F.lit(1)).alias("conversions"),
         F.sum("revenue").alias("revenue"),
         F.count_distinct("user").alias("users"),

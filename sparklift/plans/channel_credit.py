@@ -7,8 +7,8 @@ from ..operators import channel_credit as A
 from .estimation import events_table
 
 
-def _windows(spark, tables_dir, window_days=30, with_paths=False):
-    return A.conversion_windows(events_table(spark, tables_dir), window_days, with_paths=with_paths)
+def _windows(spark, tables_dir, window_days=30):
+    return A.conversion_windows(events_table(spark, tables_dir), window_days)
 
 
 def first_touch_channel_credit_job(spark, tables_dir, window_days=30):
@@ -43,9 +43,7 @@ def credit_window_sweep_job(spark, tables_dir):
 
 def conversion_paths_job(spark, tables_dir, window_days=30):
     """The ordered channel paths that lead to conversions, with how often each converts."""
-    return A.conversion_paths(_windows(spark, tables_dir, window_days, with_paths=True)).select(
-        "path", "conversions", "revenue", "users"
-    )
+    return A.conversion_paths(A.conversion_channel_paths(events_table(spark, tables_dir), window_days))
 
 
 # Reference SQL (DuckDB, over tables registered under their names) stating what the jobs above

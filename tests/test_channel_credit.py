@@ -3,6 +3,7 @@
 import pytest
 from oracle import assert_matches
 
+from sparklift.operators import channel_credit as A
 from sparklift.plans import channel_credit as P
 
 CASES = [
@@ -32,6 +33,16 @@ def test_credits_sum_to_conversions(spark, sf001, job):
     assert abs(total - n) < 1e-6
 
 
+def test_a_user_with_very_many_touches_has_a_path(spark):
+    # made-up traffic of one busy user: 100,000 touches in 29 days, changing the channel every 1,000
+    events = spark.range(100_000).selectExpr(
+        "'busy' AS user_anonymous_id", "timestamp_seconds(1759276800 + id * 25) AS timestamp", "CAST(id AS STRING) AS event_id",
+        "IF(id DIV 1000 % 2 = 0, 'email', 'social') AS marketing_channel", "IF(id % 10000 = 9999, 'conversion', 'view') AS event_type", "1.0D AS revenue_usd",
+    )
+    paths = A.conversion_paths(A.conversion_channel_paths(events)).collect()
+    assert sorted(len(r.path) for r in paths) == list(range(10, 101, 10)) and all(r.path[:2] == ["email", "social"] for r in paths)
+
+
 def test_lookbacks_side_by_side(spark, sf001):
     sweep = {(r.rule, r.marketing_channel): r for r in P.credit_window_sweep_job(spark, sf001).collect()}
     for rule, job in (("first", P.first_touch_channel_credit_job), ("last", P.last_touch_channel_credit_job), ("linear", P.linear_channel_credit_job)):
