@@ -17,6 +17,7 @@ from array import array
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # A task encodes what it has gathered once it holds this many words, which bounds its memory.
 GATHERED_CHUNKS = 6_000_000
+# Text without spaces has few chunks, but long ones, so the characters of different chunks count too.
+GATHERED_CHARACTERS = 32 << 20
 WIDE_GAPS = [gap for space in regex.findall(r"\s", "".join(map(chr, range(0x3001)))) for gap in (" " + space, space + " ")]
 NEVER = np.iinfo(np.int32).max
 
@@ -174,12 +177,14 @@ def by_distinct_words(
             flat, offsets = strung(values, starts[first], used)
             yield ids, flat, offsets[ends]
 
-    held, known = [], numbering()
+    held, known, characters = [], numbering(), 0
     for batch in batches:
+        before = len(known)
         held.append((batch["id"], *numbered((chunks(text.as_py()) for text in batch["text"]), known)))
-        if sum(len(used) for _, used, _ in held) > GATHERED_CHUNKS:
+        characters += sum(len(chunk[0]) if isinstance(chunk, tuple) else len(chunk) for chunk in islice(known, before, None))
+        if sum(len(used) for _, used, _ in held) > GATHERED_CHUNKS or characters > GATHERED_CHARACTERS:
             yield from put_together(held, known)
-            held, known = [], numbering()
+            held, known, characters = [], numbering(), 0
     if held:
         yield from put_together(held, known)
 
@@ -233,8 +238,11 @@ def decode_tokens(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -
 
 
 def token_digests(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id") -> DataFrame:
-    """Checksums of each row's token ids (as little-endian 32-bit integers) and of the text they decode to."""
-    rows = encoded.select(F.col(id_col).alias("id"), "tokens")
+    """Checksums of each row's token ids (as little-endian 32-bit integers) and of the text they decode to.
+
+    Null tokens count as none. Repeated rows are returned each time; an empty table gives an empty result.
+    """
+    rows = encoded.select(F.col(id_col).alias("id"), F.coalesce("tokens", F.array().cast("array<int>")).alias("tokens"))
     id_type = rows.schema["id"].dataType.simpleString()
     schema = f"id {id_type}, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return rows.mapInArrow(partial(digest, vocabulary=read_ranks(ranks_path)), schema).withColumnRenamed("id", id_col)

@@ -2,6 +2,8 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -61,3 +63,22 @@ def test_counts_match_the_best_split_of_each_word(spark, texts, ranks_path):
     for row in token_counts.token_counts(as_docs(spark, texts), ranks_path).collect():
         words = regex.findall(byte_pairs.SPLIT_PATTERN, texts[row.doc_id] or "")
         assert (row.n_words, row.n_tokens) == (len(words), sum(best(word.encode()) for word in words))
+
+
+@pytest.mark.parametrize("gap", ["", " "])
+def test_texts_are_released_by_size_with_and_without_spaces(monkeypatch, gap):
+    # made-up Chinese text, in ever new words
+    monkeypatch.setattr(byte_pairs, "GATHERED_CHARACTERS", 20_000)
+    rng, read = random.Random(1), []
+
+    def batches():
+        for k in range(60):
+            read.append(k)
+            text = gap.join("".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(4)) for _ in range(500))
+            yield pa.RecordBatch.from_pydict({"id": [k], "text": [text]})
+
+    def one_each(words):
+        return np.ones(len(words), np.int64), np.arange(len(words) + 1)
+
+    waiting = [len(read) - int(ids[0].as_py()) for ids, *_ in byte_pairs.by_distinct_words(batches(), one_each)]
+    assert len(waiting) == 60 and max(waiting) <= 11
