@@ -38,7 +38,7 @@ def anonymized_event_export_job(spark, tables_dir, salt="lift-export-2025:", exp
     """The event table with salted user hashes and no properties, written by event date."""
     out = with_event_date(dedupe.anonymize_events(events_table(spark, tables_dir)))
     path = export_path or fresh_path(spark, "event_export")
-    out.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    out.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
     return read_back(spark, path, EXPORT_COLUMNS)
 
 
