@@ -371,6 +371,71 @@ def parallel_trends(events: DataFrame, split, window_days: int = 30, channel: st
     )
 
 
+def cuped_did_effect(events: DataFrame, split, window_days: int = 30, channel: str = "paid_search") -> DataFrame:
+    """DiD lift on conversions with each event's outcome adjusted by its user's earlier conversions (CUPED).
+
+    Events count from ``window_days`` before the split to as many after it. The covariate is the number
+    of conversions that the user had before that window, in any campaign; events without a user have 0.
+    ``theta`` is its slope within the four cells, so the adjustment can't raise the residual variance.
+    Every campaign gets a row; without events in all four cells its statistics are NULL.
+
+    The covariate is the same for all events of a user, so events are first added up per user and
+    cell: the join by user then moves a few rows for even the busiest one. The sums are whole numbers,
+    and their products are exact.
+    """
+    at, span = to_utc_timestamp_literal(split), F.make_dt_interval(F.lit(window_days))
+    history = events.where((F.col("event_type") == "conversion") & (F.col("timestamp") < at - span))
+    history = history.where("user_anonymous_id IS NOT NULL").groupBy("user_anonymous_id").agg(F.count("*").alias("x"))
+
+    inside = F.coalesce(F.col("timestamp").between(at - span, at + span), F.lit(False))
+    cell = F.concat(F.col("is_treatment").cast("int"), F.col("is_post").cast("int"))
+    per_user = (
+        with_did_flags(in_groups(events, ["campaign_id"]), split, channel)
+        .select("campaign_id", F.when(inside, F.col("user_anonymous_id")).alias("user_anonymous_id"), cell.alias("cell"), inside.alias("inside"), "outcome")
+        .groupBy("campaign_id", "cell", "inside", "user_anonymous_id")
+        .agg(F.count("*").alias("n"), F.sum("outcome").cast("long").alias("y"))
+    )
+    x, y, n = F.coalesce("x", F.lit(0)), F.col("y"), F.col("n")
+    sums = {"n": n, "x": n * x, "y": y, "xx": n * x * x, "xy": x * y}
+    moments = per_user.join(history, "user_anonymous_id", "left").groupBy("campaign_id").agg(
+        *(F.coalesce(F.sum(F.when(F.col("inside") & (F.col("cell") == c), value)), F.lit(0)).alias(name + c) for c in CELLS for name, value in sums.items())
+    )
+
+    def deviations(product: str, one: str, other: str, c: str) -> Column:
+        whole = [F.col(name + c).cast("decimal(19,0)") for name in ("n", product, one, other)]
+        return F.coalesce(F.try_divide((whole[0] * whole[1] - whole[2] * whole[3]).cast("double"), F.col(f"n{c}")), F.lit(0.0))
+
+    # An outcome of 0 or 1 is its own square.
+    moments = moments.select(
+        "*", *(deviations(p, a, b, c).alias(f"d{a}{b}{c}") for c in CELLS for p, a, b in (("xx", "x", "x"), ("xy", "x", "y"), ("y", "y", "y")))
+    )
+    xx, xy, yy = (sum((F.col(name + c) for c in CELLS), F.lit(0.0)) for name in ("dxx", "dxy", "dyy"))
+    moments = moments.withColumns({"theta": F.coalesce(F.try_divide(xy, xx), F.lit(0.0)), "spread": yy})
+    left = F.greatest(F.col("spread") - F.col("theta") * xy, F.lit(0.0))
+    moments = moments.withColumn("left", F.when(left < 1e-9 * F.col("spread"), 0.0).otherwise(left))
+
+    kept = ["campaign_id", "theta", "spread", "left", *(name + c for c in CELLS for name in "nxy")]
+    plain = moments.select(*kept, *(F.col(f"y{c}").cast("double").alias(f"s{c}") for c in CELLS), *(F.col(f"dyy{c}").alias(f"ss{c}") for c in CELLS))
+    plain = effect_from_moments(plain, kept).select(
+        *kept, F.col("effect_size").alias("unadjusted_effect"), F.col("standard_error").alias("unadjusted_standard_error")
+    )
+    # Only the total of the squared deviations matters, so it stands in one cell.
+    adjusted = plain.select(
+        "*",
+        *((F.col(f"y{c}") - F.col("theta") * F.col(f"x{c}")).alias(f"s{c}") for c in CELLS),
+        *((F.col("left") if c == CELLS[0] else F.lit(0.0)).alias(f"ss{c}") for c in CELLS),
+    )
+    kept = ["campaign_id", "unadjusted_effect", "unadjusted_standard_error", "theta", "spread", "left"]
+    full = F.col("effect_size").isNotNull()
+    return effect_from_moments(adjusted, kept).select(
+        "campaign_id", "effect_size", "standard_error", "p_value", "confidence_interval_lower", "confidence_interval_upper",
+        "unadjusted_effect", "unadjusted_standard_error",
+        F.when(full, F.col("theta")).alias("theta"),
+        F.when(full, 1 - F.try_divide("left", "spread")).alias("variance_reduction"),
+        "n_events", "error",
+    )
+
+
 def did_prepared(prepared: DataFrame, by: Sequence[str] = ("campaign_id",)) -> DataFrame:
     """The interaction lift of a prepared table of outcome ``conversions`` and 0/1 flags.
 

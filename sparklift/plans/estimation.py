@@ -85,6 +85,11 @@ def parallel_trends_check_job(spark, tables_dir, split=DEFAULT_SPLIT):
     return did.parallel_trends(events_table(spark, tables_dir), split)
 
 
+def cuped_did_effect_job(spark, tables_dir, split=DEFAULT_SPLIT, window_days=30):
+    """DiD lift per campaign, made more precise by what each user had converted before."""
+    return did.cuped_did_effect(events_table(spark, tables_dir), split, window_days)
+
+
 def did_diagnostics_job(spark, tables_dir, split=DEFAULT_SPLIT, channel=DEFAULT_CHANNEL, outcome="conversion"):
     """Each campaign's fitted coefficients with the fingerprint of its input."""
     events = events_table(spark, tables_dir).where(F.col("campaign_id").isNotNull())

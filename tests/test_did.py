@@ -200,3 +200,67 @@ def test_median_through_every_refinement_pass(spark, sf001, monkeypatch):
     monkeypatch.setattr(median, "DIRECT_LIMIT", 0)
     events = spark.read.parquet(f"{sf001}/event_log.parquet")
     assert_matches(median.exact_median_split(events), sf001, MEDIAN_SPLIT_SQL)
+
+
+def _adjusted_by_hand(events, split, window=dt.timedelta(days=30)):
+    """The adjusted lift event by event, from the deviations of each event from its cell's mean."""
+    history = {}
+    for e in events:
+        if e.event_type == "conversion" and e.timestamp and e.timestamp < split - window:
+            history[e.user_anonymous_id] = history.get(e.user_anonymous_id, 0) + 1
+    history.pop(None, None)
+    out = {}
+    for campaign in {e.campaign_id for e in events} - {None}:
+        cells = {}
+        for e in events:
+            if e.campaign_id == campaign and e.timestamp and abs(e.timestamp - split) <= window:
+                xy = history.get(e.user_anonymous_id, 0), float(e.event_type == "conversion")
+                cells.setdefault((e.marketing_channel == "paid_search", e.timestamp >= split), []).append(xy)
+        if len(cells) < 4:
+            out[campaign] = None
+            continue
+        means = {k: np.mean(v, axis=0) for k, v in cells.items()}
+        dx, dy = np.concatenate([np.array(v) - means[k] for k, v in cells.items()]).T
+        theta = dx @ dy / (dx @ dx) if dx @ dx > 0 else 0.0
+        left, free = ((dy - theta * dx) ** 2).sum(), len(dx) - 4
+        m = {k: y - theta * x for k, (x, y) in means.items()}
+        effect = m[True, True] - m[True, False] - m[False, True] + m[False, False]
+        error = math.sqrt(left / free * sum(1 / len(v) for v in cells.values())) if free else None
+        out[campaign] = effect, error, theta, 1 - left / (dy @ dy) if dy @ dy > 0 else None, len(dx)
+    return out
+
+
+@pytest.mark.parametrize("scale", ["tiny", "odd"])
+def test_adjusted_lift_matches_event_by_event_computation(spark, request, scale):
+    events = spark.read.parquet(f"{request.getfixturevalue(scale)}/event_log.parquet")
+    wanted = _adjusted_by_hand(events.collect(), dt.datetime(2025, 11, 1))
+    plain = {r.campaign_id: r for r in did.did_effect(
+        events.where("timestamp BETWEEN '2025-10-02' AND '2025-12-01'"), "2025-11-01").collect()}
+    rows = did.cuped_did_effect(events, "2025-11-01").collect()
+    assert {r.campaign_id for r in rows} == set(wanted) and len(rows) == len(wanted)
+    for r in rows:
+        if wanted[r.campaign_id] is None:
+            assert r.error and r.effect_size is r.theta is r.variance_reduction is r.unadjusted_effect is None
+            continue
+        got = r.effect_size, r.standard_error, r.theta, r.variance_reduction, r.n_events
+        for a, b in zip(got, wanted[r.campaign_id], strict=True):
+            assert a == (b if b is None else pytest.approx(b, rel=1e-9, abs=1e-12))
+        assert r.unadjusted_effect == pytest.approx(plain[r.campaign_id].effect_size, abs=1e-12)
+        assert r.unadjusted_standard_error == pytest.approx(plain[r.campaign_id].standard_error)
+        assert r.variance_reduction is None or r.variance_reduction >= 0
+
+
+def test_adjustment_removes_what_earlier_conversions_explain(spark):
+    """Made-up users: those who converted before convert again, the others never do."""
+    rows = []
+    for u in range(40):
+        loyal = u % 2 == 0
+        if loyal:
+            rows.append(_event(f"h{u}", 1, 0.0, None, f"u{u}"))
+        channel = "paid_search" if u % 4 < 2 else None
+        for day in (15, 25):
+            rows.append(_event(f"{u}-{day}", day, 0.0, channel, f"u{u}", etype="conversion" if loyal else "page_view"))
+    r = did.cuped_did_effect(_frame(spark, rows), "2024-01-20", window_days=10).first()
+    assert (r.theta, r.variance_reduction, r.effect_size, r.standard_error) == (1.0, 1.0, 0.0, 0.0)
+    assert r.unadjusted_standard_error > 0.1 and r.n_events == 80
+    assert did.cuped_did_effect(_frame(spark, []), "2024-01-20").collect() == []
