@@ -12,6 +12,12 @@ Counts of all bigrams outgrow any one machine, so they are never gathered or bro
 stored in blocks of some megabytes. Each block sends its sorted distinct n-gram hashes, dealt into
 buckets by their leading bits; each bucket adds up the blocks and answers every block with the
 corpus counts of just its n-grams, in the same order. A frequent word costs one entry per block.
+
+Blocks and buckets both grow with the corpus, so a row for each pair of them would make rows grow
+with its square. Parcels therefore travel in two hops. Blocks are dealt into about as many lots as
+each lot has blocks, and neighbouring buckets form districts in the same way. A block sends one row to
+each district; a lot sends one row to each bucket; answers go back by the same way. That makes
+about n ** 1.5 rows for n blocks, and each of them gets as much smaller as there are more.
 """
 
 from __future__ import annotations
@@ -79,8 +85,13 @@ def unpack(texts: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(texts.as_buffer()).read_next_batch()
 
 
-def count_blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams and how often its training texts have them, by leading bits."""
+def count_blocks(batches: Iterator[pa.RecordBatch], districts: int, streets: int) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct n-grams and how often its training texts have them, by leading bits.
+
+    One row for each district, with a parcel for each of its buckets. Both numbers are powers of two.
+    """
+    buckets = districts * streets
+    shift = np.uint64(64 - (buckets.bit_length() - 1))
     for batch in batches:
         for block, tuning, texts in zip(batch["block"], batch["tuning"], batch["texts"], strict=True):
             rows = unpack(texts)
@@ -88,15 +99,21 @@ def count_blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
             learned = np.repeat(np.asarray(rows["fold"]) != HELD_OUT, np.diff(at))
             ids, place = np.unique(ids, return_inverse=True)
             counts = np.bincount(place, np.tile(learned, 2), len(ids)).astype(np.uint64)
-            edges = np.searchsorted(ids, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+            edges = np.searchsorted(ids, np.arange(buckets, dtype=np.uint64) << shift)
             parts = [slice(a, b) for a, b in zip(edges, [*edges[1:], len(ids)], strict=True)]
+            parcels = pa.StructArray.from_arrays(
+                [
+                    pa.array([squeeze(np.diff(ids[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+                    pa.array([squeeze(counts[part]) for part in parts], pa.binary()),
+                ],
+                ["grams", "counts"],
+            )
             yield pa.RecordBatch.from_pydict(
                 {
-                    "bucket": pa.array(range(1 << bits), pa.int32()),
-                    "block": [block.as_py()] * len(parts),
-                    "tuning": [tuning.as_py()] * len(parts),
-                    "grams": [squeeze(np.diff(ids[part], prepend=np.uint64(0))) for part in parts],
-                    "counts": [squeeze(counts[part]) for part in parts],
+                    "district": pa.array(range(districts), pa.int32()),
+                    "block": [block.as_py()] * districts,
+                    "tuning": [tuning.as_py()] * districts,
+                    "parcels": pa.ListArray.from_arrays(pa.array(range(0, buckets + 1, streets), pa.int32()), parcels),
                 }
             )
 
@@ -104,22 +121,33 @@ def count_blocks(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.Re
 def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Answer each block with the corpus counts of its n-grams, and how many of those are in tuning texts."""
     for batch in batches:
-        for bucket, sent in zip(batch["bucket"], batch["sent"], strict=True):
-            parts = [np.cumsum(unsqueeze(x.as_buffer()), dtype=np.uint64) for x in sent.values.field("grams")]
-            counts = np.concatenate([unsqueeze(x.as_buffer()) for x in sent.values.field("counts")]).astype(np.float64)
-            is_tuning = np.asarray(sent.values.field("tuning"))
+        for district, street, lots in zip(batch["district"], batch["street"], batch["lots"], strict=True):
+            lots = lots.values
+            sent = lots.field("sent").flatten()
+            parts = [np.cumsum(unsqueeze(x.as_buffer()), dtype=np.uint64) for x in sent.field("grams")]
+            counts = np.concatenate([unsqueeze(x.as_buffer()) for x in sent.field("counts")]).astype(np.float64)
+            is_tuning = np.asarray(sent.field("tuning"))
             ids, place = np.unique(np.concatenate(parts), return_inverse=True)
             total = np.bincount(place, counts, len(ids)).astype(np.uint64)
             tuned = np.bincount(place, counts * np.repeat(is_tuning, [len(x) for x in parts]), len(ids)).astype(np.uint64)
             places = np.split(place, np.cumsum([len(x) for x in parts])[:-1])
+            answers = pa.StructArray.from_arrays(
+                [
+                    sent.field("block"),
+                    pa.array([squeeze(total[x]) for x in places], pa.binary()),
+                    pa.array([squeeze(tuned[x]) if t else b"" for x, t in zip(places, is_tuning, strict=True)], pa.binary()),
+                ],
+                ["block", "total", "tuned"],
+            )
+            ends = np.cumsum([len(x) for x in lots.field("sent")])
             is_word = (ids & TOKEN_MARK) > 0
-            first = np.arange(len(parts)) == 0  # the bucket's own totals stand in one of its rows
+            first = np.arange(len(lots)) == 0  # the bucket's own totals stand in one of its rows
             yield pa.RecordBatch.from_pydict(
                 {
-                    "block": sent.values.field("block"),
-                    "bucket": pa.array([bucket.as_py()] * len(parts), pa.int32()),
-                    "total": [squeeze(total[x]) for x in places],
-                    "tuned": [squeeze(tuned[x]) if t else b"" for x, t in zip(places, is_tuning, strict=True)],
+                    "district": pa.array([district.as_py()] * len(lots), pa.int32()),
+                    "street": pa.array([street.as_py()] * len(lots), pa.int32()),
+                    "lot": lots.field("lot"),
+                    "answers": pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), answers),
                     "vocabulary": np.where(first, np.count_nonzero(total[is_word]), 0),
                     "tokens": np.where(first, total[is_word].sum(), 0).astype(np.int64),
                     "tuning_tokens": np.where(first, tuned[is_word].sum(), 0).astype(np.int64),
@@ -127,6 +155,48 @@ def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def count_over_corpus(blocks: DataFrame) -> DataFrame:
+    """Every bucket's answers to each lot of blocks, stored, with the bucket's totals in one of its rows.
+
+    A lot's blocks keep one order, that of their names, also when a lost task runs again.
+    """
+    bits = max(2, blocks.count().bit_length())
+    streets, districts = 1 << bits // 2, 1 << bits - bits // 2
+    sent = blocks.mapInArrow(
+        partial(count_blocks, districts=districts, streets=streets),
+        "district int, block string, tuning boolean, parcels array<struct<grams: binary, counts: binary>>",
+    )
+    lots = sent.groupBy("district", F.pmod(F.xxhash64("block"), F.lit(districts)).cast("int").alias("lot")).agg(
+        F.sort_array(F.collect_list(F.struct("block", "tuning", "parcels"))).alias("members")
+    )
+
+    def to_street(street: Column) -> Column:
+        return F.transform("members", lambda m: F.struct(m.block.alias("block"), m.tuning.alias("tuning"), m.parcels[street].grams.alias("grams"), m.parcels[street].counts.alias("counts")))
+
+    by_street = F.transform(F.sequence(F.lit(0), F.lit(streets - 1)), to_street)
+    buckets = (
+        lots.select("district", "lot", F.posexplode(by_street).alias("street", "sent"))
+        .groupBy("district", "street")
+        .agg(F.collect_list(F.struct("lot", "sent")).alias("lots"))
+    )
+    answers = "answers array<struct<block: string, total: binary, tuned: binary>>"
+    schema = f"district int, street int, lot int, {answers}, vocabulary long, tokens long, tuning_tokens long"
+    return stored(buckets.mapInArrow(add_up, schema), "ngram-counts")
+
+
+def answers_by_block(answers: DataFrame) -> DataFrame:
+    """Each block's answers from all buckets, in the order of its n-grams: columns ``block`` and ``answers``."""
+    lots = answers.groupBy("district", "lot").agg(F.sort_array(F.collect_list(F.struct("street", "answers"))).alias("streets"))
+
+    def to_block(answer: Column, place: Column) -> Column:
+        parts = F.transform("streets", lambda s: F.struct(s.answers[place].total.alias("total"), s.answers[place].tuned.alias("tuned")))
+        return F.struct(answer.block.alias("block"), parts.alias("parts"))
+
+    blocks = lots.select("district", F.inline(F.transform(F.col("streets")[0].answers, to_block)))
+    districts = F.sort_array(F.collect_list(F.struct("district", "parts")))
+    return blocks.groupBy("block").agg(F.flatten(F.transform(districts, lambda d: d.parts)).alias("answers"))
+
+
 def looked_up(texts: pa.Array, answers: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For each token its own count, its bigram's and its context's, and where each text's tokens start."""
     ids, at = grams(texts)
@@ -218,17 +288,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     id_type = rows.schema["id"].dataType.simpleString()
     blocks = stored(rows.mapInArrow(pack_blocks, "block string, tuning boolean, texts binary"), "text-blocks")
 
-    bits = max(1, (blocks.count() // 2).bit_length())
-    part = "block string, tuning boolean, grams binary, counts binary"
-    sent = blocks.mapInArrow(partial(count_blocks, bits=bits), f"bucket int, {part}")
-    sent = sent.groupBy("bucket").agg(F.collect_list(F.struct("block", "tuning", "grams", "counts")).alias("sent"))
-    totals = "vocabulary long, tokens long, tuning_tokens long"
-    answers = stored(sent.mapInArrow(add_up, f"block string, bucket int, total binary, tuned binary, {totals}"), "ngram-counts")
+    answers = count_over_corpus(blocks)
     sums = answers.agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("vocabulary", "tokens", "tuning_tokens"))).first()
     vocabulary, tokens, tuning_tokens = map(int, sums)
 
-    by_block = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "total", "tuned"))).alias("answers"))
-    met = blocks.join(by_block, "block")
+    met = blocks.join(answers_by_block(answers), "block")
     events = met.where("tuning").select("texts", "answers").mapInArrow(
         partial(tuning_events, tokens=tokens - tuning_tokens), "level long, pair long, word long, times long"
     )
