@@ -16,6 +16,11 @@ have a Jaccard similarity of 0.75 or more. The work runs in narrowing steps:
 A pair at exactly 0.75 shares no band with a probability of 5 in a million. Steps 2 and 3 emit a
 spanning forest of the links in a group, never its pairs, and a group of any size is dealt out
 in slices so that no task holds more than two slices.
+
+Slices of a large group would all have to meet each other, which moves every text as often as there
+are slices. So each slice is confirmed by itself first, then one text of each set found so far is
+compared with the others of its group. Only texts of sets that are still apart then meet. A large
+group of near copies is one set by that time, and its texts have moved once.
 """
 
 from __future__ import annotations
@@ -168,6 +173,72 @@ def in_cells(rows: DataFrame, group: str, slices: Column) -> DataFrame:
     )
 
 
+def count_slices(texts: DataFrame, *by: str) -> DataFrame:
+    """How many slices the texts of each group fill, as ``slices``."""
+    filled = F.greatest(F.count("*") / TEXTS_IN_SLICE, F.sum("n_shingles") / SHINGLES_IN_SLICE)
+    return texts.groupBy(*by).agg(F.ceil(filled).alias("slices"))
+
+
+def confirmed(cells: DataFrame, edge: str) -> DataFrame:
+    """The confirmed links within each row's ``members``, stored."""
+    return cut_lineage(bounded_batches(cells).select("members").mapInArrow(link_texts, edge))
+
+
+def in_sets(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``nodes`` with the set that links have put each in so far, as ``set``."""
+    sets = connected_components(edges).select(F.col("node").alias("id"), F.col("root").alias("set"))
+    return nodes.join(sets, "id", "left").withColumn("set", F.coalesce("set", "id"))
+
+
+def in_cells_between_sets(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Gather texts so that every two of a group that are in different sets meet in a row of the result.
+
+    A set of more than one slice has slices of its own, which needn't meet each other. Smaller sets
+    share the remaining slices. A group that is a single large set gives no row.
+    """
+    large = count_slices(nodes, "root", "set").where("slices > 1").select("root", "set", F.col("set").alias("owner"))
+    nodes = nodes.join(large, ["root", "set"], "left")
+    slices = count_slices(nodes, "root", "owner")
+    every = slices.groupBy("root").agg(F.collect_list(F.struct("owner", "slices")).alias("owners"))
+    every = every.where("size(owners) > 1 OR owners[0].owner IS NULL")
+    nodes = nodes.join(every, "root").select("id", "owner", "owners")
+
+    def slices_of(owner: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1).cast("long"), owner.slices), lambda k: F.struct(owner.owner.alias("owner"), k.alias("slice")))
+
+    own = F.filter("owners", lambda x: x.owner.eqNullSafe(F.col("owner")))[0]
+    others = F.filter("owners", lambda x: x.owner.isNull() | ~x.owner.eqNullSafe(F.col("owner")))
+    mine = F.struct("owner", (F.pmod(F.xxhash64("id"), own.slices) + 1).alias("slice"))
+    met = texts.join(broadcast_if_small(nodes), "id").select(
+        "root", "id", "text", mine.alias("mine"), F.explode(F.flatten(F.transform(others, slices_of))).alias("other")
+    )
+    return (
+        met.groupBy("root", F.least("mine", "other").alias("low"), F.greatest("mine", "other").alias("high"))
+        .agg(F.collect_list(F.struct("id", "text")).alias("members"))
+        .where(F.size("members") > 1)
+    )
+
+
+def confirm_links(nodes: DataFrame, rows: DataFrame, edge: str) -> DataFrame:
+    """Links that connect all similar texts of each candidate group.
+
+    ``nodes`` has the ``id``, group (``root``) and ``n_shingles`` of every candidate.
+    """
+    nodes = cut_lineage(nodes.join(count_slices(nodes, "root"), "root"))
+    texts = stored(rows.join(broadcast_if_small(nodes.drop("n_shingles")), "id").select("root", "id", "text", "slices"), "candidate-texts")
+    slices = texts.groupBy("root", F.pmod(F.xxhash64("id"), F.col("slices"))).agg(F.collect_list(F.struct("id", "text")).alias("members"))
+    edges = confirmed(slices.where(F.size("members") > 1), edge)
+
+    nodes, texts = nodes.where("slices > 1").drop("slices"), texts.where("slices > 1").drop("slices")
+    if nodes.isEmpty():
+        return edges
+    firsts = in_sets(nodes, edges).where("id = set")
+    firsts = firsts.join(count_slices(firsts, "root"), "root").select("id", "slices")
+    firsts = in_cells(texts.join(broadcast_if_small(firsts), "id"), "root", F.col("slices"))
+    edges = edges.unionByName(confirmed(firsts, edge))
+    return edges.unionByName(confirmed(in_cells_between_sets(cut_lineage(in_sets(nodes, edges)), texts), edge))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every document's group of near duplicates: columns ``id_col``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -196,13 +267,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     cells = in_cells(candidates.select("key", "id", "bits", "size"), "key", F.ceil(F.col("size") / SKETCHES_IN_SLICE))
     groups = connected_components(cells.select("members").mapInArrow(link_sketches, edge))
 
-    grouped = groups.join(firsts.select(F.col("first").alias("node"), "n_shingles").distinct(), "node")
-    sizes = grouped.groupBy("root").agg(
-        F.ceil(F.greatest(F.count("*") / TEXTS_IN_SLICE, F.sum("n_shingles") / SHINGLES_IN_SLICE)).alias("slices")
-    )
-    grouped = broadcast_if_small(groups.join(sizes, "root").select(F.col("node").alias("id"), "root", "slices"))
-    texts = in_cells(rows.join(grouped, "id").select("root", "id", "text", "slices"), "root", F.col("slices"))
-    linked = connected_components(bounded_batches(texts).select("members").mapInArrow(link_texts, edge))
+    lengths = firsts.groupBy(F.col("first").alias("id")).agg(F.sum("n_shingles").alias("n_shingles"))
+    nodes = groups.select(F.col("node").alias("id"), "root").join(lengths, "id")
+    linked = connected_components(confirm_links(nodes, rows, edge))
 
     roots = firsts.join(linked, F.col("first") == F.col("node"), "left")
     roots = roots.select(*same, F.coalesce("root", "first").alias("component_id"))

@@ -43,3 +43,24 @@ def test_empty_tables_and_nothing_to_learn_from(spark):
     assert language_model.score_texts(docs.limit(0), F.lit(False)).count() == 0
     rows = language_model.score_texts(docs, F.lit(True)).collect()
     assert [(row.train_tokens, row.n_known) for row in rows] == [(0, 0)] * 2 and all(math.isfinite(row.score) for row in rows)
+
+
+def test_scores_match_a_plain_mixture_of_estimates(spark, odd_texts, odd_docs, monkeypatch):
+    weights = np.random.default_rng(5).dirichlet([1, 1, 1], language_model.LEVELS).T
+    monkeypatch.setattr(language_model, "learn_weights", lambda events, vocabulary: weights)
+    held_out = F.col("doc_id") % 4 == 0
+    rows = {row.doc_id: row for row in language_model.score_texts(odd_docs, held_out).collect()}
+    # one end closes a text and one start, which occurs once for each text, opens it
+    tokens = {k: ["<start>", *plain_words(text), None] for k, text in enumerate(odd_texts)}
+    learned = [text for k, text in tokens.items() if k % 4]
+    single = Counter(token for text in learned for token in text)
+    pairs = Counter(pair for text in learned for pair in zip(text, text[1:]))
+    total, vocabulary = sum(single.values()) - len(learned), len(single) - 1
+    for k, text in tokens.items():
+        score = 0.0
+        for before, token in zip(text, text[1:]):
+            seen = single[before]
+            a, b, c = weights[:, seen.bit_length()]
+            mixed = b * single[token] / total + c / (vocabulary + 1)
+            score += math.log10(a * pairs[before, token] / seen + mixed if seen else mixed / (1 - a))
+        assert rows[k].score == pytest.approx(score)

@@ -52,3 +52,20 @@ def test_rows_without_an_id_stay_and_an_empty_table_is_empty(spark):
     rows = {row.doc_id: (row.component_id, row.kept) for row in near_duplicates.near_duplicates(nameless).collect()}
     assert rows == {None: (None, True), 1: (1, True), 2: (1, False)}
     assert result(docs.limit(0)) == {}
+
+
+def test_only_texts_of_different_sets_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "TEXTS_IN_SLICE", 5)
+    # group 0 is one large set; group 1 has two large sets and three small ones
+    sets = {0: [40], 1: [22, 13, 3, 1, 1]}
+    rows, k = [], 0
+    for root, sizes in sets.items():
+        for size in sizes:
+            rows += [(k + i, root, 10, k, f"text {k + i}") for i in range(size)]
+            k += size
+    table = spark.createDataFrame(rows, "id long, root long, n_shingles long, set long, text string")
+    cells = near_duplicates.in_cells_between_sets(table.drop("text"), table.select("root", "id", "text")).collect()
+    met = {(a.id, b.id) for cell in cells for a in cell.members for b in cell.members}
+    own = {row[0]: (row[1], row[3]) for row in rows}
+    assert {cell.root for cell in cells} == {1} and max(len(cell.members) for cell in cells) < 40
+    assert all((a, b) in met for a in own for b in own if own[a][0] == own[b][0] == 1 and own[a] != own[b])
