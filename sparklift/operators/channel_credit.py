@@ -31,6 +31,8 @@ from ..functions.columns import revenue_value
 TOUCH_CHANNELS = ["paid_search", "social", "email", "display", "affiliate", "referral"]
 DAY_MICROS = 86_400_000_000
 RESULT_COLUMNS = ["marketing_channel", "conversions", "revenue"]
+# Conversion paths of one user are written out by several tasks beyond this many entries.
+PATH_ENTRIES_IN_PART = 5_000_000
 
 
 HOUR_MICROS = 3_600_000_000
@@ -258,46 +260,76 @@ def time_decay_credit(windows: DataFrame, channels: list[str] = TOUCH_CHANNELS)
     return _credits_by_channel(windows.withColumn("credits", credits))
 
 
-# Of touches in order: where each run of one channel starts and ends, and its channel.
-_CHANGES = """filter(touches, (x, i) -> i = {edge} OR x.channel <> get(touches, i {step} 1).channel)"""
-_RUNS = f"""zip_with({_CHANGES.format(edge="0", step="-")}, {_CHANGES.format(edge="size(touches) - 1", step="+")},
-    (first, last) -> named_struct('first', first.t, 'last', last.t, 'channel', first.channel))"""
+def _letters(channels: list[str]) -> dict[str, str]:
+    """One letter for each channel, in the order of their names."""
+    return {name: chr(ord("A") + i) for i, name in enumerate(sorted(channels))}
 
 
 def conversion_channel_paths(
     events: DataFrame, window_days: int = 30, conversion_event: str = "conversion", channels: list[str] = TOUCH_CHANNELS
 ) -> DataFrame:
-    """One row per conversion: ``user``, ``revenue`` and ``path``, the channels of its touches in order, runs merged.
+    """The channel paths of all conversions, one row per converting user.
 
-    Each user-hour keeps its touches as runs of one channel. Runs of neighbouring hours merge when they are put on
-    end, so a busy user costs as many entries as they change channels, and only hours with a conversion are read.
+    ``letters`` has one letter for each run of touches on one channel, over all the user's time. The path of a
+    conversion is a piece of it, so ``conversions`` only holds where each starts and how many runs it has:
+    ``start`` (from 1), ``length``, ``n`` (conversions at that instant) and their ``revenue``. Paths of a busy user
+    overlap almost wholly; written out, they would grow with the square of the user's activity. ``entries`` is
+    the length of them all.
     """
-    base = events.where(F.col("user_anonymous_id").isNotNull()).select(
-        F.col("user_anonymous_id").alias("user"), F.unix_micros("timestamp").alias("t"), "event_id", "marketing_channel", "event_type", "revenue_usd"
+    base = events.where(F.col("user_anonymous_id").isNotNull()).withColumns({"user": F.col("user_anonymous_id"), "t": F.unix_micros("timestamp")})
+    letter = F.create_map(*(F.lit(x) for pair in _letters(channels).items() for x in pair))[F.col("marketing_channel")]
+    touches = base.where(F.col("marketing_channel").isin(*channels)).select("user", "t", F.lit(1).alias("kind"), letter.alias("letter"))
+    conversions = base.where(F.col("event_type") == conversion_event)
+    conversions = conversions.select("user", "t", F.lit(2).alias("kind"), F.col("t").alias("at"), revenue_value().alias("revenue"))
+    starts = conversions.select("user", (F.col("t") - window_days * DAY_MICROS).alias("t"), F.lit(0).alias("kind"), "at")
+    rows = touches.unionByName(conversions, allowMissingColumns=True).unionByName(starts, allowMissingColumns=True)
+
+    # At one instant a lookback starts before the touches, and a conversion comes after them.
+    ordered = Window.partitionBy("user").orderBy("t", "kind", "letter")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = F.last("letter", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("changed", F.col("letter").isNotNull() & ~F.col("letter").eqNullSafe(before))
+    rows = rows.withColumns({"run": F.count_if("changed").over(so_far), "seen": F.count("letter").over(so_far)})
+    following = "lead(IF(letter IS NULL, NULL, run)) IGNORE NULLS OVER (PARTITION BY user ORDER BY t, kind, letter)"
+    rows = rows.withColumn("next", F.expr(following))
+
+    is_start, is_conversion = F.col("kind") == 0, F.col("kind") == 2
+    start, end = F.max(F.when(is_start, F.col("next"))), F.max(F.when(is_conversion, F.col("run")))
+    any_touch = F.max(F.when(is_conversion, F.col("seen"))) > F.max(F.when(is_start, F.col("seen")))
+    instants = rows.groupBy("user", "at").agg(
+        F.collect_list(F.when(F.col("changed"), F.struct("run", "letter"))).alias("runs"),
+        F.coalesce(start, F.lit(1)).alias("start"),
+        F.when(any_touch, end - start + 1).otherwise(0).alias("length"),
+        F.count_if(is_conversion).alias("n"),
+        F.sum("revenue").alias("revenue"),
     )
-    touch = F.when(F.col("marketing_channel").isin(*channels), F.struct("t", F.col("marketing_channel").alias("channel"), "event_id"))
-    conversion = F.when(F.col("event_type") == conversion_event, F.struct("t", revenue_value().alias("revenue")))
-    hours = base.groupBy("user", F.floor(F.col("t") / HOUR_MICROS).alias("hour")).agg(
-        F.sort_array(F.collect_list(touch)).alias("touches"), F.collect_list(conversion).alias("conversions")
+    users = instants.groupBy("user").agg(
+        F.array_sort(F.flatten(F.collect_list("runs"))).alias("runs"),
+        F.collect_list(F.when(F.col("at").isNotNull(), F.struct("start", "length", "n", "revenue"))).alias("conversions"),
+        F.sum("length").alias("entries"),
     )
-    hours = hours.select("user", "hour", F.expr(_RUNS).alias("runs"), "conversions").where("size(runs) + size(conversions) > 0")
-    lookback = Window.partitionBy("user").orderBy("hour").rangeBetween(-24 * window_days, 0)
-    seen = hours.withColumn("seen", F.collect_list("runs").over(lookback)).where("size(conversions) > 0")
-    seen = seen.select("user", F.flatten("seen").alias("seen"), F.explode("conversions").alias("c"))
-    start = F.col("c.t") - window_days * DAY_MICROS
-    within = F.filter("seen", lambda run: (run["last"] >= start) & (run["first"] <= F.col("c.t")))
-    seen = seen.select("user", "c.revenue", F.transform(within, lambda run: run["channel"]).alias("all"))
-    path = F.filter("all", lambda channel, i: (i == 0) | (channel != F.get("all", i - 1)))
-    return seen.select("user", "revenue", path.alias("path"))
-
-
-def conversion_paths(conversions: DataFrame) -> DataFrame:
-    """Per distinct channel path: conversions, their revenue and the distinct converting users."""
-    return conversions.groupBy("path").agg(
-        F.count(F.lit(1)).alias("conversions"),
-        F.sum("revenue").alias("revenue"),
-        F.count_distinct("user").alias("users"),
+    letters = F.array_join(F.transform("runs", lambda run: run["letter"]), "")
+    return users.where(F.size("conversions") > 0).select("user", letters.alias("letters"), "conversions", "entries")
+
+
+def conversion_paths(users: DataFrame, channels: list[str] = TOUCH_CHANNELS) -> DataFrame:
+    """Per distinct channel path: conversions, their revenue and the distinct converting users.
+
+    ``users`` comes from ``conversion_channel_paths``. Paths are compared by their SHA-256, and each distinct one is
+    written out once, from the letters of one user who has it. A user with very long paths is dealt out in parts.
+    """
+    users = cut_lineage(users.withColumn("parts", F.floor(F.col("entries") / PATH_ENTRIES_IN_PART) + 1))
+    piece = F.col("letters").substr(F.col("start").cast("int"), F.col("length").cast("int"))
+    found = users.select("user", "parts", "letters", F.inline("conversions"))
+    found = found.select(F.sha2(piece, 256).alias("id"), "n", "revenue", "user", F.struct("user", "parts", "start", "length").alias("place"))
+    paths = found.groupBy("id").agg(
+        F.sum("n").alias("conversions"), F.sum("revenue").alias("revenue"), F.count_distinct("user").alias("users"), F.min("place").alias("place")
     )
+    paths = paths.select("place.*", F.pmod(F.xxhash64("id"), F.col("place.parts")).alias("part"), "conversions", "revenue", "users")
+    letters = users.select("user", "letters", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    names = F.create_map(*(F.lit(x) for name, letter in _letters(channels).items() for x in (letter, name)))
+    path = F.transform(F.filter(F.split(piece, ""), lambda letter: letter != ""), lambda letter: names[letter])
+    return paths.join(letters, ["user", "part"]).select(path.alias("path"), "conversions", "revenue", "users")
 
 
 def credit_by_lookback(events: DataFrame, lookbacks: tuple[int, ...] = (7, 14, 30, 90)) -> DataFrame:

@@ -43,6 +43,19 @@ def test_a_user_with_very_many_touches_has_a_path(spark):
     assert sorted(len(r.path) for r in paths) == list(range(10, 101, 10)) and all(r.path[:2] == ["email", "social"] for r in paths)
 
 
+def test_overlapping_paths_of_a_user_are_kept_once(spark, monkeypatch):
+    # made-up traffic of one busy user: 3,000 touches that change the channel every time, and 1,000 conversions
+    events = spark.range(3000).selectExpr(
+        "'busy' AS user_anonymous_id", "timestamp_seconds(1759276800 + id * 60) AS timestamp", "CAST(id AS STRING) AS event_id",
+        "IF(id % 2 = 0, 'email', 'social') AS marketing_channel", "IF(id % 3 = 2, 'conversion', 'view') AS event_type", "1.0D AS revenue_usd",
+    )
+    monkeypatch.setattr(A, "PATH_ENTRIES_IN_PART", 100_000)
+    users = A.conversion_channel_paths(events)
+    assert [(len(r.letters), r.entries) for r in users.collect()] == [(3000, sum(range(3, 3001, 3)))]
+    paths = sorted((r.path for r in A.conversion_paths(users).collect()), key=len)
+    assert paths == [["email", "social"] * (n // 2) + ["email"] * (n % 2) for n in range(3, 3001, 3)]
+
+
 def test_lookbacks_side_by_side(spark, sf001):
     sweep = {(r.rule, r.marketing_channel): r for r in P.credit_window_sweep_job(spark, sf001).collect()}
     for rule, job in (("first", P.first_touch_channel_credit_job), ("last", P.last_touch_channel_credit_job), ("linear", P.linear_channel_credit_job)):
