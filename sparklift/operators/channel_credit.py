@@ -6,17 +6,16 @@ qualifies). Touches are ordered by time, then channel, then event id.
 
 Every rule here needs only a few aggregates of a conversion's touches: how many per channel, the
 first and last touch, and decay-weighted sums per channel. All of them combine across disjoint
-pieces (sums add, firsts and lasts are minima and maxima), so a conversion's lookback is cut into
-three pieces by hour buckets and nothing ever pairs a conversion with its touches:
+pieces (sums add, firsts and lasts are minima and maxima). Time is cut into buckets as long as the
+lookback, so a lookback always is the end of one bucket and the start of the next, and nothing ever
+pairs a conversion with its touches:
 
-* the conversion's own hour: a running (prefix) window over that user-hour's events;
-* the hour where the lookback starts: a suffix window from a probe row placed at the start time;
-* the whole hours in between: one summary row per user-hour, summed by a range-frame window over
-  the user's hours (at most 8,760 rows per user-year, however active the user is).
+* the conversion's own bucket: a running window over the user's touches in it;
+* the bucket where the lookback starts: a window that runs backwards to a row placed at the start.
 
-So no task ever holds more than one user-hour of events. Decay weights are kept relative to
-nearby anchors (the bucket, or one of two alternating lookback-length epochs), so no exponent
-leaves a small range. Credits are then summed per channel.
+Both windows only keep running values, and Spark spills their rows if a user has very many. Decay
+weights are kept relative to the bucket's start, so no exponent leaves a small range. Credits are
+then summed per channel.
 """
 
 from __future__ import annotations
@@ -35,10 +34,6 @@ RESULT_COLUMNS = ["marketing_channel", "conversions", "revenue"]
 PATH_ENTRIES_IN_PART = 5_000_000
 
 
-HOUR_MICROS = 3_600_000_000
-_AGG_NAMES = ["k", "first", "last", "recent"]
-
-
 def _touch_aggs(frame, touch, channels, weight) -> dict:
     order_key = F.struct(F.col("t"), F.col("channel"), F.col("event_id"))
     recent_key = F.struct((-F.col("t")).alias("t"), F.col("channel"), F.col("event_id"))
@@ -61,7 +56,6 @@ def conversion_windows(
     half_life_days: float = 7.0,
     conversion_event: str = "conversion",
     channels: list[str] = TOUCH_CHANNELS,
-    bucket_micros: int = HOUR_MICROS,
 ) -> DataFrame:
     """One row per conversion with the aggregates of its touches.
 
@@ -71,9 +65,6 @@ def conversion_windows(
     (time-decay weights per channel, halving every ``half_life_days``).
     """
     span = window_days * DAY_MICROS
-    if span % bucket_micros:
-        raise ValueError("the lookback must be a whole number of buckets")
-    per_window = span // bucket_micros
     half_life = half_life_days * DAY_MICROS
     base = events.where(F.col("user_anonymous_id").isNotNull()).select(
         F.col("user_anonymous_id").alias("user"),
@@ -83,102 +74,42 @@ def conversion_windows(
         "event_type",
         "revenue_usd",
     )
-
-    def bucket_of(c):
-        return F.floor(c / F.lit(bucket_micros))
-
     touches = base.where(F.col("marketing_channel").isin(*channels)).select(
-        "user", "t", "event_id", F.col("marketing_channel").alias("channel"), bucket_of(F.col("t")).alias("b"),
-        F.lit("touch").alias("kind"), F.lit(None).cast("double").alias("revenue"),
-    )
-    conversions = base.where(F.col("event_type") == F.lit(conversion_event)).select(
-        "user", "t", revenue_value("revenue_usd").alias("revenue")
-    )
-    conv_rows = conversions.select(
-        "user", "t", F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("string").alias("channel"),
-        bucket_of(F.col("t")).alias("b"), F.lit("conversion").alias("kind"), "revenue",
-    )
-    # Conversions of a user at one instant have the same touches, so they share a probe.
-    probes = conversions.select("user", "t").distinct().select(
-        "user", (F.col("t") - F.lit(span)).alias("t"), F.lit(None).cast("string").alias("event_id"),
-        F.lit(None).cast("string").alias("channel"), bucket_of(F.col("t") - F.lit(span)).alias("b"),
-        F.lit("probe").alias("kind"), F.lit(None).cast("double").alias("revenue"),
-    )
-    rows = touches.unionByName(conv_rows).unionByName(probes)
-    touch = F.col("kind") == F.lit("touch")
-    bucket_weight = F.pow(F.lit(2.0), (F.col("t") - F.col("b") * F.lit(bucket_micros)) / F.lit(half_life))
-    ordered = Window.partitionBy("user", "b").orderBy("t")
-    prefix = _touch_aggs(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow), touch, channels, bucket_weight)
-    # The touches from a probe to the end of its hour, read backwards: a frame that grows is updated at
-    # each row, while one that shrinks would be computed anew.
-    backwards = Window.partitionBy("user", "b").orderBy(F.desc("t"))
-    suffix = _touch_aggs(backwards.rangeBetween(Window.unboundedPreceding, Window.currentRow), touch, channels, bucket_weight)
-    names = list(prefix)
-    edged = rows.select(
-        "user", "t", "b", "kind", "revenue",
-        *[prefix[n].alias(f"r_{n}") for n in names],
-        *[suffix[n].alias(f"l_{n}") for n in names],
+        "user", "t", "event_id", F.col("marketing_channel").alias("channel"), F.lit("touch").alias("kind")
     )
-    right = edged.where(F.col("kind") == "conversion").select("user", "t", "b", "revenue", *[F.col(f"r_{n}") for n in names])
-    left = edged.where(F.col("kind") == "probe").select("user", (F.col("t") + span).alias("t"), *[F.col(f"l_{n}") for n in names])
-
-    # Whole hours between the two edges, from one summary row per user-hour.
-    epoch = F.floor(F.col("b") / F.lit(per_window))
-    epoch_weight = F.pow(F.lit(2.0), (F.col("t") - epoch * F.lit(span)) / F.lit(half_life))
-    order_key = F.struct(F.col("t"), F.col("channel"), F.col("event_id"))
-    recent_key = F.struct((-F.col("t")).alias("t"), F.col("channel"), F.col("event_id"))
-    summary = touches.groupBy("user", "b").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.min(order_key).alias("first"),
-        F.max(order_key).alias("last"),
-        F.min(recent_key).alias("recent"),
-        *[F.count_if(F.col("channel") == F.lit(ch)).alias(f"n_{ch}") for ch in channels],
-        *[F.sum(F.when((F.col("channel") == F.lit(ch)) & (epoch % 2 == 0), epoch_weight).otherwise(0.0)).alias(f"e0_{ch}") for ch in channels],
-        *[F.sum(F.when((F.col("channel") == F.lit(ch)) & (epoch % 2 == 1), epoch_weight).otherwise(0.0)).alias(f"e1_{ch}") for ch in channels],
-    )
-    targets = conversions.select("user", bucket_of(F.col("t")).alias("b")).distinct().withColumn("_target", F.lit(True))
-    keyed = summary.withColumn("_target", F.lit(False)).unionByName(targets, allowMissingColumns=True)
-    inner = Window.partitionBy("user").orderBy("b").rangeBetween(-(per_window - 1), -1)
-    interior = keyed.select(
-        "user", "b", "_target",
-        F.sum("k").over(inner).alias("i_k"),
-        F.min("first").over(inner).alias("i_first"),
-        F.max("last").over(inner).alias("i_last"),
-        F.min("recent").over(inner).alias("i_recent"),
-        *[F.sum(f"n_{ch}").over(inner).alias(f"i_n_{ch}") for ch in channels],
-        *[F.sum(f"e0_{ch}").over(inner).alias(f"i_e0_{ch}") for ch in channels],
-        *[F.sum(f"e1_{ch}").over(inner).alias(f"i_e1_{ch}") for ch in channels],
-    ).where(F.col("_target")).drop("_target")
-
-    joined = right.join(left, ["user", "t"]).join(interior, ["user", "b"], "left")
-
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0))
-
-    cur_epoch = F.floor(F.col("b") / F.lit(per_window))
-    cur_anchor = cur_epoch * F.lit(span)
-    prev_anchor = (cur_epoch - 1) * F.lit(span)
-    even_now = cur_epoch % 2 == 0
-    out = [
+    conversions = base.where(F.col("event_type") == F.lit(conversion_event)).select("user", "t", revenue_value("revenue_usd").alias("revenue"))
+    # Conversions of a user at one instant have the same touches, so they share the rows that mark both edges.
+    instants = conversions.select("user", "t").distinct()
+    edges = instants.select("user", F.inline(F.array(
+        F.struct(F.col("t"), F.lit("end").alias("kind")), F.struct((F.col("t") - span).alias("t"), F.lit("start").alias("kind"))
+    )))
+    rows = touches.unionByName(edges, allowMissingColumns=True).withColumn("b", F.floor(F.col("t") / F.lit(span)))
+    weight = F.pow(F.lit(2.0), (F.col("t") - F.col("b") * F.lit(span)) / F.lit(half_life))
+
+    def running(order: Column, edge: str, prefix: str) -> DataFrame:
+        """The aggregates of the touches that come before each such edge in its bucket, in this order."""
+        frame = Window.partitionBy("user", "b").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        aggs = _touch_aggs(frame, F.col("kind") == "touch", channels, weight)
+        return rows.select("user", "t", "b", "kind", *[agg.alias(prefix + name) for name, agg in aggs.items()]).where(F.col("kind") == edge)
+
+    right = running(F.asc("t"), "end", "r_").drop("kind")
+    # Read backwards, a frame grows and is updated at each row, while one that shrinks would be computed anew.
+    left = running(F.desc("t"), "start", "l_").drop("kind", "b").withColumn("t", F.col("t") + span)
+
+    def decayed(weights: str, b: Column) -> Column:
+        return F.col(weights) * F.pow(F.lit(2.0), (b * F.lit(span) - F.col("t")) / F.lit(half_life))
+
+    return conversions.join(right.join(left, ["user", "t"]), ["user", "t"]).select(
         "user",
         "t",
         "revenue",
-        (z("l_k") + z("i_k") + z("r_k")).alias("k"),
-        F.least("l_first", "i_first", "r_first").alias("first"),
-        F.greatest("l_last", "i_last", "r_last").alias("last"),
-        F.least("l_recent", "i_recent", "r_recent").alias("recent"),
-    ]
-    for ch in channels:
-        out.append((z(f"l_n_{ch}") + z(f"i_n_{ch}") + z(f"r_n_{ch}")).alias(f"n_{ch}"))
-        left_w = z(f"l_w_{ch}") * F.pow(F.lit(2.0), ((F.col("b") - per_window) * F.lit(bucket_micros) - F.col("t")) / F.lit(half_life))
-        right_w = z(f"r_w_{ch}") * F.pow(F.lit(2.0), (F.col("b") * F.lit(bucket_micros) - F.col("t")) / F.lit(half_life))
-        same = F.when(even_now, z(f"i_e0_{ch}")).otherwise(z(f"i_e1_{ch}"))
-        older = F.when(even_now, z(f"i_e1_{ch}")).otherwise(z(f"i_e0_{ch}"))
-        inner_w = same * F.pow(F.lit(2.0), (cur_anchor - F.col("t")) / F.lit(half_life)) + older * F.pow(
-            F.lit(2.0), (prev_anchor - F.col("t")) / F.lit(half_life)
-        )
-        out.append((left_w + inner_w + right_w).alias(f"w_{ch}"))
-    return joined.select(*out)
+        (F.col("l_k") + F.col("r_k")).alias("k"),
+        F.least("l_first", "r_first").alias("first"),
+        F.greatest("l_last", "r_last").alias("last"),
+        F.least("l_recent", "r_recent").alias("recent"),
+        *[(F.col(f"l_n_{ch}") + F.col(f"r_n_{ch}")).alias(f"n_{ch}") for ch in channels],
+        *[(decayed(f"l_w_{ch}", F.col("b") - 1) + decayed(f"r_w_{ch}", F.col("b"))).alias(f"w_{ch}") for ch in channels],
+    )
 
 
 def _credits_by_channel(credited: DataFrame) -> DataFrame:
@@ -338,9 +269,10 @@ def credit_by_lookback(events: DataFrame, lookbacks: tuple[int, ...] = (7, 14, 3
     The touches of each lookback are summed once and serve all three rules.
     """
     rules = {"first": first_touch_credit, "last": last_touch_credit, "linear": linear_credit}
+    needed = ["revenue", "k", "first", "recent", *(f"n_{ch}" for ch in TOUCH_CHANNELS)]
     credits = None
     for days in lookbacks:
-        touches = cut_lineage(conversion_windows(events, days))
+        touches = cut_lineage(conversion_windows(events, days).select(needed))
         for rule, credit in rules.items():
             part = credit(touches).select(F.lit(rule).alias("rule"), F.lit(days).alias("days"), *RESULT_COLUMNS)
             credits = part if credits is None else credits.unionByName(part)

@@ -1,5 +1,7 @@
 """Channel-credit jobs against a brute-force join of every conversion with its touches."""
 
+import re
+
 import pytest
 from oracle import assert_matches
 
@@ -56,6 +58,17 @@ def test_overlapping_paths_of_a_user_are_kept_once(spark, monkeypatch):
     assert paths == [["email", "social"] * (n // 2) + ["email"] * (n % 2) for n in range(3, 3001, 3)]
 
 
+def test_touches_are_shuffled_once_for_both_ends_of_a_lookback(spark, tiny):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # the plan then shows which shuffles are reused
+    try:
+        windows = A.conversion_windows(spark.read.parquet(f"{tiny}/event_log.parquet"), 90)
+        plan = windows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    by_bucket = re.findall(r"(\w*Exchange)\b.*hashpartitioning\(user#\d+, b#\d+L?, ", plan)
+    assert sorted(by_bucket) == ["Exchange", "ReusedExchange"]
+
+
 def test_lookbacks_side_by_side(spark, sf001):
     sweep = {(r.rule, r.marketing_channel): r for r in P.credit_window_sweep_job(spark, sf001).collect()}
     for rule, job in (("first", P.first_touch_channel_credit_job), ("last", P.last_touch_channel_credit_job), ("linear", P.linear_channel_credit_job)):
