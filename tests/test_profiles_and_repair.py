@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from sparklift.config import cut_lineage
 from sparklift.operators.components import connected_components
 from sparklift.operators.profiles import customer_profiles
 from sparklift.operators.repair import repair_events
@@ -35,6 +36,20 @@ def test_components_of_chains_hubs_and_loops(spark, edges, monkeypatch):
     assert dict(map(tuple, rows)) == plain_roots((a, b) for a, b in edges if a != b) and len(rows) == len({n for e in edges for n in e if e[0] != e[1]})
 
 
+def test_each_step_of_a_components_search_has_a_small_plan(spark, monkeypatch, capsys):
+    joins = []
+
+    def explained(df):
+        df.explain()
+        joins.append(capsys.readouterr().out.count("Join"))
+        return cut_lineage(df)
+
+    monkeypatch.setattr("sparklift.operators.components.cut_lineage", explained)
+    rows = connected_components(spark.createDataFrame([(k, k + 1) for k in range(40)], "x long, y long")).collect()
+    assert {row.root for row in rows} == {0} and len(rows) == 41
+    assert 1 <= max(joins) <= 4, joins
+
+
 def plain_profiles(rows):
     nodes = [(f"a:{r.user_anonymous_id}" if r.user_anonymous_id else None, f"u:{r.user_id}" if r.user_id else None) for r in rows]
     root = plain_roots((a or u, u or a) for a, u in nodes if a or u)
