@@ -173,6 +173,11 @@ def in_cells(rows: DataFrame, group: str, slices: Column) -> DataFrame:
     )
 
 
+def by_id(cells: DataFrame) -> DataFrame:
+    """Only ``members``, smallest id first: cells that share a set then tie it to the same document."""
+    return cells.select(F.sort_array("members").alias("members"))
+
+
 def count_slices(texts: DataFrame, *by: str) -> DataFrame:
     """How many slices the texts of each group fill, as ``slices``."""
     filled = F.greatest(F.count("*") / TEXTS_IN_SLICE, F.sum("n_shingles") / SHINGLES_IN_SLICE)
@@ -181,7 +186,7 @@ def count_slices(texts: DataFrame, *by: str) -> DataFrame:
 
 def confirmed(cells: DataFrame, edge: str) -> DataFrame:
     """The confirmed links within each row's ``members``, stored."""
-    return cut_lineage(bounded_batches(cells).select("members").mapInArrow(link_texts, edge))
+    return cut_lineage(by_id(bounded_batches(cells)).mapInArrow(link_texts, edge))
 
 
 def in_sets(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -265,7 +270,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = keys.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     candidates = keys.join(shared, "key").join(firsts.select(F.col("first").alias("id"), "bits"), "id")
     cells = in_cells(candidates.select("key", "id", "bits", "size"), "key", F.ceil(F.col("size") / SKETCHES_IN_SLICE))
-    groups = connected_components(cells.select("members").mapInArrow(link_sketches, edge))
+    groups = connected_components(by_id(cells).mapInArrow(link_sketches, edge))
 
     lengths = firsts.groupBy(F.col("first").alias("id")).agg(F.sum("n_shingles").alias("n_shingles"))
     nodes = groups.select(F.col("node").alias("id"), "root").join(lengths, "id")

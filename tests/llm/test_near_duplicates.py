@@ -69,3 +69,10 @@ def test_only_texts_of_different_sets_meet(spark, monkeypatch):
     own = {row[0]: (row[1], row[3]) for row in rows}
     assert {cell.root for cell in cells} == {1} and max(len(cell.members) for cell in cells) < 40
     assert all((a, b) in met for a in own for b in own if own[a][0] == own[b][0] == 1 and own[a] != own[b])
+
+
+def test_groups_that_share_a_set_tie_it_to_the_same_document(spark):
+    text = prose(5, 40)
+    cells = spark.createDataFrame([([(i, text) for i in ids],) for ids in ([3, 1, 2], [2, 3, 1])], "members array<struct<id long, text string>>")
+    links = near_duplicates.confirmed(cells, "a long, b long").distinct().collect()
+    assert sorted(map(tuple, links)) == [(2, 1), (3, 1)]
